@@ -90,3 +90,127 @@ def brand_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_models_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.distinct_models(_gold(spark, data_dir))
+
+
+# --- bronze cleaning and silver ---------------------------------------------
+
+from functools import reduce  # noqa: E402  (grouped with the jobs that use it)
+
+from strata.operators import cleaning as c  # noqa: E402
+from strata.operators import quality as qual  # noqa: E402
+from strata.plans import medallion as med  # noqa: E402
+
+RUN_DATE = "2026-07-01"
+BRONZE = ["phone_listings", "crm_contacts", "customer_replica", "spend_export"]
+# Per source, the column whose latest value survives deduplication.
+VERSIONS = {"phone_listings": "updated_at", "crm_contacts": "updated_at", "customer_replica": "lsn"}
+JOIN_MAP = {"crm_contacts": {"join_with": "customer_replica", "left_key": "crm_id", "right_key": "customer_id"}}
+LOGGED_TABLES = ["phone_listings", "crm_contacts", "customer_replica", "spend_export", "job_runs",
+                 "example_bank", "user_questions", "model_replies", "landing_objects"]
+
+
+def bronze_sources(data_dir: str) -> list[med.Source]:
+    return [med.Source(n, f"{data_dir.rstrip('/')}/{n}.parquet", "auto", version=VERSIONS.get(n)) for n in BRONZE]
+
+
+def medallion_config(spark: SparkSession, data_dir: str) -> med.Medallion:
+    return med.Medallion(bronze_sources(data_dir), med.Layout(fresh_folder(spark, "lake")), JOIN_MAP)
+
+
+def trim_contact_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return c.trim_strings(read_table(spark, data_dir, "crm_contacts"))
+
+
+def drop_null_rows_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return c.drop_null_rows(read_table(spark, data_dir, "crm_contacts").select("name", "email", "lifecycle_stage"))
+
+
+def drop_null_columns_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return c.non_null_counts(read_table(spark, data_dir, "crm_contacts"))
+
+
+def infer_dedup_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = [(t, c.key_columns(read_table(spark, data_dir, t).columns)) for t in LOGGED_TABLES]
+    return spark.createDataFrame(rows, "table_name string, key_columns array<string>")
+
+
+def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate listing rows; valid rows and the quarantine are written in one
+    pass as the two partitions ``valid=true`` and ``valid=false``."""
+    path = fresh_folder(spark, "validated")
+    annotated = qual.listing_reasons(read_table(spark, data_dir, "phone_listings"))
+    annotated.write.mode("overwrite").partitionBy("valid").parquet(path)
+    return spark.read.parquet(path).select("listing_id", "received_at", "reasons", F.col("valid").cast("boolean"))
+
+
+def listing_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qual.column_profile(read_table(spark, data_dir, "phone_listings"))
+
+
+def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    parts = [qual.duplicate_counts(n, read_table(spark, data_dir, n)) for n in BRONZE]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _silver(spark: SparkSession, data_dir: str, name: str, run_date: str = RUN_DATE) -> DataFrame:
+    root = fresh_folder(spark, "silver")
+    src = [s for s in bronze_sources(data_dir) if s.name == name]
+    med.bronze_to_silver(spark, src, root, run_date)
+    return med.read_silver(spark, root, name)
+
+
+def silver_phone_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _silver(spark, data_dir, "phone_listings")
+
+
+def silver_crm_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _silver(spark, data_dir, "crm_contacts")
+
+
+def silver_customer_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _silver(spark, data_dir, "customer_replica")
+
+
+def silver_spend_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _silver(spark, data_dir, "spend_export")
+
+
+def bronze_to_silver(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    return med.bronze_to_silver(spark, bronze_sources(data_dir), fresh_folder(spark, "silver"), run_date)
+
+
+def join_contacts_customers(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    m = medallion_config(spark, data_dir)
+    src = [s for s in m.sources if s.name in ("crm_contacts", "customer_replica")]
+    med.bronze_to_silver(spark, src, m.layout.silver, run_date)
+    med.write_joined(spark, m.layout.silver, m.layout.joined, JOIN_MAP, run_date)
+    return spark.read.parquet(f"{m.layout.joined}/crm_contacts_customer_replica")
+
+
+def silver_keep_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three history-keeping runs (two dates, the second one twice); rows per date."""
+    root = fresh_folder(spark, "silver")
+    src = [s for s in bronze_sources(data_dir) if s.name == "phone_listings"]
+    for day in ("2026-07-01", "2026-07-02", "2026-07-02"):
+        med.bronze_to_silver(spark, src, root, day, keep_history=True)
+    return med.read_silver(spark, root, "phone_listings").groupBy("ingest_date").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def run_medallion(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    m = medallion_config(spark, data_dir)
+    return med.run_medallion(spark, m, run_date, landing=read_table(spark, data_dir, "landing_objects"))
+
+
+def register_tables(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Run the medallion, then read every registered table back through its name."""
+    m = medallion_config(spark, data_dir)
+    med.run_medallion(spark, m, run_date, landing=read_table(spark, data_dir, "landing_objects"))
+    registered = med.register_layers(spark, m)
+    parts = [
+        spark.table(f"`{name}`").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.lit(layer).alias("layer"),
+            F.array(*[F.lit(p) for p in parts_]).cast("array<string>").alias("partition_columns"), "row_count",
+        )
+        for name, layer, parts_ in registered
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -79,3 +79,30 @@ def stamp_ingest_date(df: DataFrame, run_date: str | dt.date) -> DataFrame:
     """Add (or replace) ``ingest_date`` with the run's date."""
     day = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
     return df.withColumn("ingest_date", F.lit(day))
+
+
+# Reference SQL (DuckDB dialect) for the contact cleaning jobs.
+TRIM_CONTACTS_SQL = """
+SELECT crm_id, trim(name, ' ') AS name, trim(email, ' ') AS email, trim(lifecycle_stage, ' ') AS lifecycle_stage,
+       trim(notes, ' ') AS notes, address, tags, updated_at
+FROM crm_contacts
+"""
+
+DROP_NULL_ROWS_CONTACTS_SQL = """
+SELECT name, email, lifecycle_stage FROM crm_contacts
+WHERE name IS NOT NULL OR email IS NOT NULL OR lifecycle_stage IS NOT NULL
+"""
+
+NON_NULL_CONTACTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) > 0 AS kept, count({c}) AS non_null FROM crm_contacts"
+    for c in ["crm_id", "name", "email", "lifecycle_stage", "notes", "address", "tags", "updated_at"]
+)
+
+INFER_KEY_SQL = """
+SELECT * FROM (VALUES
+  ('phone_listings', ['listing_id']), ('crm_contacts', ['crm_id']), ('customer_replica', ['customer_id']),
+  ('spend_export', []::VARCHAR[]), ('job_runs', ['log_id', 'job_run_id']), ('example_bank', ['example_id']),
+  ('user_questions', ['request_id', 'session_id']), ('model_replies', ['reply_id', 'request_id']),
+  ('landing_objects', []::VARCHAR[])
+) t(table_name, key_columns)
+"""
