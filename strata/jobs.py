@@ -214,3 +214,93 @@ def register_tables(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE
         for name, layer, parts_ in registered
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# --- change logs, customers and spend ---------------------------------------
+
+from strata.functions.time import seconds_between, utc_date  # noqa: E402
+from strata.operators import changes as chg  # noqa: E402
+from strata.plans import customers as cust  # noqa: E402
+from strata.plans import runlog as rl  # noqa: E402
+from strata.sources import landing as land  # noqa: E402
+
+
+def _current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chg.current_customers(read_table(spark, data_dir, "customer_replica"))
+
+
+def _silver_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return med.clean(read_table(spark, data_dir, "spend_export"), RUN_DATE).frame.drop("ingest_date")
+
+
+def customer_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current customer table (replicated changes applied) and return it."""
+    path = fresh_folder(spark, "customers")
+    write_table(_current_customers(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
+def contacts_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = fresh_folder(spark, "contacts")
+    feed = read_table(spark, data_dir, "crm_contacts").drop("notes")
+    write_table(chg.merge_latest(None, feed, "crm_id", "updated_at"), path)
+    return spark.read.parquet(path)
+
+
+def latest_listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = fresh_folder(spark, "listings_current")
+    feed = read_table(spark, data_dir, "phone_listings")
+    write_table(chg.merge_latest(None, feed, "listing_id", "updated_at"), path)
+    return spark.read.parquet(path)
+
+
+def customer_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cust.tier_counts(_current_customers(spark, data_dir))
+
+
+def contact_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cust.match_rate(read_table(spark, data_dir, "crm_contacts"), _current_customers(spark, data_dir))
+
+
+def spend_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cust.spend_by_region(_silver_spend(spark, data_dir))
+
+
+def spend_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cust.spend_by_tier(_silver_spend(spark, data_dir), _current_customers(spark, data_dir))
+
+
+def late_listing_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = read_table(spark, data_dir, "phone_listings")
+    lateness = seconds_between(F.col("received_at"), F.col("updated_at"))
+    return feed.groupBy(utc_date(F.col("received_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if((F.unix_micros("received_at") - F.unix_micros("updated_at")) > 86_400_000_000).alias("late_rows"),
+        F.max(lateness).alias("max_lateness_s"),
+    )
+
+
+# --- landing area and run log -----------------------------------------------
+
+def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return land.landing_manifest(read_table(spark, data_dir, "landing_objects"))
+
+
+def bronze_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return land.bronze_gate(read_table(spark, data_dir, "landing_objects"))
+
+
+def landing_intake_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return land.intake_daily(read_table(spark, data_dir, "landing_objects"))
+
+
+def run_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rl.latest_status(read_table(spark, data_dir, "job_runs"))
+
+
+def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rl.stage_durations(read_table(spark, data_dir, "job_runs"))
+
+
+def failed_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rl.failure_summary(read_table(spark, data_dir, "job_runs"))

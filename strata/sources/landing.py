@@ -95,3 +95,27 @@ def intake_daily(objects: DataFrame) -> DataFrame:
     return landing_manifest(objects).groupBy("source", utc_date(F.col("modified_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("total_bytes")
     )
+
+
+# Reference SQL (DuckDB dialect) over the object listing table.
+DATA_FILE_SQL = ("size_bytes > 0 AND NOT ends_with(object_key, '/') AND "
+                 "NOT list_bool_or(list_transform(string_split(object_key, '/'), lambda s: starts_with(s, '_')))")
+
+MANIFEST_SQL = f"""
+SELECT object_key, source, size_bytes, modified_at FROM landing_objects WHERE {DATA_FILE_SQL}
+QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY modified_at DESC, etag DESC) = 1
+"""
+
+BRONZE_GATE_SQL = f"""
+WITH m AS ({MANIFEST_SQL}),
+s AS (SELECT DISTINCT source FROM landing_objects),
+a AS (SELECT source, count(*) AS n, sum(size_bytes) AS b, max(modified_at) AS t FROM m GROUP BY source)
+SELECT s.source, coalesce(a.n, 0) > 0 AS has_data, coalesce(a.n, 0) AS data_files,
+       CAST(coalesce(a.b, 0) AS BIGINT) AS total_bytes, a.t AS latest_modified
+FROM s LEFT JOIN a ON s.source IS NOT DISTINCT FROM a.source
+"""
+
+INTAKE_DAILY_SQL = f"""
+SELECT source, CAST(modified_at AS DATE) AS day, count(*) AS files, CAST(sum(size_bytes) AS BIGINT) AS total_bytes
+FROM ({MANIFEST_SQL}) GROUP BY 1, 2
+"""
