@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import gold as g
-from strata.session import fresh_folder, read_table
+from strata.session import cut_lineage, fresh_folder, read_table
 from strata.sources.catalog import register_table
 from strata.sources.sinks import write_table
 
@@ -304,3 +304,131 @@ def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rl.failure_summary(read_table(spark, data_dir, "job_runs"))
+
+
+# --- question answering -------------------------------------------------------
+
+from strata.functions.vectors import hashed_embedding  # noqa: E402
+from strata.operators import models  # noqa: E402
+from strata.operators import retrieval  # noqa: E402
+from strata.plans import questions as qa  # noqa: E402
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "user_questions")
+
+
+def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged requests with their kind; invalid ones are also set aside in
+    their own table."""
+    v = qa.validate_requests(_requests(spark, data_dir))
+    path = fresh_folder(spark, "requests")
+    v.select("request_id", "received_at", "copies", "kind", "action", "user_message").write.mode("overwrite") \
+        .partitionBy("kind").parquet(path)
+    return spark.read.parquet(path).select("request_id", "received_at", "copies", "kind")
+
+
+def dispatch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route every request: ETL triggers start one medallion run, questions
+    are answered, invalid requests get the refusal reply."""
+    requests = _requests(spark, data_dir)
+    routes = cut_lineage(qa.dispatch_routes(requests))
+    if not routes.filter(F.col("route") == "etl").isEmpty():
+        med.run_medallion(spark, medallion_config(spark, data_dir), RUN_DATE,
+                          landing=read_table(spark, data_dir, "landing_objects"))
+    if not routes.filter(F.col("route") == "query").isEmpty():
+        _answer(spark, data_dir).write.mode("overwrite").parquet(fresh_folder(spark, "answers"))
+    return routes
+
+
+def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.parse_replies(read_table(spark, data_dir, "model_replies")).select(
+        "reply_id", "request_id", "action", "sql", "reply", "runs_sql"
+    )
+
+
+def final_reply_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    final = qa.final_replies(qa.parse_replies(read_table(spark, data_dir, "model_replies")))
+    return final.select("request_id", "reply_id", "attempt", "action", "runs_sql", "attempts")
+
+
+def sql_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.guard(qa.parse_replies(read_table(spark, data_dir, "model_replies")))
+
+
+def _first_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.merge_retries(_requests(spark, data_dir))
+
+
+def score_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    bank = read_table(spark, data_dir, "example_bank")
+    return retrieval.score_all(_first_copies(spark, data_dir), bank, "request_id", "embedding", "example_id", "embedding")
+
+
+def top_k_examples(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    bank = read_table(spark, data_dir, "example_bank")
+    return retrieval.top_k(_first_copies(spark, data_dir), bank, "request_id", "embedding", "example_id", "embedding", k)
+
+
+def approx_top_k_examples(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    bank = read_table(spark, data_dir, "example_bank")
+    return retrieval.approx_top_k(_first_copies(spark, data_dir), bank, "request_id", "embedding", "example_id", "embedding", k)
+
+
+def top_k_shared_embeddings(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    """Exact retrieval on the shared embeddings table: ids below 50 are the bank."""
+    emb = read_table(spark, data_dir, "embeddings")
+    bank = emb.filter(F.col("vec_id") < 50)
+    queries_ = emb.filter(F.col("vec_id") >= 50)
+    return retrieval.top_k(queries_, bank, "vec_id", "embedding", "vec_id", "embedding", k, "query_id", "bank_id")
+
+
+def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.build_prompts(_requests(spark, data_dir), read_table(spark, data_dir, "example_bank"))
+
+
+def hash_embed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _first_copies(spark, data_dir).select("request_id", hashed_embedding(F.col("user_message")).alias("vector"))
+
+
+def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embed question and example texts with the offline hashed encoder."""
+    texts = _first_copies(spark, data_dir).select(
+        F.lit("question").alias("kind"), F.col("request_id").alias("id"), F.col("user_message").alias("text")
+    ).unionByName(read_table(spark, data_dir, "example_bank").select(
+        F.lit("example").alias("kind"), F.col("example_id").alias("id"), F.col("example_input_question").alias("text")
+    ))
+    return models.embed_text(texts, "text", models.hashed_encoder(), ["kind", "id"])
+
+
+def complete_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send every question's prompt to the offline stand-in model."""
+    prompts = build_prompts(spark, data_dir)
+    return models.complete_prompts(prompts, "prompt", models.offline_chat_model, ["request_id"])
+
+
+def _answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    gold_listings(spark, data_dir)
+    return qa.answer(
+        spark, _requests(spark, data_dir), read_table(spark, data_dir, "model_replies"),
+        fresh_folder(spark, "answering"), read_table(spark, data_dir, "example_bank"),
+    )
+
+
+def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every request with the recorded model replies, over gold."""
+    path = fresh_folder(spark, "answers")
+    _answer(spark, data_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def answer_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qa.status_daily(answer_questions(spark, data_dir), _requests(spark, data_dir))
+
+
+def run_sql(spark: SparkSession, data_dir: str, statement: str | None = None) -> DataFrame:
+    """Run one read-only statement against the catalogued gold table."""
+    from strata.plans.sqlrun import run_sql as run
+
+    gold_listings(spark, data_dir)
+    return run(spark, statement or "SELECT brand, count(*) AS listings, sum(selling_price) AS revenue FROM gold GROUP BY brand")
