@@ -432,3 +432,32 @@ def run_sql(spark: SparkSession, data_dir: str, statement: str | None = None) ->
 
     gold_listings(spark, data_dir)
     return run(spark, statement or "SELECT brand, count(*) AS listings, sum(selling_price) AS revenue FROM gold GROUP BY brand")
+
+
+# --- shared tables and exports --------------------------------------------------
+
+from strata.operators.dedup import dedup_by_key  # noqa: E402
+from strata.operators.joins import join_left  # noqa: E402
+from strata.sources.files import scan_csv  # noqa: E402
+from strata.sources.sinks import export_csv  # noqa: E402
+
+
+def join_documents_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The join-map step on documents and labels, joined on doc_id."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels")
+    return join_left(docs, labels, "doc_id", "doc_id", "labels", drop_right=())
+
+
+def dedup_events_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events deduplicated by their inferred key, the survivor chosen by a
+    total order over the other columns."""
+    events = read_table(spark, data_dir, "events")
+    return dedup_by_key(events, c.key_columns(events.columns))
+
+
+def export_query_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the listings rated above 4.5 as CSV and read the folder back as text."""
+    path = fresh_folder(spark, "export")
+    export_csv(filter_rating_above(spark, data_dir), path)
+    return scan_csv(spark, path)

@@ -322,3 +322,21 @@ DISTINCT_MODELS_SQL = f"""
 WITH gold AS ({GOLD_SQL})
 SELECT brand, CAST(count(DISTINCT model) AS DOUBLE) AS models_estimate FROM gold GROUP BY brand
 """
+
+EXPORT_SQL = f"""
+SELECT CAST(listing_id AS VARCHAR) AS listing_id, brand, model, color, memory, storage,
+       CAST(selling_price AS VARCHAR) AS selling_price, CAST(rating AS VARCHAR) AS rating
+FROM ({FILTER_RATING_SQL})
+"""
+
+JOIN_DOCUMENTS_LABELS_SQL = """
+SELECT d.doc_id, d.text, d.lang, d.source, d.n_chars, l.doc_id AS labels_doc_id, l.quality, l.toxic
+FROM documents d LEFT JOIN labels l ON d.doc_id = l.doc_id
+"""
+
+DEDUP_EVENTS_SQL = """
+SELECT * FROM events
+QUALIFY row_number() OVER (PARTITION BY event_id, user_id
+                           ORDER BY ts ASC NULLS LAST, event_type ASC NULLS LAST, value ASC NULLS LAST,
+                                    props ASC NULLS LAST) = 1
+"""

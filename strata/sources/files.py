@@ -20,9 +20,9 @@ def scan_parquet(spark: SparkSession, path: str, merge_schema: bool = True) -> D
     return spark.read.options(recursiveFileLookup="true", mergeSchema=str(merge_schema).lower()).parquet(path)
 
 
-def scan_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def scan_json(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str) -> DataFrame:
     """JSON Lines below ``path``, recursively, with a declared or inferred schema."""
-    reader = spark.read.option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true").options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
@@ -33,7 +33,9 @@ def scan_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
 
     Header names are checked against the first file's header (column order
     included), so files with different headers fail the read instead of
-    misaligning columns.  Values are not trimmed.
+    misaligning columns.  Values are not trimmed, and an unquoted empty
+    field reads as NULL while a quoted one ("") stays the empty string (the
+    NUL character stands in as the null marker so that the two differ).
     """
     opts = {
         "header": "true",
@@ -44,6 +46,7 @@ def scan_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "mode": "FAILFAST",
+        "nullValue": "\u0000",
     }
     opts.update(options)
     return spark.read.options(**opts).csv(path)

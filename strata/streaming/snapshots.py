@@ -1,0 +1,53 @@
+"""Versioned snapshots written by micro-batches.
+
+A micro-batch that replaces a whole table writes version ``v=<batch id>``;
+readers take the newest complete version.  A replayed batch (after a crash
+between writing and committing) rewrites its own version from the version
+before it, so the result is the same however often a batch runs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from strata.session import path_exists
+
+
+def _fs(spark: SparkSession, root: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Complete versions below ``root`` (those with a success marker), ascending."""
+    if not path_exists(spark, root):
+        return []
+    fs, p = _fs(spark, root)
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v="):
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[2:]))
+    return sorted(out)
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root}/v={version:012d}"
+
+
+def read_latest(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
+    """The newest complete version (optionally older than ``below``), or None."""
+    vs = [v for v in versions(spark, root) if below is None or v < below]
+    return spark.read.parquet(version_path(root, vs[-1])) if vs else None
+
+
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    df.write.mode("overwrite").parquet(version_path(root, version))
+
+
+def remove_version(spark: SparkSession, root: str, version: int) -> None:
+    """Delete one version folder that this job wrote earlier in the same run."""
+    fs, _ = _fs(spark, root)
+    fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(version_path(root, version)), True)

@@ -28,3 +28,50 @@ def test_gold_job_matches_sql(spark, request, which, name, sql):
     data_dir = request.getfixturevalue(which)
     df = getattr(jobs, name)(spark, data_dir)
     assert_same(df, duck(data_dir), sql)
+
+
+SHARED = [
+    ("export_query_result", g.EXPORT_SQL),
+    ("join_documents_labels", g.JOIN_DOCUMENTS_LABELS_SQL),
+    ("dedup_events_by_key", g.DEDUP_EVENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", SHARED, ids=[c[0] for c in SHARED])
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_shared_job_matches_sql(spark, request, which, name, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(getattr(jobs, name)(spark, data_dir), duck(data_dir), sql)
+
+
+def test_csv_export_round_trip_keeps_text(spark):
+    from strata.session import fresh_folder
+    from strata.sources.files import scan_csv
+    from strata.sources.sinks import export_csv
+
+    # Made-up awkward text: padding, commas, quotes, newlines, empty and NULL.
+    rows = [("1", "  padded  "), ("2", 'a,"b"'), ("3", "line\nbreak"), ("4", ""), ("5", None), ("6", "\ttab")]
+    df = spark.createDataFrame(rows, "id string, text string")
+    path = fresh_folder(spark, "csv-test")
+    export_csv(df.repartition(3), path)
+    back = {r["id"]: r["text"] for r in scan_csv(spark, path).collect()}
+    assert back == dict(rows)
+
+
+def test_price_quantiles_within_rank_error(spark, sf):
+    gold = jobs._gold(spark, sf)
+    got = {r["brand"]: r for r in jobs.brand_price_quantiles(spark, sf).collect()}
+    prices = {}
+    for r in gold.filter("selling_price IS NOT NULL").select("brand", "selling_price").collect():
+        prices.setdefault(r["brand"], []).append(r["selling_price"])
+    assert set(got) == set(prices)
+    for brand, vals in prices.items():
+        vals.sort()
+        n = len(vals)
+        assert got[brand]["priced"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            v = got[brand][col]
+            lo = sum(1 for x in vals if x < v)
+            hi = sum(1 for x in vals if x <= v)
+            tol = max(1, 0.01 * n)
+            assert lo - tol <= q * n <= hi + tol, (brand, q, v)
