@@ -1,156 +1,180 @@
 """Similarity retrieval of few-shot examples for questions.
 
-Exact retrieval scores every question against every bank vector, as the
-task demands, but never materialises the pairs as rows: the bank is cut
-into chunks of bounded size, each chunk travels as one array row, and each
-question row scores a chunk inside one expression and keeps its best k.
-One chunk is broadcast; more chunks are joined by a shuffle, so the bank
-may outgrow any broadcast limit.
+Exact retrieval has to compare every question with every bank vector.  The
+work is cut into blocks: questions are hashed into blocks of at most
+``QUESTION_BLOCK`` rows and bank vectors into chunks of at most
+``BANK_CHUNK`` entries; each (question block, bank chunk) pair is one
+cogroup whose scores are one matrix product in NumPy.  Only the best k per
+question and chunk leave a group, so the shuffle after it carries k rows per
+question and chunk, and no side is ever broadcast whole: the bank may grow
+without limit.
 
 Approximate retrieval hashes both sides with random hyperplanes (SimHash)
-into several tables and scores only questions and examples that share a
-bucket, which is the way to go once the bank is very large.
+into several tables; a question is scored only against the bank vectors in
+its bucket of each table, which is the way to go once the bank is very
+large.  Scores of the returned pairs are exact.
 """
 
 from __future__ import annotations
 
 import math
-import random
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.vectors import cosine_from_parts, dot, norm
+QUESTION_BLOCK = 4096
+BANK_CHUNK = 2048
 
-# Bank entries per chunk; one chunk (ids and vectors) stays well below the
-# broadcast threshold for vectors of a few hundred dimensions.
-CHUNK_ENTRIES = 20_000
+_PAIR_SCHEMA = "qid bigint, bid bigint, score double, rank int"
 
 
-def _bank_chunks(bank: DataFrame, id_col: str, vec_col: str, chunk_entries: int) -> tuple[DataFrame, int]:
-    """Bank vectors grouped into chunks of about ``chunk_entries`` entries."""
-    vectors = bank.filter(F.col(vec_col).isNotNull())
-    n = vectors.count()
-    chunks = max(1, math.ceil(n / chunk_entries))
-    grouped = vectors.groupBy(F.pmod(F.xxhash64(F.col(id_col)), F.lit(chunks)).alias("_chunk")).agg(
-        F.collect_list(F.struct(
-            F.col(id_col).alias("id"), F.col(vec_col).alias("v"), norm(F.col(vec_col)).alias("n")
-        )).alias("_entries")
-    )
-    return grouped, chunks
-
+def _matrix(vectors: pd.Series, dim: int) -> np.ndarray:
+    """Rows of float vectors as a float64 matrix, zero-padded to ``dim``."""
+    m = np.zeros((len(vectors), dim), dtype=np.float64)
+    for i, v in enumerate(vectors):
+        arr = np.asarray(v, dtype=np.float64)
+        m[i, : len(arr)] = arr
+    return m
 
-def _with_chunks(questions: DataFrame, chunks_df: DataFrame, chunks: int) -> DataFrame:
-    """Pair every question row with every bank chunk (one row per chunk)."""
-    q = questions.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)).cast("array<bigint>")))
-    right = F.broadcast(chunks_df) if chunks == 1 else chunks_df
-    return q.join(right, "_chunk")
 
+def _scores(qv: pd.Series, bv: pd.Series) -> np.ndarray:
+    """Cosine of every question with every bank vector.
 
-def _scored(q_vec: Column, q_norm: Column) -> Column:
-    """Array of (neg score, id) for every entry of the chunk."""
-    return F.transform(
-        F.col("_entries"),
-        lambda e: F.struct(
-            (-cosine_from_parts(dot(q_vec, e["v"]), q_norm, e["n"])).alias("neg"),
-            e["id"].alias("id"),
-        ),
-    )
+    Zero padding makes the dot product run over the shared positions; norms
+    are over whole vectors; a zero norm gives 0.
+    """
+    dim = max([len(v) for v in qv] + [len(v) for v in bv] + [1])
+    q = _matrix(qv, dim)
+    b = _matrix(bv, dim)
+    qn = np.linalg.norm(q, axis=1)
+    bn = np.linalg.norm(b, axis=1)
+    denom = np.outer(qn, bn)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        s = np.where(denom > 0, (q @ b.T) / np.where(denom > 0, denom, 1.0), 0.0)
+    return s
+
+
+def _best_k(k: int):
+    def best(q: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or b.empty:
+            return pd.DataFrame({"qid": [], "bid": [], "score": [], "rank": []})
+        s = _scores(q["vec"], b["vec"])
+        ids = b["id"].to_numpy()
+        kk = min(k, len(ids))
+        # Order each row by score descending, then bank id ascending.
+        order = np.lexsort((np.broadcast_to(ids, s.shape), -s), axis=1)[:, :kk]
+        rows = np.repeat(np.arange(len(q)), kk)
+        cols = order.ravel()
+        return pd.DataFrame({
+            "qid": q["id"].to_numpy()[rows],
+            "bid": ids[cols],
+            "score": s[rows, cols],
+            "rank": np.tile(np.arange(1, kk + 1), len(q)).astype("int32"),
+        })
+    return best
+
+
+def _all_pairs(q: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+    if q.empty or b.empty:
+        return pd.DataFrame({"qid": [], "bid": [], "score": [], "rank": []})
+    s = _scores(q["vec"], b["vec"])
+    return pd.DataFrame({
+        "qid": np.repeat(q["id"].to_numpy(), len(b)),
+        "bid": np.tile(b["id"].to_numpy(), len(q)),
+        "score": s.ravel(),
+        "rank": np.zeros(s.size, dtype="int32"),
+    })
+
+
+def _blocked(questions: DataFrame, bank: DataFrame, q_id: str, q_vec: str, b_id: str, b_vec: str,
+             fn, question_block: int, bank_chunk: int) -> DataFrame:
+    """Apply ``fn(questions, bank)`` to every (question block, bank chunk)."""
+    qs = questions.filter(F.col(q_vec).isNotNull()).select(F.col(q_id).alias("id"), F.col(q_vec).alias("vec"))
+    bs = bank.filter(F.col(b_vec).isNotNull()).select(F.col(b_id).alias("id"), F.col(b_vec).alias("vec"))
+    n_q, n_b = qs.count(), bs.count()
+    q_blocks = max(1, math.ceil(n_q / question_block))
+    b_chunks = max(1, math.ceil(n_b / bank_chunk))
+    q_rows = qs.withColumn("qb", F.pmod(F.xxhash64("id"), F.lit(q_blocks))).withColumn(
+        "bc", F.explode(F.sequence(F.lit(0), F.lit(b_chunks - 1)).cast("array<bigint>")))
+    b_rows = bs.withColumn("bc", F.pmod(F.xxhash64("id"), F.lit(b_chunks))).withColumn(
+        "qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)).cast("array<bigint>")))
+    return q_rows.groupBy("qb", "bc").cogroup(b_rows.groupBy("qb", "bc")).applyInPandas(fn, _PAIR_SCHEMA)
 
 
 def score_all(questions: DataFrame, bank: DataFrame, q_id: str, q_vec: str, b_id: str, b_vec: str,
-              out_q: str = "request_id", out_b: str = "example_id", chunk_entries: int = CHUNK_ENTRIES) -> DataFrame:
+              out_q: str = "request_id", out_b: str = "example_id",
+              question_block: int = QUESTION_BLOCK, bank_chunk: int = BANK_CHUNK) -> DataFrame:
     """Cosine score of every question with every bank vector (both non-NULL)."""
-    chunks_df, chunks = _bank_chunks(bank, b_id, b_vec, chunk_entries)
-    qs = questions.filter(F.col(q_vec).isNotNull()).select(F.col(q_id).alias("_qid"), F.col(q_vec).alias("_qv"))
-    qs = qs.withColumn("_qn", norm(F.col("_qv")))
-    joined = _with_chunks(qs, chunks_df, chunks)
-    pairs = joined.select("_qid", F.explode(_scored(F.col("_qv"), F.col("_qn"))).alias("p"))
-    return pairs.select(F.col("_qid").alias(out_q), F.col("p.id").alias(out_b), (-F.col("p.neg")).alias("score"))
+    pairs = _blocked(questions, bank, q_id, q_vec, b_id, b_vec, _all_pairs, question_block, bank_chunk)
+    return pairs.select(F.col("qid").alias(out_q), F.col("bid").alias(out_b), "score")
 
 
 def top_k(questions: DataFrame, bank: DataFrame, q_id: str, q_vec: str, b_id: str, b_vec: str, k: int = 2,
-          out_q: str = "request_id", out_b: str = "example_id", chunk_entries: int = CHUNK_ENTRIES) -> DataFrame:
+          out_q: str = "request_id", out_b: str = "example_id",
+          question_block: int = QUESTION_BLOCK, bank_chunk: int = BANK_CHUNK) -> DataFrame:
     """Exact top ``k`` bank vectors per question: score descending, ties by
-    bank id ascending.  Each question keeps k candidates per chunk, so only
-    k rows per question and chunk are ever shuffled."""
-    chunks_df, chunks = _bank_chunks(bank, b_id, b_vec, chunk_entries)
-    qs = questions.filter(F.col(q_vec).isNotNull()).select(F.col(q_id).alias("_qid"), F.col(q_vec).alias("_qv"))
-    qs = qs.withColumn("_qn", norm(F.col("_qv")))
-    joined = _with_chunks(qs, chunks_df, chunks)
-    best = joined.select("_qid", F.explode(F.slice(F.array_sort(_scored(F.col("_qv"), F.col("_qn"))), 1, k)).alias("p"))
-    cands = best.select("_qid", F.col("p.neg").alias("neg"), F.col("p.id").alias("id"))
-    w = Window.partitionBy("_qid").orderBy("neg", "id")
-    ranked = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    bank id ascending."""
+    best = _blocked(questions, bank, q_id, q_vec, b_id, b_vec, _best_k(k), question_block, bank_chunk)
+    w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("bid").asc())
+    ranked = best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select(
-        F.col("_qid").alias(out_q), F.col("rank").cast("int").alias("rank"),
-        F.col("id").alias(out_b), (-F.col("neg")).alias("score"),
+        F.col("qid").alias(out_q), F.col("rank").cast("int").alias("rank"), F.col("bid").alias(out_b), "score"
     )
 
 
 # --- approximate retrieval ------------------------------------------------------
 
-def _hyperplanes(dim: int, count: int, seed: int) -> list[list[float]]:
-    rng = random.Random(seed)
-    return [[rng.gauss(0.0, 1.0) for _ in range(dim)] for _ in range(count)]
-
-
-def _signatures(vec: Column, planes: list[list[float]], tables: int, bits: int) -> Column:
-    """Per table, the bucket (bit pattern) of the vector's signs against that
-    table's hyperplanes; positions beyond the vector count as 0."""
-    plane_col = F.array(*[F.array(*[F.lit(float(x)) for x in p]) for p in planes])
-    signs = F.transform(plane_col, lambda p: F.when(dot(vec, p) >= 0, F.lit(1)).otherwise(F.lit(0)))
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(tables - 1)),
-        lambda t: F.struct(
-            t.alias("table"),
-            F.aggregate(F.slice(signs, t * bits + 1, bits), F.lit(0), lambda acc, b: acc * 2 + b).alias("bucket"),
-        ),
-    )
+def _buckets(tables: int, bits: int, dim: int, seed: int):
+    """Per vector, its bucket in each table: the sign pattern against that
+    table's ``bits`` random hyperplanes (the same planes on every executor)."""
+    planes = np.random.default_rng(seed).standard_normal((tables * bits, dim))
+    weights = 1 << np.arange(bits)
+
+    def sign_buckets(vectors: pd.Series) -> pd.Series:
+        m = _matrix(vectors, dim)
+        signs = ((m @ planes.T) >= 0).reshape(len(m), tables, bits)
+        return pd.Series(list((signs * weights).sum(axis=2).astype("int64")))
+
+    return F.pandas_udf(sign_buckets, "array<bigint>")
 
 
 def approx_top_k(questions: DataFrame, bank: DataFrame, q_id: str, q_vec: str, b_id: str, b_vec: str, k: int = 2,
-                 tables: int = 12, bits: int | None = None, seed: int = 17,
+                 tables: int = 8, bits: int | None = None, seed: int = 17,
                  out_q: str = "request_id", out_b: str = "example_id") -> DataFrame:
     """Approximate top ``k`` by SimHash banding.
 
-    Questions and bank vectors that share a bucket in any of ``tables``
-    tables are candidates; candidates are scored exactly and the best k
-    kept.  ``bits`` per table defaults to about log2(bank / 32), so a bucket
-    holds a few dozen entries.  Questions left with fewer than k candidates
-    are answered exactly, so every question gets k results.
+    Each question is scored (exactly, in NumPy) against the bank vectors in
+    its bucket of each of ``tables`` tables; the best k candidates win.
+    ``bits`` per table defaults to about log2(bank / 64), so a bucket holds a
+    few dozen entries.  Zero vectors, which score 0 against everything, and
+    questions left with fewer than k candidates are answered exactly.
     """
-    bank_v = bank.filter(F.col(b_vec).isNotNull()).select(F.col(b_id).alias("_bid"), F.col(b_vec).alias("_bv"))
-    n_bank = bank_v.count()
+    qs = questions.filter(F.col(q_vec).isNotNull()).select(F.col(q_id).alias("id"), F.col(q_vec).alias("vec"))
+    bs = bank.filter(F.col(b_vec).isNotNull()).select(F.col(b_id).alias("id"), F.col(b_vec).alias("vec"))
+    stats = bs.agg(F.count(F.lit(1)), F.max(F.size("vec"))).first()
+    n_bank, dim = stats[0], max(stats[1] or 1, qs.agg(F.max(F.size("vec"))).first()[0] or 1)
     if bits is None:
-        bits = max(1, round(math.log2(max(n_bank, 2) / 32)))
-    dim = max(
-        [r[0] or 0 for r in bank_v.agg(F.max(F.size("_bv"))).collect()]
-        + [r[0] or 0 for r in questions.agg(F.max(F.size(F.col(q_vec)))).collect()]
-        + [1]
-    )
-    planes = _hyperplanes(dim, tables * bits, seed)
-    qs = questions.filter(F.col(q_vec).isNotNull()).select(F.col(q_id).alias("_qid"), F.col(q_vec).alias("_qv"))
-    # Zero vectors score 0 against everything and would all share one
-    # bucket; they are left to the exact path instead of being hashed.
-    hashed_qs = qs.filter(norm(F.col("_qv")) > 0)
-    hashed_bank = bank_v.filter(norm(F.col("_bv")) > 0)
-    q_keys = hashed_qs.select("_qid", F.explode(_signatures(F.col("_qv"), planes, tables, bits)).alias("s")).select("_qid", "s.*")
-    b_keys = hashed_bank.select("_bid", F.explode(_signatures(F.col("_bv"), planes, tables, bits)).alias("s")).select("_bid", "s.*")
-    cands = q_keys.join(b_keys, ["table", "bucket"]).select("_qid", "_bid").dropDuplicates()
-    scored = (
-        cands.join(qs, "_qid").join(bank_v, "_bid")
-        .select("_qid", "_bid", cosine_from_parts(dot(F.col("_qv"), F.col("_bv")), norm(F.col("_qv")), norm(F.col("_bv"))).alias("score"))
-    )
-    w = Window.partitionBy("_qid").orderBy(F.col("score").desc(), F.col("_bid").asc())
-    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    short = ranked.groupBy("_qid").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= k).select("_qid")
-    approx = ranked.join(short, "_qid", "left_semi").select(
-        F.col("_qid").alias(out_q), F.col("rank").cast("int").alias("rank"), F.col("_bid").alias(out_b), "score"
-    )
-    missing = qs.join(short, "_qid", "left_anti").select(F.col("_qid").alias(q_id), F.col("_qv").alias(q_vec))
-    exact = top_k(missing, bank, q_id, q_vec, b_id, b_vec, k, out_q, out_b)
-    return approx.unionByName(exact)
+        bits = max(1, round(math.log2(max(n_bank, 2) / 64)))
+    bucket = _buckets(tables, bits, dim, seed)
+    nonzero = F.exists(F.col("vec"), lambda x: x != 0)
+
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.filter(nonzero).withColumn("_b", bucket(F.col("vec"))).select(
+            "id", "vec", F.posexplode("_b").alias("tbl", "bkt"))
+
+    best = keyed(qs).groupBy("tbl", "bkt").cogroup(keyed(bs).groupBy("tbl", "bkt")).applyInPandas(_best_k(k), _PAIR_SCHEMA)
+    cands = best.dropDuplicates(["qid", "bid"])
+    w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("bid").asc())
+    ranked = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    ranked = ranked.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("qid")))
+    full = ranked.filter(F.col("_n") >= k).select(
+        F.col("qid").alias(out_q), F.col("rank").cast("int").alias("rank"), F.col("bid").alias(out_b), "score")
+    answered = full.select(F.col(out_q).alias("id")).distinct()
+    rest = qs.join(answered, "id", "left_anti")
+    exact = top_k(rest, bs, "id", "vec", "id", "vec", k, out_q, out_b)
+    return full.unionByName(exact)
 
 
 # Reference SQL (DuckDB dialect): exact cosine with zero padding and zero norms.

@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 # Reply sent to requests that are neither a question nor an ETL trigger.
 REFUSAL = "Invalid action or missing user_message"
 # Statements run concurrently from the driver; each one is a distributed job.
-STATEMENT_THREADS = 8
+STATEMENT_THREADS = 16
 
 
 def merge_retries(requests: DataFrame) -> DataFrame:

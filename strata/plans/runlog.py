@@ -37,6 +37,14 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).option("timestampFormat", TS_FORMAT).json(path)
 
 
+def _normalised(records: DataFrame) -> DataFrame:
+    return records.select(
+        "log_id", "job_name", "job_run_id",
+        F.coalesce(F.col("table_name"), F.lit("NA")).alias("table_name"),
+        "status", "logged_at", "row_count",
+    )
+
+
 def append_records(spark: SparkSession, path: str, records: DataFrame) -> None:
     """Append log records idempotently by ``log_id``.
 
@@ -44,11 +52,7 @@ def append_records(spark: SparkSession, path: str, records: DataFrame) -> None:
     the log is not appended again, so a redelivered batch adds nothing.
     Records are only ever appended, never rewritten.
     """
-    recs = records.select(
-        "log_id", "job_name", "job_run_id",
-        F.coalesce(F.col("table_name"), F.lit("NA")).alias("table_name"),
-        "status", "logged_at", "row_count",
-    ).dropDuplicates(["log_id"])
+    recs = _normalised(records).dropDuplicates(["log_id"])
     existing = read_log(spark, path).select("log_id")
     new = recs.join(existing, "log_id", "left_anti")
     new.write.mode("append").option("timestampFormat", TS_FORMAT).json(path)
@@ -65,7 +69,9 @@ class RunLog:
     def record(self, job_name: str, table_name: str | None, status: str, row_count: int | None = None) -> None:
         now = dt.datetime.now(dt.timezone.utc)
         row = [(new_id(), job_name, self.job_run_id, table_name, status, now, row_count)]
-        append_records(self.spark, self.path, self.spark.createDataFrame(row, LOG_SCHEMA))
+        # A fresh random log_id cannot be in the log yet: append without the check.
+        _normalised(self.spark.createDataFrame(row, LOG_SCHEMA)).coalesce(1).write.mode("append") \
+            .option("timestampFormat", TS_FORMAT).json(self.path)
 
     def records(self) -> DataFrame:
         return read_log(self.spark, self.path).filter(F.col("job_run_id") == self.job_run_id)

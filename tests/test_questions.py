@@ -111,7 +111,7 @@ def test_top_k_with_many_chunks_equals_one_chunk(spark, sf):
     qs = qa.merge_retries(spark.read.parquet(f"{sf}/user_questions.parquet"))
     bank = spark.read.parquet(f"{sf}/example_bank.parquet")
     one = retrieval.top_k(qs, bank, "request_id", "embedding", "example_id", "embedding", 2)
-    many = retrieval.top_k(qs, bank, "request_id", "embedding", "example_id", "embedding", 2, chunk_entries=17)
+    many = retrieval.top_k(qs, bank, "request_id", "embedding", "example_id", "embedding", 2, question_block=50, bank_chunk=17)
     assert spark_rows(one) == spark_rows(many)
 
 
