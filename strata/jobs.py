@@ -7,13 +7,29 @@ Jobs that write tables put them in a fresh folder below the shared root
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.time import seconds_between, utc_date
+from strata.functions.vectors import hashed_embedding
+from strata.operators import changes as chg
+from strata.operators import cleaning as c
+from strata.operators import models, retrieval
+from strata.operators import quality as qual
+from strata.operators.dedup import dedup_by_key
+from strata.operators.joins import join_left
+from strata.plans import customers as cust
 from strata.plans import gold as g
+from strata.plans import medallion as med
+from strata.plans import questions as qa
+from strata.plans import runlog as rl
 from strata.session import cut_lineage, fresh_folder, read_table
+from strata.sources import landing as land
 from strata.sources.catalog import register_table
-from strata.sources.sinks import write_table
+from strata.sources.files import scan_csv
+from strata.sources.sinks import export_csv, write_table
 
 
 def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,11 +110,7 @@ def approx_distinct_models_by_brand(spark: SparkSession, data_dir: str) -> DataF
 
 # --- bronze cleaning and silver ---------------------------------------------
 
-from functools import reduce  # noqa: E402  (grouped with the jobs that use it)
 
-from strata.operators import cleaning as c  # noqa: E402
-from strata.operators import quality as qual  # noqa: E402
-from strata.plans import medallion as med  # noqa: E402
 
 RUN_DATE = "2026-07-01"
 BRONZE = ["phone_listings", "crm_contacts", "customer_replica", "spend_export"]
@@ -218,11 +230,6 @@ def register_tables(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE
 
 # --- change logs, customers and spend ---------------------------------------
 
-from strata.functions.time import seconds_between, utc_date  # noqa: E402
-from strata.operators import changes as chg  # noqa: E402
-from strata.plans import customers as cust  # noqa: E402
-from strata.plans import runlog as rl  # noqa: E402
-from strata.sources import landing as land  # noqa: E402
 
 
 def _current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,10 +315,6 @@ def failed_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- question answering -------------------------------------------------------
 
-from strata.functions.vectors import hashed_embedding  # noqa: E402
-from strata.operators import models  # noqa: E402
-from strata.operators import retrieval  # noqa: E402
-from strata.plans import questions as qa  # noqa: E402
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,10 +439,6 @@ def run_sql(spark: SparkSession, data_dir: str, statement: str | None = None) ->
 
 # --- shared tables and exports --------------------------------------------------
 
-from strata.operators.dedup import dedup_by_key  # noqa: E402
-from strata.operators.joins import join_left  # noqa: E402
-from strata.sources.files import scan_csv  # noqa: E402
-from strata.sources.sinks import export_csv  # noqa: E402
 
 
 def join_documents_labels(spark: SparkSession, data_dir: str) -> DataFrame:

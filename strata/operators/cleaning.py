@@ -81,7 +81,7 @@ def stamp_ingest_date(df: DataFrame, run_date: str | dt.date) -> DataFrame:
     return df.withColumn("ingest_date", F.lit(day))
 
 
-# Reference SQL (DuckDB dialect) for the contact cleaning jobs.
+# Expected results as SQL (DuckDB dialect) for the contact cleaning jobs.
 TRIM_CONTACTS_SQL = """
 SELECT crm_id, trim(name, ' ') AS name, trim(email, ' ') AS email, trim(lifecycle_stage, ' ') AS lifecycle_stage,
        trim(notes, ' ') AS notes, address, tags, updated_at

@@ -109,7 +109,7 @@ def duplicate_counts(name: str, df: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the quality jobs over the raw tables.
+# Expected results as SQL (DuckDB dialect) for the quality jobs over the raw tables.
 _CONV = ("CASE WHEN regexp_full_match(trim({c}, ' '), '[+-]?[0-9]+(\\.[0-9]+)?') "
          "THEN TRY_CAST(trim({c}, ' ') AS DECIMAL({p},2)) END")
 

@@ -177,7 +177,7 @@ def approx_top_k(questions: DataFrame, bank: DataFrame, q_id: str, q_vec: str, b
     return full.unionByName(exact)
 
 
-# Reference SQL (DuckDB dialect): exact cosine with zero padding and zero norms.
+# Expected results as SQL (DuckDB dialect): exact cosine with zero padding and zero norms.
 def _cos_sql(a: str, b: str) -> str:
     dot_ = f"coalesce(list_sum(list_transform(list_zip({a}, {b}), lambda p: coalesce(p[1]::DOUBLE * p[2]::DOUBLE, 0))), 0)"
     na = f"sqrt(coalesce(list_sum(list_transform({a}, lambda x: x::DOUBLE * x::DOUBLE)), 0))"

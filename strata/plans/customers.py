@@ -60,7 +60,7 @@ def tier_counts(customers: DataFrame) -> DataFrame:
     return customers.groupBy(F.trim("tier").alias("tier")).agg(F.count(F.lit(1)).alias("customers"))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables.
+# Expected results as SQL (DuckDB dialect) over the raw tables.
 _CONV = ("CASE WHEN regexp_full_match(trim({c}, ' '), '[+-]?[0-9]+(\\.[0-9]+)?') "
          "THEN TRY_CAST(trim({c}, ' ') AS DECIMAL(12,2)) END")
 

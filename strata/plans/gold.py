@@ -206,7 +206,7 @@ def distinct_models(gold: DataFrame, exact_below: int = 200, rsd: float = 0.01)
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, stating what the gold
+# Expected results as SQL (DuckDB dialect) over the raw tables, stating what the gold
 # jobs return.  ``conv`` turns text into the gold decimal types.
 _CONV = "CASE WHEN regexp_full_match(trim({c}, ' '), '[+-]?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(trim({c}, ' ') AS DECIMAL({p},2)) END"
 

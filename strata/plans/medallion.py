@@ -266,7 +266,7 @@ def run_medallion(spark: SparkSession, m: Medallion, run_date, landing: DataFram
     return runlog.records().select(*LOG_OUTPUT)
 
 
-# Reference SQL (DuckDB dialect) for the silver rules over the raw tables, run
+# Expected results as SQL (DuckDB dialect) for the silver rules over the raw tables, run
 # date 2026-07-01.  Survivors follow the same order as ``clean``: latest
 # version first, then the other columns ascending with NULLs last.
 def _trimmed(cols: list[str], text: set[str]) -> str:

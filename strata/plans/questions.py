@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 # Reply sent to requests that are neither a question nor an ETL trigger.
 REFUSAL = "Invalid action or missing user_message"
-# Statements run concurrently from the driver; each one is a distributed job.
+# Statements run concurrently from the Spark driver; each one is a distributed job.
 STATEMENT_THREADS = 16
 
 
@@ -286,7 +286,7 @@ def status_daily(answers: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables.
+# Expected results as SQL (DuckDB dialect) over the raw tables.
 _FIRST = """(SELECT request_id, received_at, count(*) OVER (PARTITION BY request_id) AS copies,
   action, user_message, embedding FROM user_questions
   QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at) = 1)"""

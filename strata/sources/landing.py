@@ -97,7 +97,7 @@ def intake_daily(objects: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the object listing table.
+# Expected results as SQL (DuckDB dialect) over the object listing table.
 DATA_FILE_SQL = ("size_bytes > 0 AND NOT ends_with(object_key, '/') AND "
                  "NOT list_bool_or(list_transform(string_split(object_key, '/'), lambda s: starts_with(s, '_')))")
 
