@@ -52,6 +52,11 @@ def gold_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     return register_table(spark, "gold_brand", path)
 
 
+def gold_brand_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-brand listings and revenue per day of the listing version, for trends."""
+    return g.brand_daily(_gold(spark, data_dir))
+
+
 def coerce_listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw listing row with typed prices, rating and profit."""
     return g.typed_listings(read_table(spark, data_dir, "phone_listings")).select(
@@ -155,6 +160,11 @@ def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("listing_id", "received_at", "reasons", F.col("valid").cast("boolean"))
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined listing rows per reason and arrival day."""
+    return qual.quarantine_summary(qual.listing_reasons(read_table(spark, data_dir, "phone_listings")))
+
+
 def listing_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return qual.column_profile(read_table(spark, data_dir, "phone_listings"))
 

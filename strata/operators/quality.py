@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from strata.functions.text import PRICE, RATING, plain_decimal
+from strata.functions.time import utc_date
 from strata.operators.cleaning import key_columns, q
 
 NUMERIC_TEXT = {"original_price": PRICE, "selling_price": PRICE, "rating": RATING}
@@ -37,6 +38,13 @@ def listing_reasons(listings: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_summary(annotated: DataFrame) -> DataFrame:
+    """Quarantined rows per reason and UTC arrival day (a row with two
+    reasons counts under both)."""
+    bad = annotated.filter(~F.col("valid")).select(utc_date(F.col("received_at")).alias("day"), F.explode("reasons").alias("reason"))
+    return bad.groupBy("day", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def column_profile(df: DataFrame, numeric_text: dict = NUMERIC_TEXT) -> DataFrame:
     """Per column: nulls, blanks (text that is "" after trimming), unparsed
     (numeric text that does not convert; NULL for other columns) and exact
@@ -150,3 +158,9 @@ DUPLICATE_PROFILE_SQL = "\nUNION ALL\n".join(
     + (f"(SELECT count(*) FROM {t} WHERE {k[0]} IS NULL)" if k else "0::BIGINT") + " AS null_key_rows"
     for t, k in _KEYS.items()
 )
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT CAST(received_at AS DATE) AS day, reason, count(*) AS rows
+FROM (SELECT received_at, unnest(reasons) AS reason FROM ({VALIDATE_LISTINGS_SQL}) WHERE NOT valid)
+GROUP BY 1, 2
+"""

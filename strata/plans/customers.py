@@ -22,15 +22,16 @@ def spend_by_tier(spend: DataFrame, customers: DataFrame) -> DataFrame:
     """Total spend per current customer tier and currency.
 
     A spend row belongs to the customer whose id, as decimal digits, equals
-    its account_ref.  Rows with no account_ref cannot match and bypass the
-    join, so they do not pile up in one shuffle partition.
+    its account_ref.  Rows without an account_ref cannot match; they get a
+    join key of their own that no customer id has (it is not made of
+    digits), so they spread over all shuffle partitions instead of piling up
+    in the one that NULL keys would hash to.
     """
     typed = spend.withColumn("_spend", plain_decimal(F.col("total_spend"), PRICE))
+    key = F.coalesce(F.col("account_ref"), F.concat(F.lit("~"), F.xxhash64(*spend.columns).cast("string")))
+    keyed = typed.withColumn("_key", key)
     tiers = customers.select(F.col("customer_id").cast("string").alias("_ref"), F.trim("tier").alias("tier"))
-    keyed = typed.filter(F.col("account_ref").isNotNull())
-    matched = keyed.join(tiers, keyed["account_ref"] == tiers["_ref"], "left").drop("_ref")
-    unkeyed = typed.filter(F.col("account_ref").isNull()).withColumn("tier", F.lit(None).cast("string"))
-    rows = matched.unionByName(unkeyed)
+    rows = keyed.join(tiers, keyed["_key"] == tiers["_ref"], "left").drop("_key", "_ref")
     return rows.groupBy("tier", "currency").agg(
         F.count_distinct("account_ref").alias("accounts"),
         F.count(F.lit(1)).alias("n_rows"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import PRICE, PROFIT, RATING, plain_decimal
+from strata.functions.time import utc_date
 from strata.operators.dedup import latest_by_key
 
 TEXT_COLUMNS = ["brand", "model", "color", "memory", "storage"]
@@ -78,6 +79,13 @@ def brand_summary(gold: DataFrame) -> DataFrame:
     )
 
 
+def brand_daily(gold: DataFrame) -> DataFrame:
+    """Per brand and UTC day of the listing version: listings and revenue."""
+    return gold.groupBy("brand", utc_date(F.col("updated_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("listings"), F.sum("selling_price").alias("revenue")
+    )
+
+
 def filter_rating(gold: DataFrame, above: float = 4.5) -> DataFrame:
     """Listings rated strictly above ``above``; NULL ratings never qualify."""
     return gold.filter(F.col("rating") > F.lit(Decimal(str(above)))).select(
@@ -340,3 +348,9 @@ QUALIFY row_number() OVER (PARTITION BY event_id, user_id
                            ORDER BY ts ASC NULLS LAST, event_type ASC NULLS LAST, value ASC NULLS LAST,
                                     props ASC NULLS LAST) = 1
 """
+
+BRAND_DAILY_SQL = f"""
+WITH gold AS ({GOLD_SQL})
+SELECT brand, CAST(updated_at AS DATE) AS day, count(*) AS listings, CAST(sum(selling_price) AS DECIMAL(22,2)) AS revenue
+FROM gold GROUP BY 1, 2
+"""

@@ -12,6 +12,7 @@ CASES = [
     ("drop_null_columns_contacts", c.NON_NULL_CONTACTS_SQL),
     ("infer_dedup_key", c.INFER_KEY_SQL),
     ("validate_listings", qual.VALIDATE_LISTINGS_SQL),
+    ("quarantine_summary", qual.QUARANTINE_SUMMARY_SQL),
     ("listing_quality_profile", qual.LISTING_PROFILE_SQL),
     ("duplicate_profile", qual.DUPLICATE_PROFILE_SQL),
     ("silver_phone_listings", med.SILVER_LISTINGS_SQL),
@@ -31,7 +32,7 @@ def test_cleaning_job_matches_sql(spark, sf, name, sql):
     assert_same(getattr(jobs, name)(spark, sf), duck(sf), sql)
 
 
-@pytest.mark.parametrize("name,sql", CASES[:11], ids=[x[0] for x in CASES[:11]])
+@pytest.mark.parametrize("name,sql", CASES[:12], ids=[x[0] for x in CASES[:12]])
 def test_cleaning_job_on_odd_rows(spark, odd, name, sql):
     assert_same(getattr(jobs, name)(spark, odd), duck(odd), sql)
 

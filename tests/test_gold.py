@@ -19,6 +19,7 @@ CASES = [
     ("listings_per_product", g.PRODUCT_PRICES_SQL),
     ("stringify_rows", g.STRINGIFY_SQL),
     ("approx_distinct_models_by_brand", g.DISTINCT_MODELS_SQL),
+    ("gold_brand_daily", g.BRAND_DAILY_SQL),
 ]
 
 
