@@ -411,13 +411,13 @@ def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     ).unionByName(read_table(spark, data_dir, "example_bank").select(
         F.lit("example").alias("kind"), F.col("example_id").alias("id"), F.col("example_input_question").alias("text")
     ))
-    return models.embed_text(texts, "text", models.hashed_encoder(), ["kind", "id"])
+    return cut_lineage(models.embed_text(texts, "text", models.hashed_encoder(), ["kind", "id"]))
 
 
 def complete_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every question's prompt to the offline stand-in model."""
     prompts = build_prompts(spark, data_dir)
-    return models.complete_prompts(prompts, "prompt", models.offline_chat_model, ["request_id"])
+    return cut_lineage(models.complete_prompts(prompts, "prompt", models.offline_chat_model, ["request_id"]))
 
 
 def _answer(spark: SparkSession, data_dir: str) -> DataFrame:

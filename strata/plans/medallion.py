@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -125,11 +126,14 @@ def read_silver(spark: SparkSession, silver_root: str, name: str, run_date=None)
     return df
 
 
-def bronze_to_silver(spark: SparkSession, sources: list[Source], silver_root: str, run_date, keep_history: bool = False, runlog: RunLog | None = None) -> DataFrame:
+def bronze_to_silver(spark: SparkSession, sources: list[Source], silver_root: str, run_date, keep_history: bool = False,
+                     runlog: RunLog | None = None, parallel: int = 4) -> DataFrame:
     """Clean every source into its silver snapshot; one report row per source
-    written.  Unreadable sources are skipped and logged as SKIPPED."""
-    rows = []
-    for s in sources:
+    written.  Sources are independent, so up to ``parallel`` of them run as
+    concurrent Spark jobs.  Unreadable sources are skipped and logged as
+    SKIPPED; a failing source is logged as FAILED and fails the stage."""
+
+    def one(s: Source):
         if runlog:
             runlog.record("silver", s.name, "STARTED")
         try:
@@ -142,11 +146,13 @@ def bronze_to_silver(spark: SparkSession, sources: list[Source], silver_root: st
             log.warning("skipping %s: no format reads %s", s.name, s.path)
             if runlog:
                 runlog.record("silver", s.name, "SKIPPED")
-            continue
-        if runlog:
+        elif runlog:
             runlog.record("silver", s.name, "SUCCEEDED", row[2])
-        rows.append(row)
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+        return row
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(one, sources))
+    return spark.createDataFrame([r for r in rows if r is not None], REPORT_SCHEMA)
 
 
 def write_joined(spark: SparkSession, silver_root: str, joined_root: str, join_map: dict, run_date, runlog: RunLog | None = None) -> dict[str, int]:

@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 # Reply sent to requests that are neither a question nor an ETL trigger.
 REFUSAL = "Invalid action or missing user_message"
 # Statements run concurrently from the Spark driver; each one is a distributed job.
-STATEMENT_THREADS = 16
+STATEMENT_THREADS = 8
 
 
 def merge_retries(requests: DataFrame) -> DataFrame:
@@ -149,50 +149,88 @@ def build_prompts(requests: DataFrame, bank: DataFrame, k: int = 2, questions_on
 
 # --- running statements ------------------------------------------------------------
 
-RESULT_SCHEMA = "pos bigint, row map<string,string>, triple string, stmt_id bigint"
+RESULT_SCHEMA = "stmt_id bigint, pos bigint, row map<string,string>, triple string"
+# Statements analysed separately, then executed together in one job.
+STATEMENTS_PER_JOB = 16
 
 
-def _write_result(spark: SparkSession, stmt_id: int, statement: str, path: str) -> bool:
-    """Write the rows of one statement as (pos, row map, dedup triple) to
-    ``path``; False when the statement fails.  ``pos`` follows the result's
-    order, and writing once fixes it for every later reader."""
+def _result_frame(spark: SparkSession, stmt_id: int, statement: str) -> DataFrame | None:
+    """The rows of one statement as (stmt_id, row map, dedup triple), or
+    None when the statement does not analyse (missing table or column)."""
     try:
         res = spark.sql(wrap_query(statement))
-        labels = res.columns
-        positional = res.toDF(*[f"c{i}" for i in range(len(labels))])
-        last = {label: i for i, label in enumerate(labels)}
-        pairs = []
-        for label, i in last.items():
-            pairs += [F.lit(label), F.coalesce(F.col(f"c{i}").cast("string"), F.lit(""))]
-        row = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
-        triple = (
-            F.to_json(F.array(*[F.coalesce(F.col(f"c{last[c]}").cast("string"), F.lit("")) for c in ("brand", "model", "profit")]))
-            if all(c in last for c in ("brand", "model", "profit")) else F.lit(None).cast("string")
-        )
-        out = positional.select(F.monotonically_increasing_id().alias("pos"), row.alias("row"), triple.alias("triple"))
-        out.write.mode("overwrite").parquet(f"{path}/stmt_id={stmt_id}")
-        return True
     except Exception as exc:  # a failing statement is that request's error
         log.info("statement %s failed: %s", stmt_id, exc)
-        return False
+        return None
+    labels = res.columns
+    positional = res.toDF(*[f"c{i}" for i in range(len(labels))])
+    last = {label: i for i, label in enumerate(labels)}
+    pairs = []
+    for label, i in last.items():
+        pairs += [F.lit(label), F.coalesce(F.col(f"c{i}").cast("string"), F.lit(""))]
+    row = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
+    triple = (
+        F.to_json(F.array(*[F.coalesce(F.col(f"c{last[c]}").cast("string"), F.lit("")) for c in ("brand", "model", "profit")]))
+        if all(c in last for c in ("brand", "model", "profit")) else F.lit(None).cast("string")
+    )
+    return positional.select(F.lit(stmt_id).cast("bigint").alias("stmt_id"), row.alias("row"), triple.alias("triple"))
+
+
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    """Union of frames with the same columns, as a balanced tree."""
+    while len(frames) > 1:
+        frames = [frames[i].union(frames[i + 1]) if i + 1 < len(frames) else frames[i] for i in range(0, len(frames), 2)]
+    return frames[0]
+
+
+def _write_rows(frames: list[DataFrame], path: str) -> None:
+    """Run the statements of ``frames`` as one job.  ``pos`` numbers rows in
+    each statement's result order (the union keeps every branch's partitions
+    in order), and writing once fixes it for every later reader."""
+    _union_all(frames).select("stmt_id", F.monotonically_increasing_id().alias("pos"), "row", "triple") \
+        .write.mode("overwrite").parquet(path)
 
 
 def run_statements(spark: SparkSession, statements: DataFrame, results_path: str) -> tuple[DataFrame, DataFrame]:
     """Run distinct accepted statements ``(stmt_id, statement)``.
 
-    SQL text can only be planned on the driver, so the distinct statements
-    are listed there and each runs as its own distributed job, several at a
-    time, writing its rows to its own folder below ``results_path``.
-    Returns (results, failed stmt_ids); results are read back as one table.
+    SQL text can only be planned on the Spark driver, so the distinct
+    statements are listed there.  Each is analysed on its own (a bad one
+    fails alone); up to ``STATEMENTS_PER_JOB`` analysed statements then run
+    as one distributed job writing below ``results_path``.  When such a job
+    fails at run time, it is split in halves until the failing statements
+    are isolated.  Returns (results, failed stmt_ids).
     """
     todo = [(r["stmt_id"], r["statement"]) for r in statements.toLocalIterator()]
     with ThreadPoolExecutor(max_workers=STATEMENT_THREADS) as pool:
-        done = list(pool.map(lambda s: (s[0], _write_result(spark, s[0], s[1], results_path)), todo))
-    failed = spark.createDataFrame([(sid,) for sid, ok in done if not ok], "stmt_id bigint")
-    if not any(ok for _, ok in done):
-        return spark.createDataFrame([], RESULT_SCHEMA), failed
-    results = spark.read.schema(RESULT_SCHEMA).parquet(results_path)
-    return results, failed
+        frames = list(pool.map(lambda st: (st[0], _result_frame(spark, st[0], st[1])), todo))
+    failed = [sid for sid, f in frames if f is None]
+    ready = [(sid, f) for sid, f in frames if f is not None]
+    batches = [ready[i:i + STATEMENTS_PER_JOB] for i in range(0, len(ready), STATEMENTS_PER_JOB)]
+
+    def run_batch(batch: list, name: str) -> list:
+        """Run a batch; when it fails, run its halves (in parallel) to find
+        the failing statements.  Returns their ids."""
+        try:
+            _write_rows([f for _, f in batch], f"{results_path}/job={name}")
+            return []
+        except Exception as exc:
+            if len(batch) == 1:
+                log.info("statement %s failed: %s", batch[0][0], exc)
+                return [batch[0][0]]
+            mid = len(batch) // 2
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                halves = pool.map(lambda h: run_batch(*h), [(batch[:mid], f"{name}a"), (batch[mid:], f"{name}b")])
+                return [sid for bad in halves for sid in bad]
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for bad in pool.map(lambda nb: run_batch(nb[1], str(nb[0])), enumerate(batches)):
+            failed += bad
+    failed_df = spark.createDataFrame([(sid,) for sid in failed], "stmt_id bigint")
+    if not ready:
+        return spark.createDataFrame([], RESULT_SCHEMA), failed_df
+    results = spark.read.parquet(results_path).select("stmt_id", "pos", "row", "triple")
+    return results, failed_df
 
 
 def number_rows(results: DataFrame) -> DataFrame:

@@ -128,3 +128,38 @@ def test_approx_top_k_recall(spark, sf):
     assert all(len(v) == 2 and len(set(v)) == 2 for v in got.values())
     recall = sum(len(set(v) & ex[k]) / 2 for k, v in got.items()) / len(got)
     assert recall >= 0.95
+
+
+def test_model_errors_stay_on_their_rows(spark):
+    from strata.operators import models
+
+    def flaky(prompt, temperature, max_tokens):
+        assert temperature == 0.0 and max_tokens == 512
+        if "boom" in prompt:
+            raise RuntimeError("model unavailable")
+        return '{"action":"chat","sql":"","reply":"ok"}'
+
+    def encoder(texts):
+        if any("boom" in t for t in texts):
+            raise RuntimeError("encoder down")
+        return [[float(len(t)), 1.0] for t in texts]
+
+    # Made-up prompts for the test.
+    df = spark.createDataFrame([(1, "fine"), (2, "boom"), (3, None)], "id bigint, prompt string")
+    done = {r["id"]: r for r in models.complete_prompts(df, "prompt", flaky, ["id"]).collect()}
+    assert done[1]["output_text"] and done[1]["error_text"] is None
+    assert done[2]["output_text"] is None and "model unavailable" in done[2]["error_text"]
+    emb = {r["id"]: r for r in models.embed_text(df.coalesce(1), "prompt", encoder, ["id"]).collect()}
+    assert emb[1]["vector"] == [4.0, 1.0] and emb[3]["vector"] == [0.0, 1.0]
+    assert emb[2]["vector"] is None and "encoder down" in emb[2]["error"]
+
+
+def test_hashed_encoder_matches_spark_expression(spark, sf):
+    from strata.operators import models
+
+    rows = jobs.hash_embed_questions(spark, sf).collect()
+    texts = {r["request_id"]: r["user_message"] for r in qa.merge_retries(spark.read.parquet(f"{sf}/user_questions.parquet")).collect()}
+    enc = models.hashed_encoder()
+    for r in rows[:200]:
+        want = enc([texts[r["request_id"]] or ""])[0]
+        assert r["vector"] == pytest.approx(want, abs=1e-6)
