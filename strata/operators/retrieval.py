@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import cut_lineage
+
 QUESTION_BLOCK = 4096
 BANK_CHUNK = 2048
 
@@ -168,13 +170,14 @@ def approx_top_k(questions: DataFrame, bank: DataFrame, q_id: str, q_vec: str, b
     cands = best.dropDuplicates(["qid", "bid"])
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("bid").asc())
     ranked = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    ranked = ranked.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("qid")))
+    ranked = cut_lineage(ranked.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("qid"))))
     full = ranked.filter(F.col("_n") >= k).select(
         F.col("qid").alias(out_q), F.col("rank").cast("int").alias("rank"), F.col("bid").alias(out_b), "score")
     answered = full.select(F.col(out_q).alias("id")).distinct()
-    rest = qs.join(answered, "id", "left_anti")
-    exact = top_k(rest, bs, "id", "vec", "id", "vec", k, out_q, out_b)
-    return full.unionByName(exact)
+    rest = cut_lineage(qs.join(answered, "id", "left_anti"))
+    if rest.isEmpty():
+        return full
+    return full.unionByName(top_k(rest, bs, "id", "vec", "id", "vec", k, out_q, out_b))
 
 
 # Expected results as SQL (DuckDB dialect): exact cosine with zero padding and zero norms.
