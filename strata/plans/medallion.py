@@ -156,19 +156,19 @@ def bronze_to_silver(spark: SparkSession, sources: list[Source], silver_root: st
 
 
 def write_joined(spark: SparkSession, silver_root: str, joined_root: str, join_map: dict, run_date, runlog: RunLog | None = None) -> dict[str, int]:
-    """Build every joined table of the map from written silver tables."""
-    names = set(join_map) | {spec["join_with"] for spec in join_map.values()}
-    tables = {}
-    for n in names:
-        try:
-            tables[n] = read_silver(spark, silver_root, n, run_date)
-        except Exception:
-            log.warning("silver table %s is missing", n)
+    """Build every joined table of the map from written silver tables.
+
+    Each join is its own logged stage: STARTED, then SUCCEEDED with its row
+    count, or FAILED (also when the map names a missing table or column).
+    """
     counts = {}
-    for name, df in join_by_map(tables, join_map).items():
+    for left, spec in join_map.items():
+        name = f"{left}_{spec['join_with']}"
         if runlog:
             runlog.record("joined", name, "STARTED")
         try:
+            tables = {n: read_silver(spark, silver_root, n, run_date) for n in (left, spec["join_with"])}
+            df = join_by_map(tables, {left: spec})[name]
             obs = Observation(f"joined_{name}")
             write_table(df.observe(obs, F.count(F.lit(1)).alias("n")), f"{joined_root}/{name}")
             counts[name] = obs.get["n"]

@@ -103,18 +103,25 @@ def examples_for(requests: DataFrame, bank: DataFrame, k: int = 2) -> DataFrame:
 
 
 def prompt_text(message, examples) -> F.Column:
-    """Prompt: instructions, the gold schema, ranked examples and the question."""
+    """Prompt: instructions, the gold schema, the ranked examples (question,
+    brand, model and profit, verbatim) and the question."""
     cols = ", ".join(SERVED_COLUMNS)
     head = (
         "You turn questions about phone listings into Spark SQL. "
         "Answer only with one JSON object with the fields action (chat or query), sql and reply. "
-        f"The table is gold with the columns {cols}. "
-        "Examples of questions and the rows they are about: "
+        f"The table is gold with the columns {cols}.\n"
+        "Examples of questions and the rows they are about:\n"
     )
+    lines = F.transform(examples, lambda e: F.concat(
+        F.lit("- question: "), F.coalesce(e["question"], F.lit("")),
+        F.lit(" | brand: "), F.coalesce(e["brand"], F.lit("")),
+        F.lit(" | model: "), F.coalesce(e["model"], F.lit("")),
+        F.lit(" | profit: "), F.coalesce(e["profit"], F.lit("")),
+    ))
     return F.concat(
         F.lit(head),
-        F.coalesce(F.to_json(examples), F.lit("[]")),
-        F.lit(" Question: "),
+        F.concat_ws("\n", F.coalesce(lines, F.array().cast("array<string>"))),
+        F.lit("\nQuestion: "),
         F.coalesce(message, F.lit("")),
     )
 

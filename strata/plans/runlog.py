@@ -9,6 +9,7 @@ driver dies mid-stage.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,10 +32,16 @@ def new_id() -> int:
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The log folder as a table (empty when nothing was logged yet)."""
+    """The log folder, all its subfolders included, as a table (empty when
+    nothing was logged yet)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).option("timestampFormat", TS_FORMAT).json(path)
+    return (
+        spark.read.schema(LOG_SCHEMA)
+        .option("timestampFormat", TS_FORMAT)
+        .option("recursiveFileLookup", "true")
+        .json(path)
+    )
 
 
 def _normalised(records: DataFrame) -> DataFrame:
@@ -55,26 +62,35 @@ def append_records(spark: SparkSession, path: str, records: DataFrame) -> None:
     recs = _normalised(records).dropDuplicates(["log_id"])
     existing = read_log(spark, path).select("log_id")
     new = recs.join(existing, "log_id", "left_anti")
-    new.write.mode("append").option("timestampFormat", TS_FORMAT).json(path)
+    # Every append lands in a subfolder of its own, so concurrent writers
+    # never share a commit directory.
+    new.write.mode("append").option("timestampFormat", TS_FORMAT).json(f"{path}/batch={uuid.uuid4().hex}")
 
 
 class RunLog:
-    """Writer of one run's records."""
+    """Writer of one run's records, kept in the run's own subfolder.
+
+    Stages of a run may log from several threads; their appends are
+    serialised so they never share a commit directory.
+    """
 
     def __init__(self, spark: SparkSession, path: str, job_run_id: str | None = None):
         self.spark = spark
         self.path = path
         self.job_run_id = job_run_id or uuid.uuid4().hex
+        self.folder = f"{path}/run={self.job_run_id}"
+        self._lock = threading.Lock()
 
     def record(self, job_name: str, table_name: str | None, status: str, row_count: int | None = None) -> None:
         now = dt.datetime.now(dt.timezone.utc)
         row = [(new_id(), job_name, self.job_run_id, table_name, status, now, row_count)]
         # A fresh random log_id cannot be in the log yet: append without the check.
-        _normalised(self.spark.createDataFrame(row, LOG_SCHEMA)).coalesce(1).write.mode("append") \
-            .option("timestampFormat", TS_FORMAT).json(self.path)
+        with self._lock:
+            _normalised(self.spark.createDataFrame(row, LOG_SCHEMA)).coalesce(1).write.mode("append") \
+                .option("timestampFormat", TS_FORMAT).json(self.folder)
 
     def records(self) -> DataFrame:
-        return read_log(self.spark, self.path).filter(F.col("job_run_id") == self.job_run_id)
+        return read_log(self.spark, self.folder).filter(F.col("job_run_id") == self.job_run_id)
 
 
 def latest_status(log: DataFrame) -> DataFrame:

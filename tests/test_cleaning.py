@@ -45,3 +45,21 @@ def test_key_inference_by_name_only():
 def test_trim_is_idempotent(spark, sf):
     once = jobs.trim_contact_strings(spark, sf)
     assert once.exceptAll(c.trim_strings(once)).isEmpty()
+
+
+def test_failed_joined_stage_is_logged_and_a_rerun_completes(spark, sf):
+    m = jobs.medallion_config(spark, sf)
+    broken = med.Medallion(m.sources, m.layout, {"crm_contacts": {"join_with": "customer_replica",
+                                                                  "left_key": "crm_id", "right_key": "no_such_column"}})
+    first = {(r["job_name"], r["table_name"], r["status"]) for r in med.run_medallion(spark, broken, jobs.RUN_DATE).collect()}
+    assert ("joined", "crm_contacts_customer_replica", "FAILED") in first
+    assert not any(job == "gold" for job, _, _ in first)
+    second = med.run_medallion(spark, m, jobs.RUN_DATE)
+    ok = {r["table_name"]: r["row_count"] for r in second.filter("status = 'SUCCEEDED'").collect()}
+    con = duck(sf)
+    for job, table, count_sql in med._SILVER_COUNTS:
+        assert ok[table] == con.sql(f"SELECT {count_sql}").fetchall()[0][0]
+        name = f"silver_{table}" if job == "silver" else table
+        assert spark.table(name).count() == ok[table]
+    log = spark.read.json(m.layout.log).select("job_run_id").distinct().count()
+    assert log == 2

@@ -163,3 +163,26 @@ def test_hashed_encoder_matches_spark_expression(spark, sf):
     for r in rows[:200]:
         want = enc([texts[r["request_id"]] or ""])[0]
         assert r["vector"] == pytest.approx(want, abs=1e-6)
+
+
+def test_prompts_hold_examples_in_rank_order_and_the_question_verbatim(spark, sf):
+    prompts = {r["request_id"]: r for r in jobs.build_prompts(spark, sf).collect()}
+    top = {}
+    for r in jobs.top_k_examples(spark, sf).collect():
+        top.setdefault(r["request_id"], {})[r["rank"]] = r["example_id"]
+    bank = {r["example_id"]: r for r in spark.read.parquet(f"{sf}/example_bank.parquet").collect()}
+    reqs = {r["request_id"]: r for r in qa.validate_requests(spark.read.parquet(f"{sf}/user_questions.parquet")).collect()}
+    assert prompts
+    for rid, p in prompts.items():
+        assert reqs[rid]["kind"] == "question" and reqs[rid]["embedding"] is not None
+        assert p["example_ids"] == [top[rid][1], top[rid][2]]
+        text = p["prompt"]
+        assert "gold" in text and all(c in text for c in ["brand", "model", "color", "memory", "storage", "rating",
+                                                           "selling_price", "original_price", "profit"])
+        assert "action" in text and "sql" in text and "reply" in text
+        pos = [text.index(bank[e]["example_input_question"]) for e in p["example_ids"]]
+        assert pos == sorted(pos)
+        for e in p["example_ids"]:
+            for f in ("brand", "model", "profit"):
+                assert bank[e][f] in text
+        assert text.endswith(reqs[rid]["user_message"])
