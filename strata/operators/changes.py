@@ -14,12 +14,30 @@ from strata.operators.dedup import latest_by_key
 CUSTOMER_STATE_COLUMNS = ["customer_id", "name", "tier", "city", "last_lsn", "updated_at", "op"]
 
 
+def _upsert(current: DataFrame, newest: DataFrame, key: str, version: str) -> DataFrame:
+    """Rows of ``current`` not superseded, plus rows of ``newest`` (one per
+    key) that are newer than the stored version or new.
+
+    ``current`` is joined to the small ``newest`` side, which Spark can
+    broadcast, so the large table is scanned but never shuffled.  Ties keep
+    the stored row.
+    """
+    incoming = newest.select(F.col(key).alias("_k"), F.col(version).alias("_v"))
+    probe = current.join(incoming, current[key] == incoming["_k"], "left")
+    kept = probe.filter(F.col("_v").isNull() | (F.col(version) >= F.col("_v"))).select(*current.columns)
+    blocked = probe.filter(F.col("_v").isNotNull() & (F.col(version) >= F.col("_v"))).select(F.col(key).alias("_k"))
+    fresh = newest.join(blocked, newest[key] == blocked["_k"], "left_anti")
+    return kept.unionByName(fresh.select(*current.columns))
+
+
 def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, version: str) -> DataFrame:
     """Upsert ``batch`` into ``current``: per key the row with the greatest
     ``version`` wins, so a late, older version changes nothing.  Rows with a
     NULL key are not merged."""
-    rows = batch if current is None else current.unionByName(batch)
-    return latest_by_key(rows, [key], version)
+    newest = latest_by_key(batch, [key], version)
+    if current is None:
+        return newest
+    return _upsert(current, newest.select(*current.columns), key, version)
 
 
 def change_state(changes: DataFrame) -> DataFrame:
@@ -36,11 +54,10 @@ def change_state(changes: DataFrame) -> DataFrame:
 def merge_changes(state: DataFrame | None, changes: DataFrame) -> DataFrame:
     """Merge a batch of changes into a state (with tombstones) by customer_id;
     redelivered or older changes (lsn at or below the stored one) do nothing."""
-    new = change_state(changes)
+    new = change_state(changes).select(*CUSTOMER_STATE_COLUMNS)
     if state is None:
         return new
-    both = state.select(*CUSTOMER_STATE_COLUMNS).unionByName(new.select(*CUSTOMER_STATE_COLUMNS))
-    return latest_by_key(both, ["customer_id"], "last_lsn")
+    return _upsert(state.select(*CUSTOMER_STATE_COLUMNS), new, "customer_id", "last_lsn")
 
 
 def live(state: DataFrame) -> DataFrame:

@@ -103,10 +103,13 @@ def clean(df: DataFrame, run_date: str | dt.date, version: str | None = None) ->
     return Cleaned(stamp_ingest_date(deduped, _as_date(run_date)), sorted(dropped), keys)
 
 
-def silver_one(spark: SparkSession, source: Source, silver_root: str, run_date, keep_history: bool = False) -> tuple | None:
+def silver_one(spark: SparkSession, source: Source, silver_root: str, run_date, keep_history: bool = False,
+               formats: dict | None = None) -> tuple | None:
     """Clean and write one source; returns its report row, or None when no
-    format reads the folder."""
+    format reads the folder.  The detected format goes into ``formats``."""
     fmt, raw = scan(spark, source.path, source.fmt, source.schema)
+    if formats is not None:
+        formats[source.name] = fmt
     if raw is None:
         return None
     obs_in, obs_out = Observation(f"in_{source.name}"), Observation(f"out_{source.name}")
@@ -127,7 +130,7 @@ def read_silver(spark: SparkSession, silver_root: str, name: str, run_date=None)
 
 
 def bronze_to_silver(spark: SparkSession, sources: list[Source], silver_root: str, run_date, keep_history: bool = False,
-                     runlog: RunLog | None = None, parallel: int = 4) -> DataFrame:
+                     runlog: RunLog | None = None, parallel: int = 4, formats: dict | None = None) -> DataFrame:
     """Clean every source into its silver snapshot; one report row per source
     written.  Sources are independent, so up to ``parallel`` of them run as
     concurrent Spark jobs.  Unreadable sources are skipped and logged as
@@ -137,7 +140,7 @@ def bronze_to_silver(spark: SparkSession, sources: list[Source], silver_root: st
         if runlog:
             runlog.record("silver", s.name, "STARTED")
         try:
-            row = silver_one(spark, s, silver_root, run_date, keep_history)
+            row = silver_one(spark, s, silver_root, run_date, keep_history, formats)
         except Exception:
             if runlog:
                 runlog.record("silver", s.name, "FAILED")
@@ -214,6 +217,7 @@ class Medallion:
     layout: Layout
     join_map: dict = field(default_factory=dict)
     listings: str = "phone_listings"
+    formats: dict = field(default_factory=dict)
 
 
 STAGES = ("silver", "joined", "gold")
@@ -226,7 +230,9 @@ def register_layers(spark: SparkSession, m: Medallion) -> list[tuple[str, str, l
     """
     out = []
     for s in m.sources:
-        fmt = s.fmt if s.fmt != "auto" else (scan(spark, s.path)[0] or "parquet")
+        fmt = s.fmt if s.fmt != "auto" else (m.formats.get(s.name) or scan(spark, s.path)[0])
+        if fmt is None:
+            continue
         spark.sql(f"DROP TABLE IF EXISTS `bronze_{s.name}`")
         spark.catalog.createTable(f"bronze_{s.name}", path=s.path, source=fmt, **({"header": "true", "recursiveFileLookup": "true"} if fmt == "csv" else {"recursiveFileLookup": "true"}))
         out.append((f"bronze_{s.name}", "bronze", []))
@@ -261,7 +267,7 @@ def run_medallion(spark: SparkSession, m: Medallion, run_date, landing: DataFram
         return spark.createDataFrame([], "job_name string, table_name string, status string, row_count bigint")
     try:
         if "silver" in stages:
-            bronze_to_silver(spark, m.sources, m.layout.silver, run_date, runlog=runlog)
+            bronze_to_silver(spark, m.sources, m.layout.silver, run_date, runlog=runlog, formats=m.formats)
         if "joined" in stages:
             write_joined(spark, m.layout.silver, m.layout.joined, m.join_map, run_date, runlog)
         if "gold" in stages:

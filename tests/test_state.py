@@ -29,3 +29,29 @@ CASES = [
 def test_state_job_matches_sql(spark, request, which, name, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(getattr(jobs, name)(spark, data_dir), duck(data_dir), sql)
+
+
+def test_upserts_in_any_batches_equal_one_pass(spark, sf):
+    from pyspark.sql import functions as F
+
+    from strata.operators import changes as chg
+
+    feed = spark.read.parquet(f"{sf}/phone_listings.parquet")
+    want = {tuple(r) for r in chg.merge_latest(None, feed, "listing_id", "updated_at").collect()}
+    # Apply in three arrival batches, the last one holding the oldest rows (late arrivals).
+    t = F.col("received_at")
+    parts = [feed.filter(t >= F.lit("2026-04-01").cast("timestamp")),
+             feed.filter((t >= F.lit("2026-02-01").cast("timestamp")) & (t < F.lit("2026-04-01").cast("timestamp"))),
+             feed.filter(t < F.lit("2026-02-01").cast("timestamp"))]
+    current = None
+    for p in parts:
+        current = chg.merge_latest(current, p, "listing_id", "updated_at").checkpoint(eager=True)
+    assert {tuple(r) for r in current.collect()} == want
+
+    changes = spark.read.parquet(f"{sf}/customer_replica.parquet")
+    whole = {tuple(r) for r in chg.live(chg.merge_changes(None, changes)).collect()}
+    state = None
+    for lo, hi in ((2, 3), (0, 1), (1, 2)):
+        part = changes.filter((F.pmod(F.col("lsn"), F.lit(3)) >= lo) & (F.pmod(F.col("lsn"), F.lit(3)) < hi))
+        state = chg.merge_changes(state, part).checkpoint(eager=True)
+    assert {tuple(r) for r in chg.live(state).collect()} == whole
