@@ -45,6 +45,13 @@ def quarantine_summary(annotated: DataFrame) -> DataFrame:
     return bad.groupBy("day", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def _distinct_key(v):
+    """Value used for distinct counting: long text is replaced by its SHA-256
+    digest (marked so it cannot equal a short value), so the shuffle carries
+    at most about 70 bytes per value."""
+    return F.when(F.length(v) > 64, F.concat(F.lit("\u0001"), F.sha2(v, 256))).otherwise(v)
+
+
 def column_profile(df: DataFrame, numeric_text: dict = NUMERIC_TEXT) -> DataFrame:
     """Per column: nulls, blanks (text that is "" after trimming), unparsed
     (numeric text that does not convert; NULL for other columns) and exact
@@ -52,7 +59,8 @@ def column_profile(df: DataFrame, numeric_text: dict = NUMERIC_TEXT) -> DataFram
 
     The counts come from one aggregate.  Distinct values are counted from
     (column, value) pairs: a partial aggregate per task removes repeats
-    before the shuffle, then one count per column.
+    before the shuffle, then one count per column; long text travels as a
+    digest.
     """
     fields = df.schema.fields
     aggs = []
@@ -76,7 +84,7 @@ def column_profile(df: DataFrame, numeric_text: dict = NUMERIC_TEXT) -> DataFram
     ])
     stats = counts.select(F.inline(entries))
     pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), q(f.name).cast("string").alias("v")) for f in fields
+        F.struct(F.lit(f.name).alias("column_name"), _distinct_key(q(f.name).cast("string")).alias("v")) for f in fields
     ])).alias("p")).select("p.*")
     distinct = pairs.filter(F.col("v").isNotNull()).dropDuplicates().groupBy("column_name").agg(
         F.count(F.lit(1)).alias("distinct_values")
