@@ -166,7 +166,16 @@ def approx_top_k(questions: DataFrame, bank: DataFrame, q_id: str, q_vec: str, b
         return df.filter(nonzero).withColumn("_b", bucket(F.col("vec"))).select(
             "id", "vec", F.posexplode("_b").alias("tbl", "bkt"))
 
-    best = keyed(qs).groupBy("tbl", "bkt").cogroup(keyed(bs).groupBy("tbl", "bkt")).applyInPandas(_best_k(k), _PAIR_SCHEMA)
+    q_keys, b_keys = keyed(qs), keyed(bs)
+    # A crowded bucket is split: its questions spread over sub-groups of
+    # about QUESTION_BLOCK rows, and only its bank entries are repeated per
+    # sub-group, so no cogroup grows with the data.
+    splits = q_keys.groupBy("tbl", "bkt").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(QUESTION_BLOCK))).cast("int").alias("_splits"))
+    q_keys = q_keys.join(splits, ["tbl", "bkt"]).withColumn("sub", F.pmod(F.xxhash64("id"), F.col("_splits"))).drop("_splits")
+    b_keys = b_keys.join(splits, ["tbl", "bkt"]).withColumn(
+        "sub", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1).cast("array<bigint>"))).drop("_splits")
+    best = q_keys.groupBy("tbl", "bkt", "sub").cogroup(b_keys.groupBy("tbl", "bkt", "sub")).applyInPandas(_best_k(k), _PAIR_SCHEMA)
     cands = best.dropDuplicates(["qid", "bid"])
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("bid").asc())
     ranked = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

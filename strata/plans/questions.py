@@ -32,15 +32,17 @@ def merge_retries(requests: DataFrame) -> DataFrame:
     """One row per request_id from its earliest copy, with the copy count.
 
     Copies share request_id; the copy with the earliest received_at gives
-    action, message and embedding (copies equal there are identical).
+    action, message and embedding (copies equal there are identical).  One
+    combinable aggregate, so a request retried very often is reduced within
+    each task before it is shuffled.
     """
-    w = Window.partitionBy("request_id").orderBy(F.col("received_at").asc())
-    return (
-        requests.withColumn("_rn", F.row_number().over(w))
-        .withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy("request_id")))
-        .filter("_rn = 1")
-        .drop("_rn")
+    others = [c for c in requests.columns if c not in ("request_id", "received_at")]
+    merged = requests.groupBy("request_id").agg(
+        F.min("received_at").alias("received_at"),
+        F.count(F.lit(1)).alias("copies"),
+        F.min_by(F.struct(*others), F.col("received_at")).alias("_first"),
     )
+    return merged.select("request_id", "received_at", *[F.col(f"_first.{c}").alias(c) for c in others], "copies")
 
 
 def kind_of(action, message):
@@ -77,14 +79,14 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
 
 def final_replies(parsed: DataFrame) -> DataFrame:
-    """The answering reply per request: highest attempt, then greatest reply_id."""
-    w = Window.partitionBy("request_id").orderBy(F.col("attempt").desc(), F.col("reply_id").desc())
-    return (
-        parsed.withColumn("_rn", F.row_number().over(w))
-        .withColumn("attempts", F.count(F.lit(1)).over(Window.partitionBy("request_id")))
-        .filter("_rn = 1")
-        .drop("_rn")
+    """The answering reply per request: highest attempt, then greatest
+    reply_id, with the number of replies (one combinable aggregate)."""
+    others = [c for c in parsed.columns if c != "request_id"]
+    agg = parsed.groupBy("request_id").agg(
+        F.max_by(F.struct(*others), F.struct("attempt", "reply_id")).alias("_last"),
+        F.count(F.lit(1)).alias("attempts"),
     )
+    return agg.select("request_id", *[F.col(f"_last.{c}").alias(c) for c in others], "attempts")
 
 
 def guard(parsed: DataFrame) -> DataFrame:
