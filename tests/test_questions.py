@@ -53,6 +53,7 @@ def test_reply_parsing_fixtures(spark):
         assert got[i] == want, (i, REPLIES[i])
 
 
+# Made-up statements a model might write, with whether the guard accepts them.
 GUARD = [
     ("SELECT brand FROM gold", True),
     ("  select * from gold;  ", True),

@@ -11,6 +11,7 @@ from strata.sources import files, landing
 
 
 def _write_text(spark, path, lines):
+    """Write made-up text lines (test input) as one file."""
     spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
