@@ -157,7 +157,7 @@ def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_folder(spark, "validated")
     annotated = qual.listing_reasons(read_table(spark, data_dir, "phone_listings"))
     annotated.write.mode("overwrite").partitionBy("valid").parquet(path)
-    return spark.read.parquet(path).select("listing_id", "received_at", "reasons", F.col("valid").cast("boolean"))
+    return spark.read.schema(annotated.schema).parquet(path).select("listing_id", "received_at", "reasons", "valid")
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,9 +336,9 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     their own table."""
     v = qa.validate_requests(_requests(spark, data_dir))
     path = fresh_folder(spark, "requests")
-    v.select("request_id", "received_at", "copies", "kind", "action", "user_message").write.mode("overwrite") \
-        .partitionBy("kind").parquet(path)
-    return spark.read.parquet(path).select("request_id", "received_at", "copies", "kind")
+    out = v.select("request_id", "received_at", "copies", "kind", "action", "user_message")
+    out.write.mode("overwrite").partitionBy("kind").parquet(path)
+    return spark.read.schema(out.schema).parquet(path).select("request_id", "received_at", "copies", "kind")
 
 
 def dispatch_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,10 +36,14 @@ def non_null_counts(df: DataFrame) -> DataFrame:
 
 
 def empty_columns(df: DataFrame) -> list[str]:
-    """Names of top-level columns that hold no non-NULL value (one Spark action)."""
+    """Names of top-level columns that hold no non-NULL value (one Spark
+    action).  A table without rows keeps all its columns: there is nothing
+    to judge them by, and its schema is what readers expect."""
     if not df.columns:
         return []
-    row = df.agg(*[F.count(q(c)).alias(f"c{i}") for i, c in enumerate(df.columns)]).first()
+    row = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(q(c)).alias(f"c{i}") for i, c in enumerate(df.columns)]).first()
+    if row["_rows"] == 0:
+        return []
     return [c for i, c in enumerate(df.columns) if row[f"c{i}"] == 0]
 
 

@@ -118,6 +118,12 @@ def silver_one(spark: SparkSession, source: Source, silver_root: str, run_date,
     write_snapshot(cleaned.frame.observe(obs_out, F.count(F.lit(1)).alias("n")), f"{silver_root}/{source.name}", keep_history)
     rows_in = obs_in.get["n"]
     rows_out = obs_out.get["n"]
+    if rows_out == 0:
+        # A partitioned write of no rows leaves no file; an empty file in the
+        # run date's partition keeps the snapshot readable with its schema.
+        day = _as_date(run_date).isoformat()
+        cleaned.frame.drop("ingest_date").limit(0).coalesce(1).write.mode("overwrite") \
+            .parquet(f"{silver_root}/{source.name}/ingest_date={day}")
     return (source.name, rows_in, rows_out, cleaned.dropped, cleaned.keys, _as_date(run_date))
 
 

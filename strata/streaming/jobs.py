@@ -14,6 +14,8 @@ from strata.plans import questions as qa
 from strata.session import path_exists
 from strata.streaming import snapshots as snap
 
+ANSWER_SCHEMA = "request_id bigint, status string, reply string, ordinal bigint, row map<string,string>"
+
 
 def landed(spark: SparkSession, landing: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
     """Landed Parquet files as a stream with a declared schema."""
@@ -64,10 +66,13 @@ class _SnapshotMerge:
 
 
 def _merged_table(spark: SparkSession, landing: str, schema, root: str, checkpoint: str, merge,
-                  files_per_batch: int | None) -> DataFrame | None:
+                  files_per_batch: int | None) -> DataFrame:
     stream = landed(spark, landing, schema, files_per_batch)
     _run(stream.writeStream.foreachBatch(_SnapshotMerge(spark, root, merge)), checkpoint)
-    return snap.read_latest(spark, root)
+    latest = snap.read_latest(spark, root)
+    if latest is None:  # nothing landed yet: the merge of no batches
+        latest = merge(None, spark.createDataFrame([], stream.schema))
+    return latest
 
 
 def stream_listings_latest(spark: SparkSession, landing: str, schema, table: str, checkpoint: str,
@@ -101,7 +106,8 @@ def stream_brand_intake(spark: SparkSession, landing: str, schema, table: str, c
         snap.write_version(batch, table, batch_id)
 
     _run(totals.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
-    return snap.read_latest(spark, table)
+    latest = snap.read_latest(spark, table)
+    return latest if latest is not None else spark.createDataFrame([], totals.schema)
 
 
 def stream_failed_stage_alerts(spark: SparkSession, landing: str, schema, alerts: str, checkpoint: str,
@@ -113,7 +119,7 @@ def stream_failed_stage_alerts(spark: SparkSession, landing: str, schema, alerts
     keys = ["job_name", "job_run_id", "table_name", "logged_at"]
     failed = stream.filter(F.col("status") == "FAILED").select(*keys).dropDuplicates(keys)
     _run(failed.writeStream.format("parquet").option("path", alerts), checkpoint)
-    return spark.read.parquet(alerts)
+    return spark.read.schema(failed.schema).parquet(alerts)
 
 
 def stream_answer_questions(spark: SparkSession, landing: str, schema, replies: DataFrame, bank: DataFrame | None,
@@ -133,4 +139,6 @@ def stream_answer_questions(spark: SparkSession, landing: str, schema, replies:
         out.write.mode("overwrite").parquet(f"{answers}/batch={batch_id}")
 
     _run(stream.writeStream.foreachBatch(answer_batch), checkpoint)
-    return spark.read.parquet(answers).drop("batch")
+    if not path_exists(spark, answers):
+        return spark.createDataFrame([], ANSWER_SCHEMA)
+    return spark.read.schema(ANSWER_SCHEMA).parquet(answers).drop("batch")
