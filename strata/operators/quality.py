@@ -103,15 +103,16 @@ def duplicate_counts(name: str, df: DataFrame) -> DataFrame:
     rows and pivoted by a grouped ``max``, so no two frames are paired up.
     """
     keys = key_columns(df.columns)
+    any_null = reduce(lambda a, b: a | b, [q(k).isNull() for k in keys]) if keys else F.lit(False)
+    counts = df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(any_null).alias("null_key_rows"))
     metrics = [
-        df.agg(F.count(F.lit(1)).alias("value")).select(F.lit("n_rows").alias("metric"), "value"),
+        counts.select(F.lit("n_rows").alias("metric"), F.col("n_rows").alias("value")),
+        counts.select(F.lit("null_key_rows").alias("metric"), F.col("null_key_rows").alias("value")),
         df.dropDuplicates().agg(F.count(F.lit(1)).alias("value")).select(F.lit("distinct_rows").alias("metric"), "value"),
     ]
     if keys:
-        any_null = reduce(lambda a, b: a | b, [q(k).isNull() for k in keys])
         metrics.append(df.select(*[q(k) for k in keys]).dropDuplicates().agg(F.count(F.lit(1)).alias("value"))
                        .select(F.lit("distinct_keys").alias("metric"), "value"))
-        metrics.append(df.agg(F.count_if(any_null).alias("value")).select(F.lit("null_key_rows").alias("metric"), "value"))
     stacked = reduce(DataFrame.unionByName, metrics).withColumn("source", F.lit(name))
     wide = stacked.groupBy("source").agg(*[
         F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m)
