@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -112,7 +113,8 @@ def silver_one(spark: SparkSession, source: Source, silver_root: str, run_date,
         formats[source.name] = fmt
     if raw is None:
         return None
-    obs_in, obs_out = Observation(f"in_{source.name}"), Observation(f"out_{source.name}")
+    tag = uuid.uuid4().hex[:8]
+    obs_in, obs_out = Observation(f"in_{source.name}_{tag}"), Observation(f"out_{source.name}_{tag}")
     raw = raw.observe(obs_in, F.count(F.lit(1)).alias("n"))
     cleaned = clean(raw, run_date, source.version)
     write_snapshot(cleaned.frame.observe(obs_out, F.count(F.lit(1)).alias("n")), f"{silver_root}/{source.name}", keep_history)
@@ -178,7 +180,7 @@ def write_joined(spark: SparkSession, silver_root: str, joined_root: str, join_m
         try:
             tables = {n: read_silver(spark, silver_root, n, run_date) for n in (left, spec["join_with"])}
             df = join_by_map(tables, {left: spec})[name]
-            obs = Observation(f"joined_{name}")
+            obs = Observation(f"joined_{name}_{uuid.uuid4().hex[:8]}")
             write_table(df.observe(obs, F.count(F.lit(1)).alias("n")), f"{joined_root}/{name}")
             counts[name] = obs.get["n"]
         except Exception:
@@ -190,20 +192,22 @@ def write_joined(spark: SparkSession, silver_root: str, joined_root: str, join_m
     return counts
 
 
-def write_gold(spark: SparkSession, silver_root: str, gold_root: str, run_date, listings: str = "phone_listings", runlog: RunLog | None = None) -> dict[str, int]:
-    """Write ``gold`` from the silver listing snapshot (kept latest-first, so
-    no second per-listing choice is needed) and ``gold_brand`` from gold."""
+def write_gold(spark: SparkSession, silver_root: str, gold_root: str, run_date, listings: str = "phone_listings",
+               runlog: RunLog | None = None, latest_first: bool = False) -> dict[str, int]:
+    """Write ``gold`` from the silver listing snapshot and ``gold_brand`` from
+    gold.  When silver kept the latest version of each listing
+    (``latest_first``), gold needs no second per-listing choice."""
     counts = {}
     silver = read_silver(spark, silver_root, listings, run_date)
     steps = [
-        ("gold", lambda: g.build_gold(silver, latest=False)),
+        ("gold", lambda: g.build_gold(silver, latest=not latest_first)),
         ("gold_brand", lambda: g.brand_summary(spark.read.parquet(f"{gold_root}/gold"))),
     ]
     for name, build in steps:
         if runlog:
             runlog.record("gold", name, "STARTED")
         try:
-            obs = Observation(f"gold_{name}")
+            obs = Observation(f"gold_{name}_{uuid.uuid4().hex[:8]}")
             write_table(build().observe(obs, F.count(F.lit(1)).alias("n")), f"{gold_root}/{name}")
             counts[name] = obs.get["n"]
         except Exception:
@@ -277,7 +281,8 @@ def run_medallion(spark: SparkSession, m: Medallion, run_date, landing: DataFram
         if "joined" in stages:
             write_joined(spark, m.layout.silver, m.layout.joined, m.join_map, run_date, runlog)
         if "gold" in stages:
-            write_gold(spark, m.layout.silver, m.layout.gold, run_date, m.listings, runlog)
+            latest_first = any(s.name == m.listings and s.version == "updated_at" for s in m.sources)
+            write_gold(spark, m.layout.silver, m.layout.gold, run_date, m.listings, runlog, latest_first)
     except Exception as exc:
         log.error("medallion run %s stopped: %s", runlog.job_run_id, exc)
     register_layers(spark, m)
