@@ -65,51 +65,63 @@ def coerce_listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_rating_above(spark: SparkSession, data_dir: str, above: float = 4.5) -> DataFrame:
+    """Gold listings rated strictly above ``above`` (4.5 by default)."""
     return g.filter_rating(_gold(spark, data_dir), above)
 
 
 def filter_memory_storage(spark: SparkSession, data_dir: str, memory: str = "8 GB", storage: str = "256 GB") -> DataFrame:
+    """Gold listings with exactly this RAM and storage text (8 GB and 256 GB by default)."""
     return g.filter_spec(_gold(spark, data_dir), memory, storage)
 
 
 def top_products_by_profit(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Top ``n`` gold listings by profit, ties by listing_id, with their rank."""
     return g.top_listings(_gold(spark, data_dir), "profit", n)
 
 
 def top_sellers(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Top ``n`` gold listings by selling price ('top sellers'), ties by listing_id, with their rank."""
     return g.top_listings(_gold(spark, data_dir), "selling_price", n)
 
 
 def top_products_dedup(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+    """Top ``n`` by profit, then rows repeating an earlier (brand, model, profit) dropped; the answer may shrink."""
     top = g.top_listings(_gold(spark, data_dir), "profit", n)
     return g.drop_repeated_triples(top).select("rank", "listing_id", "brand", "model", "profit")
 
 
 def dedup_brand_model_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first gold listing (smallest listing_id) of every (brand, model, profit)."""
     return g.first_per_triple(_gold(spark, data_dir))
 
 
 def loss_making_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand: listings sold below their original price, the total lost and their share."""
     return g.loss_making(_gold(spark, data_dir))
 
 
 def colors_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per (brand, colour) in gold."""
     return g.colors_by_brand(_gold(spark, data_dir))
 
 
 def listings_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product (brand, model): listings and the minimum, maximum and total selling price."""
     return g.product_prices(_gold(spark, data_dir))
 
 
 def stringify_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gold row as a label-to-text map for serving."""
     return g.stringify(_gold(spark, data_dir))
 
 
 def brand_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of selling price per brand."""
     return g.price_quantiles(_gold(spark, data_dir))
 
 
 def approx_distinct_models_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct models per brand (exact when small)."""
     return g.distinct_models(_gold(spark, data_dir))
 
 
@@ -127,26 +139,32 @@ LOGGED_TABLES = ["phone_listings", "crm_contacts", "customer_replica", "spend_ex
 
 
 def bronze_sources(data_dir: str) -> list[med.Source]:
+    """The four bronze sources of a data folder, each deduplicated latest-first where it has a version column."""
     return [med.Source(n, f"{data_dir.rstrip('/')}/{n}.parquet", "auto", version=VERSIONS.get(n)) for n in BRONZE]
 
 
 def medallion_config(spark: SparkSession, data_dir: str) -> med.Medallion:
+    """A medallion over the bronze sources of ``data_dir`` with its tables in a fresh folder."""
     return med.Medallion(bronze_sources(data_dir), med.Layout(fresh_folder(spark, "lake")), JOIN_MAP)
 
 
 def trim_contact_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contact feed with its top-level text trimmed of spaces."""
     return c.trim_strings(read_table(spark, data_dir, "crm_contacts"))
 
 
 def drop_null_rows_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contact name, email and stage for rows carrying any of them."""
     return c.drop_null_rows(read_table(spark, data_dir, "crm_contacts").select("name", "email", "lifecycle_stage"))
 
 
 def drop_null_columns_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which contact columns hold a value, with their non-NULL counts."""
     return c.non_null_counts(read_table(spark, data_dir, "crm_contacts"))
 
 
 def infer_dedup_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deduplication key each raw table gets from its column names."""
     rows = [(t, c.key_columns(read_table(spark, data_dir, t).columns)) for t in LOGGED_TABLES]
     return spark.createDataFrame(rows, "table_name string, key_columns array<string>")
 
@@ -166,10 +184,12 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of the listing feed: NULLs, blanks, unconvertible numbers, distinct values."""
     return qual.column_profile(read_table(spark, data_dir, "phone_listings"))
 
 
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact and key duplicates of each bronze source before cleaning."""
     parts = [qual.duplicate_counts(n, read_table(spark, data_dir, n)) for n in BRONZE]
     return reduce(DataFrame.unionByName, parts)
 
@@ -182,26 +202,32 @@ def _silver(spark: SparkSession, data_dir: str, name: str, run_date: str = RUN_D
 
 
 def silver_phone_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the silver listing snapshot for the run date and return it."""
     return _silver(spark, data_dir, "phone_listings")
 
 
 def silver_crm_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the silver contact snapshot for the run date and return it."""
     return _silver(spark, data_dir, "crm_contacts")
 
 
 def silver_customer_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the silver snapshot of the replicated customers and return it."""
     return _silver(spark, data_dir, "customer_replica")
 
 
 def silver_spend_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the silver spend snapshot (exact repeats removed) and return it."""
     return _silver(spark, data_dir, "spend_export")
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Clean all bronze sources into silver; one report row per source."""
     return med.bronze_to_silver(spark, bronze_sources(data_dir), fresh_folder(spark, "silver"), run_date)
 
 
 def join_contacts_customers(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Write silver contacts and customers, then the joined table of the join map; return the joined table."""
     m = medallion_config(spark, data_dir)
     src = [s for s in m.sources if s.name in ("crm_contacts", "customer_replica")]
     med.bronze_to_silver(spark, src, m.layout.silver, run_date)
@@ -219,6 +245,7 @@ def silver_keep_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_medallion(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """One gated medallion run over the bronze sources; returns the run's log records."""
     m = medallion_config(spark, data_dir)
     return med.run_medallion(spark, m, run_date, landing=read_table(spark, data_dir, "landing_objects"))
 
@@ -258,6 +285,7 @@ def customer_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contacts_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current contact table (latest version per crm_id) and return it."""
     path = fresh_folder(spark, "contacts")
     feed = read_table(spark, data_dir, "crm_contacts").drop("notes")
     write_table(chg.merge_latest(None, feed, "crm_id", "updated_at"), path)
@@ -265,6 +293,7 @@ def contacts_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current listing table (latest version per listing_id) and return it."""
     path = fresh_folder(spark, "listings_current")
     feed = read_table(spark, data_dir, "phone_listings")
     write_table(chg.merge_latest(None, feed, "listing_id", "updated_at"), path)
@@ -272,22 +301,27 @@ def latest_listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live customers per trimmed tier."""
     return cust.tier_counts(_current_customers(spark, data_dir))
 
 
 def contact_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How CRM contacts and live customers overlap, as one row."""
     return cust.match_rate(read_table(spark, data_dir, "crm_contacts"), _current_customers(spark, data_dir))
 
 
 def spend_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total spend per region and currency from the cleaned spend export."""
     return cust.spend_by_region(_silver_spend(spark, data_dir))
 
 
 def spend_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total spend per current customer tier and currency."""
     return cust.spend_by_tier(_silver_spend(spark, data_dir), _current_customers(spark, data_dir))
 
 
 def late_listing_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day: rows, rows arriving over a day late and the worst lateness."""
     feed = read_table(spark, data_dir, "phone_listings")
     lateness = seconds_between(F.col("received_at"), F.col("updated_at"))
     return feed.groupBy(utc_date(F.col("received_at")).alias("day")).agg(
@@ -300,26 +334,32 @@ def late_listing_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- landing area and run log -----------------------------------------------
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real data files of the landing area, each key once."""
     return land.landing_manifest(read_table(spark, data_dir, "landing_objects"))
 
 
 def bronze_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing source: whether it holds data, with file and byte totals."""
     return land.bronze_gate(read_table(spark, data_dir, "landing_objects"))
 
 
 def landing_intake_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data files and bytes per landing source and day."""
     return land.intake_daily(read_table(spark, data_dir, "landing_objects"))
 
 
 def run_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest logged record of each job in the run log."""
     return rl.latest_status(read_table(spark, data_dir, "job_runs"))
 
 
 def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start, outcome, end and duration of every logged job run."""
     return rl.stage_durations(read_table(spark, data_dir, "job_runs"))
 
 
 def failed_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job: stage records started, succeeded, failed and unfinished, with the failure rate."""
     return rl.failure_summary(read_table(spark, data_dir, "job_runs"))
 
 
@@ -355,17 +395,20 @@ def dispatch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model reply parsed into action, SQL and reply text."""
     return qa.parse_replies(read_table(spark, data_dir, "model_replies")).select(
         "reply_id", "request_id", "action", "sql", "reply", "runs_sql"
     )
 
 
 def final_reply_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply that answers each request (highest attempt)."""
     final = qa.final_replies(qa.parse_replies(read_table(spark, data_dir, "model_replies")))
     return final.select("request_id", "reply_id", "attempt", "action", "runs_sql", "attempts")
 
 
 def sql_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement of every SQL-running reply and whether it is a single read-only query."""
     return qa.guard(qa.parse_replies(read_table(spark, data_dir, "model_replies")))
 
 
@@ -374,16 +417,19 @@ def _first_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cosine score of every question embedding with every example embedding."""
     bank = read_table(spark, data_dir, "example_bank")
     return retrieval.score_all(_first_copies(spark, data_dir), bank, "request_id", "embedding", "example_id", "embedding")
 
 
 def top_k_examples(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    """The ``k`` most similar few-shot examples per question, exactly."""
     bank = read_table(spark, data_dir, "example_bank")
     return retrieval.top_k(_first_copies(spark, data_dir), bank, "request_id", "embedding", "example_id", "embedding", k)
 
 
 def approx_top_k_examples(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    """The ``k`` most similar few-shot examples per question, approximately (SimHash)."""
     bank = read_table(spark, data_dir, "example_bank")
     return retrieval.approx_top_k(_first_copies(spark, data_dir), bank, "request_id", "embedding", "example_id", "embedding", k)
 
@@ -397,10 +443,12 @@ def top_k_shared_embeddings(spark: SparkSession, data_dir: str, k: int = 2) -> D
 
 
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model prompt of every question: instructions, gold schema, two examples, the question."""
     return qa.build_prompts(_requests(spark, data_dir), read_table(spark, data_dir, "example_bank"))
 
 
 def hash_embed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offline hashed token-count embedding of every question."""
     return _first_copies(spark, data_dir).select("request_id", hashed_embedding(F.col("user_message")).alias("vector"))
 
 
@@ -436,6 +484,7 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answered requests per UTC day of first arrival and outcome status."""
     return qa.status_daily(answer_questions(spark, data_dir), _requests(spark, data_dir))
 
 
