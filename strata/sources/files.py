@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ def scan_json(spark: SparkSession, path: str, schema: StructType | str | None =
     return reader.json(path)
 
 
-def scan_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str) -> DataFrame:
     """CSV files with a header below ``path``, every column as text.
 
     Header names are checked against the first file's header (column order
@@ -49,7 +50,10 @@ def scan_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
         "nullValue": "\u0000",
     }
     opts.update(options)
-    return spark.read.options(**opts).csv(path)
+    reader = spark.read.options(**opts)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.csv(path)
 
 
 def _readable(df: DataFrame, fmt: str) -> bool:
@@ -61,16 +65,36 @@ def _readable(df: DataFrame, fmt: str) -> bool:
     return True
 
 
-def scan_auto(spark: SparkSession, path: str) -> tuple[str | None, DataFrame | None]:
+def _json_lines_probe(spark: SparkSession, path: str) -> DataFrame:
+    """A one-column frame when the folder's first non-blank line is a JSON
+    object, else a frame with only a corrupt-record column (a miss).  Only
+    that one line is read, instead of inferring a schema from everything."""
+    from pyspark.sql import functions as F
+
+    first = (
+        spark.read.option("recursiveFileLookup", "true").text(path)
+        .filter(F.length(F.trim("value")) > 0).limit(1).first()
+    )
+    try:
+        is_object = first is not None and isinstance(json.loads(first["value"]), dict)
+    except ValueError:
+        is_object = False
+    return spark.createDataFrame([], "probe string" if is_object else f"{CORRUPT} string")
+
+
+def scan_auto(spark: SparkSession, path: str, schema: StructType | str | None = None) -> tuple[str | None, DataFrame | None]:
     """Detect a folder's format: Parquet, then JSON, then CSV.
 
     A read that fails, gives no columns, or (for JSON) gives only a
-    corrupt-record column is a miss.  Returns ``(format, frame)`` or
+    corrupt-record column is a miss.  A declared ``schema`` is used to read
+    the text formats once detected (Parquet carries its own).  Returns
+    ``(format, frame)`` or
     ``(None, None)`` when no format reads the folder.
     """
     attempts = (
         ("parquet", lambda: scan_parquet(spark, path)),
-        ("json", lambda: scan_json(spark, path)),
+        # With a declared schema, JSON is detected from the first line only.
+        ("json", lambda: scan_json(spark, path) if schema is None else _json_lines_probe(spark, path)),
         ("csv", lambda: scan_csv(spark, path)),
     )
     for fmt, read in attempts:
@@ -80,6 +104,10 @@ def scan_auto(spark: SparkSession, path: str) -> tuple[str | None, DataFrame | N
             log.debug("%s is not %s: %s", path, fmt, exc)
             continue
         if _readable(df, fmt):
+            if schema is not None and fmt == "json":
+                df = scan_json(spark, path, schema)
+            elif schema is not None and fmt == "csv":
+                df = scan_csv(spark, path, schema)
             return fmt, df
     return None, None
 
@@ -87,11 +115,11 @@ def scan_auto(spark: SparkSession, path: str) -> tuple[str | None, DataFrame | N
 def scan(spark: SparkSession, path: str, fmt: str = "auto", schema: StructType | str | None = None) -> tuple[str | None, DataFrame | None]:
     """Read a folder in a given format, or detect it when ``fmt`` is "auto"."""
     if fmt == "auto":
-        return scan_auto(spark, path)
+        return scan_auto(spark, path, schema)
     if fmt == "parquet":
         return fmt, scan_parquet(spark, path)
     if fmt == "json":
         return fmt, scan_json(spark, path, schema)
     if fmt == "csv":
-        return fmt, scan_csv(spark, path)
+        return fmt, scan_csv(spark, path, schema)
     raise ValueError(f"unknown format {fmt!r}")

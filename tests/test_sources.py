@@ -91,3 +91,14 @@ def test_keep_history_replaces_only_its_date(spark):
     assert counts == {"2026-07-01": 2, "2026-07-02": 2}
     write_snapshot(stamp_ingest_date(df.limit(1), "2026-07-03"), root, keep_history=False)
     assert spark.read.parquet(root).select(F.col("ingest_date").cast("string")).distinct().collect()[0][0] == "2026-07-03"
+
+
+def test_declared_schema_does_not_confuse_detection(spark):
+    root = fresh_folder(spark, "csv-schema")
+    _write_text(spark, f"{root}/a", ["region,total", "EU,1", "US,2"])
+    fmt, df = files.scan_auto(spark, root, "region string, total string")
+    assert fmt == "csv" and sorted(tuple(r) for r in df.collect()) == [("EU", "1"), ("US", "2")]
+    jroot = fresh_folder(spark, "json-schema")
+    _write_text(spark, f"{jroot}/a", ['{"region": "EU", "total": "1"}'])
+    fmt, df = files.scan_auto(spark, jroot, "region string, total string")
+    assert fmt == "json" and [tuple(r) for r in df.collect()] == [("EU", "1")]
