@@ -37,3 +37,20 @@ def test_no_python_in_relational_jobs(spark, sf):
                  "spend_by_tier", "hash_embed_questions", "landing_manifest", "duplicate_profile"):
         plan = _plan(getattr(jobs, name)(spark, sf))
         assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan, name
+
+
+def test_days_are_utc_whatever_the_session_zone(spark, sf):
+    from strata.operators import quality as qual
+    from strata.plans import customers as cust
+    from strata.sources import landing as land
+    from tests.oracle import assert_same, duck
+
+    cases = [("landing_intake_daily", land.INTAKE_DAILY_SQL), ("late_listing_arrivals", cust.LATE_ARRIVALS_SQL),
+             ("gold_brand_daily", g.BRAND_DAILY_SQL), ("quarantine_summary", qual.QUARANTINE_SUMMARY_SQL)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for name, sql in cases:
+            assert_same(getattr(jobs, name)(spark, sf), duck(sf), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
