@@ -84,3 +84,19 @@ def test_stringify_keeps_decimal_scale(spark):
     assert rows[5]["rating"] == "" and rows[5]["profit"] == "0.00"
     assert rows[4]["profit"] == "-50.00" and rows[1]["rating"] == "4.60"
     assert rows[7]["original_price"] == "" and rows[7]["profit"] == ""
+
+
+def test_status_daily_equals_brute_force(spark, sf):
+    from collections import Counter
+
+    from strata import jobs
+
+    answers = jobs.answer_questions(spark, sf).select("request_id", "status").distinct().collect()
+    reqs = spark.read.parquet(f"{sf}/user_questions.parquet").collect()
+    first = {}
+    for r in reqs:
+        if r["request_id"] not in first or r["received_at"] < first[r["request_id"]]:
+            first[r["request_id"]] = r["received_at"]
+    want = Counter((first[a["request_id"]].date(), a["status"]) for a in answers)
+    got = {(r["day"], r["status"]): r["requests"] for r in qa.status_daily(spark.createDataFrame(answers), spark.read.parquet(f"{sf}/user_questions.parquet")).collect()}
+    assert got == dict(want)

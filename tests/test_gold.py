@@ -76,3 +76,34 @@ def test_price_quantiles_within_rank_error(spark, sf):
             hi = sum(1 for x in vals if x <= v)
             tol = max(1, 0.01 * n)
             assert lo - tol <= q * n <= hi + tol, (brand, q, v)
+
+
+def test_gold_with_a_hot_listing_equals_brute_force(spark):
+    import datetime as dt
+    import random
+
+    rng = random.Random(7)
+    t0 = dt.datetime(2026, 1, 1)
+    rows = []
+    order = list(range(3000))
+    rng.shuffle(order)
+    # Made-up feed: listing 1 holds a third of all rows, plus NULL ids and copies.
+    for i in range(3000):
+        lid = 1 if i % 3 == 0 else (None if i % 50 == 1 else 100 + i % 400)
+        ts = t0 + dt.timedelta(seconds=order[i])
+        price = rng.choice(["799.00", " 5 ", "n/a", "", None, "1,299.00", str(rng.randrange(1, 3000))])
+        rows.append((lid, rng.choice([" ORBITA", "orbita", "VESPERA "]), "M", "C", "8 GB", "256 GB",
+                     price, str(rng.randrange(1, 3000)), rng.choice(["4.6", "", None, "9.99", "4.555"]), "d", ts, ts))
+    rows += rows[:100]
+    schema = ("listing_id bigint, brand string, model string, color string, memory string, storage string, "
+              "original_price string, selling_price string, rating string, description string, "
+              "updated_at timestamp, received_at timestamp")
+    feed = spark.createDataFrame(rows, schema).repartition(7)
+    got = {r["listing_id"]: r for r in g.build_gold(feed).collect()}
+    latest = {}
+    for r in rows:
+        if r[0] is not None and (r[0] not in latest or r[10] > latest[r[0]][10]):
+            latest[r[0]] = r
+    assert set(got) == set(latest)
+    for lid, r in latest.items():
+        assert got[lid]["brand"] == r[1].strip(" ") and got[lid]["updated_at"] == r[10]
