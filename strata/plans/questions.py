@@ -278,7 +278,9 @@ def answer(spark: SparkSession, requests: DataFrame, replies: DataFrame, work_pa
     (request_id, status, reply, ordinal, row).
     """
     v = validate_requests(requests).filter(F.col("kind") != "etl")
-    final = final_replies(parse_replies(replies)).select(
+    # Only replies to these requests are parsed (the reply table may hold far more).
+    relevant = replies.join(v.filter(F.col("kind") == "question").select("request_id"), "request_id", "left_semi")
+    final = final_replies(parse_replies(relevant)).select(
         "request_id", "action", "sql", "reply", "runs_sql"
     )
     handled = v.select("request_id", "kind").join(final, "request_id", "left")
