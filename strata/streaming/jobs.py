@@ -111,13 +111,22 @@ def stream_brand_intake(spark: SparkSession, landing: str, schema, table: str, c
 
 
 def stream_failed_stage_alerts(spark: SparkSession, landing: str, schema, alerts: str, checkpoint: str,
-                               files_per_batch: int | None = None) -> DataFrame:
+                               files_per_batch: int | None = None, watermark: str | None = None) -> DataFrame:
     """One alert per distinct FAILED record.  The dedup state holds only the
     keys of failed records, so a record written twice alerts once, also
-    across restarts; the file sink appends each alert exactly once."""
+    across restarts; the file sink appends each alert exactly once.
+
+    By default no record is ever dropped, so the state grows with the number
+    of failures.  ``watermark`` (such as "7 days") bounds it instead: state
+    older than the watermark on ``logged_at`` is purged, and records arriving
+    later than that are ignored.
+    """
     stream = landed(spark, landing, schema, files_per_batch)
     keys = ["job_name", "job_run_id", "table_name", "logged_at"]
-    failed = stream.filter(F.col("status") == "FAILED").select(*keys).dropDuplicates(keys)
+    failed = stream.filter(F.col("status") == "FAILED").select(*keys)
+    if watermark:
+        failed = failed.withWatermark("logged_at", watermark)
+    failed = failed.dropDuplicates(keys)
     _run(failed.writeStream.format("parquet").option("path", alerts), checkpoint)
     return spark.read.schema(failed.schema).parquet(alerts)
 
