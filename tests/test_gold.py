@@ -107,3 +107,17 @@ def test_gold_with_a_hot_listing_equals_brute_force(spark):
     assert set(got) == set(latest)
     for lid, r in latest.items():
         assert got[lid]["brand"] == r[1].strip(" ") and got[lid]["updated_at"] == r[10]
+
+
+def test_only_space_trimmed_plain_numbers_convert(spark):
+    from pyspark.sql import functions as F
+
+    from strata.functions.text import PRICE, plain_decimal
+
+    # Made-up price texts as feeds send them.
+    cases = {" 799.00 ": "799.00", "799": "799.00", "-5.005": "-5.01", "+1.5": "1.50", "1,299.00": None,
+             "n/a": None, "": None, "799.00\n": None, "\t799": None, "1e3": None, ".5": None, "5.": None,
+             "12345678901.00": None}
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = {r["t"]: (None if r["v"] is None else str(r["v"])) for r in df.select("t", plain_decimal(F.col("t"), PRICE).alias("v")).collect()}
+    assert got == cases
