@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.operators.cleaning import (
     drop_null_columns, drop_null_rows, key_columns, q, stamp_ingest_date, trim_strings,
@@ -244,7 +245,12 @@ def register_layers(spark: SparkSession, m: Medallion) -> list[tuple[str, str, l
         if fmt is None:
             continue
         spark.sql(f"DROP TABLE IF EXISTS `bronze_{s.name}`")
-        spark.catalog.createTable(f"bronze_{s.name}", path=s.path, source=fmt, **({"header": "true", "recursiveFileLookup": "true"} if fmt == "csv" else {"recursiveFileLookup": "true"}))
+        options = {"header": "true", "recursiveFileLookup": "true"} if fmt == "csv" else {"recursiveFileLookup": "true"}
+        # A declared schema spares the catalog a schema inference over the text files.
+        schema = None
+        if s.schema is not None and fmt in ("json", "csv"):
+            schema = s.schema if isinstance(s.schema, StructType) else StructType.fromDDL(s.schema)
+        spark.catalog.createTable(f"bronze_{s.name}", path=s.path, source=fmt, schema=schema, **options)
         out.append((f"bronze_{s.name}", "bronze", []))
     for s in m.sources:
         path = f"{m.layout.silver}/{s.name}"
