@@ -4,7 +4,7 @@ Shingles are ordered, rare ones first.  Two texts that are similar enough
 share shingles early in that order, so only a prefix of each text is indexed:
 rare shingles one by one, frequent ones in pairs, for which the prefix is
 extended so that similar texts still share an entry.  Texts that meet in the
-index are compared in full, unless they already belong together.
+index are compared in full.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ RARE = 16
 MOST_FREQUENT = 1 << 19
 #: Bytes of text whose shingles are counted in one group (about), and shingles gathered before they are sent on.
 COUNT_BYTES, COUNT_SHINGLES = 16 << 20, 1 << 22
-#: Rounds in which each index entry's texts are compared with one of them.
-HUB_ROUNDS = 3
+#: Texts that are compared with as many others in one group (about).
+BLOCK_TEXTS = 1000
 
 _PAIR = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
 _ENTRY = pa.schema([("entry", pa.int64()), ("text_id", pa.int64()), ("n", pa.int32()), ("held", pa.int32()), ("doc_id", pa.int64()), ("is_doc", pa.bool_())])
@@ -180,13 +180,7 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose texts are similar."""
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("text_id").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return written(pairs.filter(_similar_texts("text_a", "text_b")).select("a", "b"), "similar")
-
-
-def _meeting(entries: DataFrame, where: Column) -> DataFrame:
-    """Texts ``x`` and ``y`` under one entry, of lengths that can be similar."""
-    lengths = 4 * F.least("x.n", "y.n") >= 3 * F.greatest("x.n", "y.n")
-    return entries.alias("x").join(entries.alias("y"), (F.col("x.entry") == F.col("y.entry")) & lengths & where)
+    return pairs.filter(_similar_texts("text_a", "text_b")).select("a", "b")
 
 
 def rare_candidates(entries: DataFrame) -> DataFrame:
@@ -196,7 +190,9 @@ def rare_candidates(entries: DataFrame) -> DataFrame:
     the one whose prefix ends first has a known number of common shingles in
     it, of which the frequent ones may be missing here.
     """
-    pairs = _meeting(entries, F.col("x.text_id") < F.col("y.text_id")).groupBy(
+    lengths = 4 * F.least("x.n", "y.n") >= 3 * F.greatest("x.n", "y.n")
+    met = (F.col("x.entry") == F.col("y.entry")) & (F.col("x.text_id") < F.col("y.text_id")) & lengths
+    pairs = entries.alias("x").join(entries.alias("y"), met).groupBy(
         F.col("x.text_id").alias("a"), F.col("y.text_id").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb"),
         F.least("x.held", "y.held").alias("held")).agg(F.count(F.lit(1)).alias("shared"))
     overlap = F.floor((3 * (F.col("na") + F.col("nb")) + 6) / 7)
@@ -204,38 +200,45 @@ def rare_candidates(entries: DataFrame) -> DataFrame:
     return pairs.filter(F.col("shared") >= in_prefix - F.col("held")).select("a", "b")
 
 
-def _hub_pairs(entries: DataFrame, turn: int) -> DataFrame:
-    """Each text with one text of every entry it is under, if they don't belong together yet."""
-    hub = F.min(F.struct(F.xxhash64(F.lit(turn), "text_id").alias("order"), "text_id", "n", "root"))
-    hubs = entries.groupBy("entry").agg(hub.alias("hub"))
-    lengths = 4 * F.least("n", "hub.n") >= 3 * F.greatest("n", "hub.n")
-    met = entries.join(hubs, "entry").filter((F.col("root") != F.col("hub.root")) & lengths)
-    return met.select(F.least("text_id", "hub.text_id").alias("a"), F.greatest("text_id", "hub.text_id").alias("b")).distinct()
-
-
-def _linked(entries: DataFrame, links: DataFrame, tried: DataFrame, texts: DataFrame) -> DataFrame:
-    """The group (``node``, ``root``) of every text with similar ones.
-
-    Under entries of frequent shingles any number of texts may meet.  First
-    each is compared with one of them, which joins most that belong together;
-    then all that are still apart are compared with each other.
+def _group_links(rows: pa.Table) -> pa.Table:
+    """Links that connect the similar texts of one or two blocks, no more than there are texts."""
+    ids, block = rows["text_id"].to_numpy(), rows["block"].to_numpy()
+    sets = list(shingle_sets(rows["text"].combine_chunks()))
+    sizes, group = np.array([len(s) for s in sets]), np.arange(len(ids))
+    # Texts are looked up by shingle among those of the last block (of the only one, if there is one).
+    stored = np.flatnonzero(block == block.max())
+    tokens, owner = np.concatenate([sets[i] for i in stored]), np.repeat(stored, sizes[stored])
+    order = np.argsort(tokens, kind="stable")
+    tokens, owner = tokens[order], owner[order]
+    found: tuple[list[int], list[int]] = ([], [])
+    for i in np.flatnonzero(block == block.min()):
+        first, last = (np.searchsorted(tokens, sets[i], side=side) for side in ("left", "right"))
+        times = last - first
+        places = np.repeat(first - (np.cumsum(times) - times), times) + np.arange(times.sum())
+        shared = np.bincount(owner[places], minlength=len(ids))
+        near = np.flatnonzero((shared > 0) & (100 * shared >= 75 * (sizes + sizes[i] - shared)) & (group != group[i]))
+        for other in np.unique(group[near], return_index=True)[1]:
+            found[0].append(ids[i])
+            found[1].append(ids[near[other]])
+        group[np.isin(group, group[near])] = group[i]
+    return pa.table({"a": pa.array(found[0], pa.int64()), "b": pa.array(found[1], pa.int64())})
+
+
+def frequent_links(entries: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar texts meeting under ``entries``.
+
+    Any number of texts may meet there.  Those that a chain of entries
+    connects form a family, which is cut into blocks; every two blocks are
+    compared in one group, without listing pairs.
     """
-    for turn in range(HUB_ROUNDS + 1):
-        roots = components(links)
-        placed = entries.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
-        apart = placed.groupBy("entry").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least < most")
-        placed = written(placed.join(apart.select("entry"), "entry"), "apart")
-        if turn < HUB_ROUNDS:
-            pairs = _hub_pairs(placed, turn)
-        else:
-            pairs = _meeting(placed, (F.col("x.text_id") < F.col("y.text_id")) & (F.col("x.root") != F.col("y.root")))
-            pairs = pairs.select(F.col("x.text_id").alias("a"), F.col("y.text_id").alias("b")).distinct()
-        pairs = written(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        if not pairs.isEmpty():
-            links, tried = links.union(_compared(pairs, texts)), tried.union(pairs)
-        elif turn == HUB_ROUNDS or placed.isEmpty():
-            return roots
-    return components(links)
+    hubs = entries.groupBy("entry").agg(F.min("text_id").alias("hub"))
+    families = components(entries.join(hubs, "entry").select("text_id", "hub"))
+    families = families.union(families.select("root", "root")).distinct()
+    blocks = families.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("blocks"))
+    placed = families.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    placed = placed.select("root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", F.col("node").alias("text_id"))
+    return placed.join(texts, "text_id").groupBy("root", "i", "j").applyInArrow(_group_links, "a bigint, b bigint")
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -257,7 +260,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     paired = written(entries.filter(~single).select("entry", "text_id", "n"), "paired")
     met = candidates.select(F.explode(F.array("a", "b")).alias("text_id")).union(paired.select("text_id")).distinct()
     texts = written(rows.select("text_id", "text").join(met, "text_id", "left_semi").dropDuplicates(["text_id"]), "texts")
-    roots = _linked(paired, _compared(candidates, texts), candidates, texts)
+    roots = components(_compared(candidates, texts).union(frequent_links(paired, texts)))
     placed = found.filter("is_doc").select("doc_id", "text_id", F.col("n").alias("n_shingles"))
     placed = placed.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
     least = placed.groupBy("root").agg(F.min("doc_id").alias("least"))
