@@ -94,11 +94,13 @@ def fit_rules(labelled: DataFrame, text: str = "text", label: str = "label", tre
     """
     from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
     from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import array_to_vector
 
     values = statistics(text)
     names = list(values)
     rows = labelled.filter(F.col(label).isin(0, 1)).select(F.col(label).cast("double").alias("label"), *[v.alias(n) for n, v in values.items()])
-    rows = written(rows, "statistics")
+    # At most a fixed number of short rows, so a few partitions do for the many passes over them.
+    rows = written(rows, "statistics").coalesce(4)
     n, good = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if good in (0, n):
         return RuleModel((), math.log((good + 1) / (n - good + 1)))
@@ -107,9 +109,7 @@ def fit_rules(labelled: DataFrame, text: str = "text", label: str = "label", tre
     rules = sorted({r for tree in grown.trees for r in tree_rules(tree.toDebugString, names)}, key=lambda r: r.conditions)
     values = F.struct(*names)
     held = rows.select("label", F.transform(F.array(values), lambda v: F.array(*[r.holds(v).cast("double") for r in rules]))[0].alias("held"))
-    from pyspark.ml.functions import array_to_vector
-
-    held = written(held, "rules").select("label", array_to_vector("held").alias("features"))
+    held = written(held, "rules").coalesce(4).select("label", array_to_vector("held").alias("features"))
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60, standardization=False).fit(held)
     weighed = [Rule(r.conditions, float(w)) for r, w in zip(rules, lasso.coefficients, strict=True) if w]
     return RuleModel(tuple(weighed), float(lasso.intercept))
