@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+_HALF_PAIR = re.compile("[\ud800-\udfff]")
+
 REPLY_TYPE = StructType([
     StructField("action", StringType()), StructField("sql", StringType()), StructField("reply", StringType()),
 ])
@@ -37,12 +40,18 @@ def _parse_one(text: str | None) -> tuple[str, str, str]:
     sql = obj.get("sql")
     reply = obj.get("reply")
     return (
-        action if isinstance(action, str) else "chat",
-        sql if isinstance(sql, str) else "",
-        reply if isinstance(reply, str) else "",
+        _storable(action) if isinstance(action, str) else "chat",
+        _storable(sql) if isinstance(sql, str) else "",
+        _storable(reply) if isinstance(reply, str) else "",
     )
 
 
+def _storable(text: str) -> str:
+    """The text with half surrogate pairs, which JSON escapes can spell but
+    no column can hold, replaced by U+FFFD."""
+    return _HALF_PAIR.sub("\ufffd", text)
+
+
 @F.pandas_udf(REPLY_TYPE)
 def parse_reply_text(text: pd.Series) -> pd.DataFrame:
     """Arrow-batched strict parse of model output text (one small helper per row)."""
@@ -67,12 +76,14 @@ def runs_sql(action: Column, sql: Column) -> Column:
 # --- read-only guard ----------------------------------------------------------
 
 # String literals, quoted identifiers and comments, removed before keywords are examined.
-_LITERALS = r"""(?s)'(?:[^'\\]|\\.|'')*'|"(?:[^"\\]|\\.|"")*"|`(?:[^`]|``)*`|--[^\n]*|/\*.*?\*/"""
+# Possessive, so that a literal of any length needs no stack.
+_LITERALS = r"""(?s)'(?:[^'\\]++|\\.|'')*+'|"(?:[^"\\]++|\\.|"")*+"|`(?:[^`]++|``)*+`|--[^\n]*+|/\*.*?\*/"""
 # A query starts with SELECT, WITH or VALUES, possibly inside parentheses.
 _QUERY_START = r"(?is)^\s*(\(\s*)*(SELECT|WITH|VALUES)\b"
-# Keywords of commands that change data, schema, session or cache.
-_COMMAND_WORDS = (r"(?i)\b(INSERT|UPDATE|DELETE|MERGE|DROP|CREATE|ALTER|TRUNCATE|GRANT|REVOKE|"
-                  r"SET|RESET|LOAD|CACHE|UNCACHE|REFRESH|MSCK|ANALYZE|REPAIR)\b")
+# The one place where a command can follow a query's beginning is after a WITH list.
+_COMMAND_AFTER_WITH = r"(?is)^\s*WITH\b.*\)\s*(INSERT|UPDATE|DELETE|MERGE)\b"
+# Calls into the JVM, and files named as tables.
+_OUTSIDE = r"(?i)\b(reflect|try_reflect|java_method)\s*\(|\b(parquet|csv|json|orc|text|avro|binaryFile)\s*\.\s*`"
 
 
 def statement_of(sql: Column) -> Column:
@@ -85,7 +96,7 @@ def statement_of(sql: Column) -> Column:
 def is_read_only_query(statement: Column) -> Column:
     """True when the statement is a single query: SELECT, WITH ... SELECT,
     VALUES or set operations of these, with no second statement and no
-    command keyword outside literals and comments.
+    command after a WITH list.  Words are judged outside literals and comments.
 
     This is the lexical gate; execution adds a second one by wrapping the
     statement in ``SELECT * FROM (...)``, which Spark's parser only accepts
@@ -96,10 +107,15 @@ def is_read_only_query(statement: Column) -> Column:
         statement.isNotNull()
         & bare.rlike(_QUERY_START)
         & ~bare.contains(";")
-        & ~bare.rlike(_COMMAND_WORDS)
+        & ~bare.rlike(_COMMAND_AFTER_WITH)
     )
 
 
+def reaches_outside(statement: Column) -> Column:
+    """True when a query calls Java methods or reads files by their path."""
+    return statement.rlike(_OUTSIDE)
+
+
 def wrap_query(statement: str) -> str:
     """Statement text as a subquery, with newlines so a trailing line comment
     cannot swallow the closing parenthesis."""

@@ -518,4 +518,4 @@ def export_query_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the listings rated above 4.5 as CSV and read the folder back as text."""
     path = fresh_folder(spark, "export")
     export_csv(filter_rating_above(spark, data_dir), path)
-    return scan_csv(spark, path)
+    return scan_csv(spark, path, multiLine="true")

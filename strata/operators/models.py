@@ -1,6 +1,6 @@
 """Batch calls of caller-supplied models: text embeddings and completions.
 
-Models are plain Python callables shipped to the executors.  Calls run in
+Models are plain Python callables shipped to the executors, or made there (``PerTask``).  Calls run in
 ``mapInPandas`` over Arrow batches, one client per task; a failing call is
 recorded on its own row and never fails the job.  Outputs should be
 materialised (``strata.session.cut_lineage``) before they are read twice, so
@@ -10,6 +10,7 @@ that a recomputed partition does not call the model again.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,7 +22,18 @@ TEMPERATURE = 0.0
 MAX_TOKENS = 512
 
 
-def embed_text(df: DataFrame, text_col: str, encoder: Encoder, id_cols: list[str]) -> DataFrame:
+@dataclass(frozen=True)
+class PerTask:
+    """A model made on the worker, once per task, by calling ``make``: for
+    network clients, which cannot be shipped from the driver."""
+    make: Callable[[], Callable]
+
+
+def _ready(model: Callable | PerTask) -> Callable:
+    return model.make() if isinstance(model, PerTask) else model
+
+
+def embed_text(df: DataFrame, text_col: str, encoder: Encoder | PerTask, id_cols: list[str]) -> DataFrame:
     """One vector per text.  Each Arrow batch is encoded in one call; when
     that call fails, texts are retried one by one so an error stays on its
     own row (vector NULL, error set)."""
@@ -29,19 +41,20 @@ def embed_text(df: DataFrame, text_col: str, encoder: Encoder, id_cols: list[str
     schema += ", vector array<float>, error string"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encode = _ready(encoder)
         for pdf in batches:
             texts = [("" if t is None else str(t)) for t in pdf[text_col].where(pdf[text_col].notna(), None)]
             vectors: list = [None] * len(texts)
             errors: list = [None] * len(texts)
             try:
-                out = encoder(texts)
+                out = encode(texts)
                 if len(out) != len(texts):
                     raise ValueError("encoder returned a different number of vectors")
                 vectors = [list(map(float, v)) for v in out]
             except Exception:
                 for i, t in enumerate(texts):
                     try:
-                        vectors[i] = list(map(float, encoder([t])[0]))
+                        vectors[i] = list(map(float, encode([t])[0]))
                     except Exception as exc:  # the row keeps its error
                         errors[i] = f"{type(exc).__name__}: {exc}"
             res = pdf[id_cols].copy()
@@ -52,7 +65,7 @@ def embed_text(df: DataFrame, text_col: str, encoder: Encoder, id_cols: list[str
     return df.select(*id_cols, text_col).mapInPandas(run, schema)
 
 
-def complete_prompts(df: DataFrame, prompt_col: str, model: Completer, id_cols: list[str],
+def complete_prompts(df: DataFrame, prompt_col: str, model: Completer | PerTask, id_cols: list[str],
                      temperature: float = TEMPERATURE, max_tokens: int = MAX_TOKENS) -> DataFrame:
     """Send each prompt to ``model(prompt, temperature, max_tokens)``; record
     the output text, or the error when the call fails."""
@@ -60,11 +73,12 @@ def complete_prompts(df: DataFrame, prompt_col: str, model: Completer, id_cols:
     schema += ", output_text string, error_text string"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        complete = _ready(model)
         for pdf in batches:
             outs, errs = [], []
             for p in pdf[prompt_col]:
                 try:
-                    outs.append(str(model("" if p is None else p, temperature, max_tokens)))
+                    outs.append(str(complete("" if p is None else p, temperature, max_tokens)))
                     errs.append(None)
                 except Exception as exc:  # the row keeps its error
                     outs.append(None)

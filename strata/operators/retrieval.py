@@ -143,22 +143,20 @@ def _buckets(tables: int, bits: int, dim: int, seed: int):
 
 
 def approx_top_k(questions: DataFrame, bank: DataFrame, q_id: str, q_vec: str, b_id: str, b_vec: str, k: int = 2,
-                 tables: int = 8, bits: int | None = None, seed: int = 17,
+                 tables: int = 16, bits: int = 4, seed: int = 17,
                  out_q: str = "request_id", out_b: str = "example_id") -> DataFrame:
     """Approximate top ``k`` by SimHash banding.
 
     Each question is scored (exactly, in NumPy) against the bank vectors in
-    its bucket of each of ``tables`` tables; the best k candidates win.
-    ``bits`` per table defaults to about log2(bank / 64), so a bucket holds a
-    few dozen entries.  Zero vectors, which score 0 against everything, and
+    its bucket of each of ``tables`` tables; the best k candidates win.  How
+    likely a neighbour is found depends on its angle, ``tables`` and ``bits``
+    alone, so recall does not fall as the bank grows; more bits compare less
+    and find less.  Zero vectors, which score 0 against everything, and
     questions left with fewer than k candidates are answered exactly.
     """
     qs = questions.filter(F.col(q_vec).isNotNull()).select(F.col(q_id).alias("id"), F.col(q_vec).alias("vec"))
     bs = bank.filter(F.col(b_vec).isNotNull()).select(F.col(b_id).alias("id"), F.col(b_vec).alias("vec"))
-    stats = bs.agg(F.count(F.lit(1)), F.max(F.size("vec"))).first()
-    n_bank, dim = stats[0], max(stats[1] or 1, qs.agg(F.max(F.size("vec"))).first()[0] or 1)
-    if bits is None:
-        bits = max(1, round(math.log2(max(n_bank, 2) / 64)))
+    dim = max(bs.agg(F.max(F.size("vec"))).first()[0] or 1, qs.agg(F.max(F.size("vec"))).first()[0] or 1)
     bucket = _buckets(tables, bits, dim, seed)
     nonzero = F.exists(F.col("vec"), lambda x: x != 0)
 
@@ -167,15 +165,20 @@ def approx_top_k(questions: DataFrame, bank: DataFrame, q_id: str, q_vec: str, b
             "id", "vec", F.posexplode("_b").alias("tbl", "bkt"))
 
     q_keys, b_keys = keyed(qs), keyed(bs)
-    # A crowded bucket is split: its questions spread over sub-groups of
-    # about QUESTION_BLOCK rows, and only its bank entries are repeated per
-    # sub-group, so no cogroup grows with the data.
-    splits = q_keys.groupBy("tbl", "bkt").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(QUESTION_BLOCK))).cast("int").alias("_splits"))
-    q_keys = q_keys.join(splits, ["tbl", "bkt"]).withColumn("sub", F.pmod(F.xxhash64("id"), F.col("_splits"))).drop("_splits")
-    b_keys = b_keys.join(splits, ["tbl", "bkt"]).withColumn(
-        "sub", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1).cast("array<bigint>"))).drop("_splits")
-    best = q_keys.groupBy("tbl", "bkt", "sub").cogroup(b_keys.groupBy("tbl", "bkt", "sub")).applyInPandas(_best_k(k), _PAIR_SCHEMA)
+    # A crowded bucket is cut on both sides, into parts of about QUESTION_BLOCK
+    # questions and BANK_CHUNK bank vectors; every part of one side meets
+    # every part of the other, so no cogroup grows with the data.
+    cuts = [df.groupBy("tbl", "bkt").agg(F.ceil(F.count(F.lit(1)) / F.lit(size)).alias(name))
+            for df, size, name in ((q_keys, QUESTION_BLOCK, "_qs"), (b_keys, BANK_CHUNK, "_bs"))]
+    cuts = cuts[0].join(cuts[1], ["tbl", "bkt"])
+
+    def parts(df: DataFrame, own: str, other: str, own_part: str, other_part: str) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1))
+        return df.join(cuts, ["tbl", "bkt"]).withColumn(own_part, F.pmod(F.xxhash64("id"), F.col(own))).withColumn(other_part, every).drop("_qs", "_bs")
+
+    q_keys, b_keys = parts(q_keys, "_qs", "_bs", "qp", "bp"), parts(b_keys, "_bs", "_qs", "bp", "qp")
+    part = ["tbl", "bkt", "qp", "bp"]
+    best = q_keys.groupBy(*part).cogroup(b_keys.groupBy(*part)).applyInPandas(_best_k(k), _PAIR_SCHEMA)
     cands = best.dropDuplicates(["qid", "bid"])
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("bid").asc())
     ranked = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

@@ -190,28 +190,14 @@ def price_quantiles(gold: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def distinct_models(gold: DataFrame, exact_below: int = 200, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct models per brand.
+def distinct_models(gold: DataFrame) -> DataFrame:
+    """Distinct models per brand, counted exactly at every size.
 
-    A HyperLogLog++ sketch per brand gives the estimate in one combinable
-    aggregate.  Brands whose estimate is small are counted exactly from
-    their distinct (brand, model) pairs, which a partial aggregate keeps to at
-    most ``exact_below`` or so rows per brand and task.
+    The distinct (brand, model) pairs are combined before the shuffle, so a
+    dominant brand sends each of its models once per task.
     """
-    est = gold.groupBy("brand").agg(F.approx_count_distinct("model", rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select("brand")
-    exact = (
-        gold.join(small, gold["brand"].eqNullSafe(small["brand"]), "left_semi")
-        .select("brand", "model")
-        .dropDuplicates()
-        .groupBy("brand")
-        .agg(F.count("model").alias("_exact"))
-    )
-    joined = est.join(exact, est["brand"].eqNullSafe(exact["brand"]), "left").select(est["brand"], "_est", "_exact")
-    return joined.select(
-        "brand",
-        F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_est")).cast("double").alias("models_estimate"),
-    )
+    pairs = gold.select("brand", "model").distinct()
+    return pairs.groupBy("brand").agg(F.count("model").cast("double").alias("models_estimate"))
 
 
 # Expected results as SQL (DuckDB dialect) over the raw tables, stating what the gold

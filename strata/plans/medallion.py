@@ -28,7 +28,7 @@ from strata.plans import gold as g
 from strata.plans.runlog import RunLog
 from strata.session import path_exists
 from strata.sources.catalog import register_table
-from strata.sources.files import scan
+from strata.sources.files import CSV_OPTIONS, scan
 from strata.sources.landing import has_data
 from strata.sources.sinks import write_snapshot, write_table
 
@@ -245,7 +245,7 @@ def register_layers(spark: SparkSession, m: Medallion) -> list[tuple[str, str, l
         if fmt is None:
             continue
         spark.sql(f"DROP TABLE IF EXISTS `bronze_{s.name}`")
-        options = {"header": "true", "recursiveFileLookup": "true"} if fmt == "csv" else {"recursiveFileLookup": "true"}
+        options = CSV_OPTIONS if fmt == "csv" else {"recursiveFileLookup": "true"}
         # A declared schema spares the catalog a schema inference over the text files.
         schema = None
         if s.schema is not None and fmt in ("json", "csv"):

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.replies import is_read_only_query, parse_reply, runs_sql, statement_of, wrap_query
+from strata.functions.replies import is_read_only_query, parse_reply, reaches_outside, runs_sql, statement_of, wrap_query
 from strata.functions.time import utc_date
 from strata.operators import retrieval
 from strata.plans.gold import SERVED_COLUMNS
@@ -161,16 +163,22 @@ def build_prompts(requests: DataFrame, bank: DataFrame, k: int = 2, questions_on
 RESULT_SCHEMA = "stmt_id bigint, pos bigint, row map<string,string>, triple string"
 # Statements analysed separately, then executed together in one job.
 STATEMENTS_PER_JOB = 16
+# Statements whose plans the Spark driver holds at a time.
+STATEMENTS_AT_ONCE = 256
 
 
-def _result_frame(spark: SparkSession, stmt_id: int, statement: str) -> DataFrame | None:
-    """The rows of one statement as (stmt_id, row map, dedup triple), or
-    None when the statement does not analyse (missing table or column)."""
+def _result_frame(spark: SparkSession, stmt_id: int, statement: str) -> DataFrame | str:
+    """The rows of one statement as (stmt_id, row map, dedup triple), or why
+    there are none: "rejected" when it is no query that Spark can parse,
+    "error" when it does not analyse (missing table or column)."""
     try:
         res = spark.sql(wrap_query(statement))
+    except ParseException as exc:
+        log.info("statement %s is no query: %s", stmt_id, exc)
+        return "rejected"
     except Exception as exc:  # a failing statement is that request's error
         log.info("statement %s failed: %s", stmt_id, exc)
-        return None
+        return "error"
     labels = res.columns
     positional = res.toDF(*[f"c{i}" for i in range(len(labels))])
     last = {label: i for i, label in enumerate(labels)}
@@ -204,18 +212,15 @@ def run_statements(spark: SparkSession, statements: DataFrame, results_path: str
     """Run distinct accepted statements ``(stmt_id, statement)``.
 
     SQL text can only be planned on the Spark driver, so the distinct
-    statements are listed there.  Each is analysed on its own (a bad one
-    fails alone); up to ``STATEMENTS_PER_JOB`` analysed statements then run
-    as one distributed job writing below ``results_path``.  When such a job
-    fails at run time, it is split in halves until the failing statements
-    are isolated.  Returns (results, failed stmt_ids).
+    statements pass through there, ``STATEMENTS_AT_ONCE`` at a time.  Each is
+    analysed on its own (a bad one fails alone); up to ``STATEMENTS_PER_JOB``
+    analysed statements then run as one distributed job writing below
+    ``results_path``.  When such a job fails at run time, it is split in
+    halves until the failing statements are isolated.  Returns (results,
+    failed), the latter with ``stmt_id`` and ``failure``.
     """
-    todo = [(r["stmt_id"], r["statement"]) for r in statements.toLocalIterator()]
-    with ThreadPoolExecutor(max_workers=STATEMENT_THREADS) as pool:
-        frames = list(pool.map(lambda st: (st[0], _result_frame(spark, st[0], st[1])), todo))
-    failed = [sid for sid, f in frames if f is None]
-    ready = [(sid, f) for sid, f in frames if f is not None]
-    batches = [ready[i:i + STATEMENTS_PER_JOB] for i in range(0, len(ready), STATEMENTS_PER_JOB)]
+    failed: list[tuple[int, str]] = []
+    done = 0
 
     def run_batch(batch: list, name: str) -> list:
         """Run a batch; when it fails, run its halves (in parallel) to find
@@ -226,20 +231,27 @@ def run_statements(spark: SparkSession, statements: DataFrame, results_path: str
         except Exception as exc:
             if len(batch) == 1:
                 log.info("statement %s failed: %s", batch[0][0], exc)
-                return [batch[0][0]]
+                return [(batch[0][0], "error")]
             mid = len(batch) // 2
             with ThreadPoolExecutor(max_workers=2) as pool:
                 halves = pool.map(lambda h: run_batch(*h), [(batch[:mid], f"{name}a"), (batch[mid:], f"{name}b")])
-                return [sid for bad in halves for sid in bad]
-
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        for bad in pool.map(lambda nb: run_batch(nb[1], str(nb[0])), enumerate(batches)):
-            failed += bad
-    failed_df = spark.createDataFrame([(sid,) for sid in failed], "stmt_id bigint")
-    if not ready:
-        return spark.createDataFrame([], RESULT_SCHEMA), failed_df
-    results = spark.read.parquet(results_path).select("stmt_id", "pos", "row", "triple")
-    return results, failed_df
+                return [one for bad in halves for one in bad]
+
+    waiting = statements.toLocalIterator()
+    while todo := [(r["stmt_id"], r["statement"]) for r in islice(waiting, STATEMENTS_AT_ONCE)]:
+        with ThreadPoolExecutor(max_workers=STATEMENT_THREADS) as pool:
+            frames = list(pool.map(lambda st: (st[0], _result_frame(spark, st[0], st[1])), todo))
+        failed += [(sid, f) for sid, f in frames if isinstance(f, str)]
+        ready = [(sid, f) for sid, f in frames if not isinstance(f, str)]
+        batches = [ready[i:i + STATEMENTS_PER_JOB] for i in range(0, len(ready), STATEMENTS_PER_JOB)]
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for bad in pool.map(lambda nb: run_batch(nb[1], str(nb[0])), enumerate(batches, done)):
+                failed += bad
+        done += len(batches)
+    # An empty part keeps the folder readable when no statement succeeded.
+    spark.createDataFrame([], RESULT_SCHEMA).write.mode("overwrite").parquet(f"{results_path}/job=none")
+    results = spark.read.schema(RESULT_SCHEMA).parquet(results_path).select("stmt_id", "pos", "row", "triple")
+    return results, spark.createDataFrame(failed, "stmt_id bigint, failure string")
 
 
 def number_rows(results: DataFrame) -> DataFrame:
@@ -291,7 +303,7 @@ def answer(spark: SparkSession, requests: DataFrame, replies: DataFrame, work_pa
     handled = spark.read.parquet(f"{work_path}/exchange").drop("prompt")
     statement = statement_of(F.col("sql"))
     staged = handled.withColumn("statement", F.when(F.col("runs_sql"), statement)).withColumn(
-        "accepted", F.col("runs_sql") & is_read_only_query(F.col("statement"))
+        "accepted", F.col("runs_sql") & is_read_only_query(F.col("statement")) & ~reaches_outside(F.col("statement"))
     )
     stmts = (
         staged.filter("kind = 'question' AND accepted").select("statement").distinct()
@@ -300,15 +312,16 @@ def answer(spark: SparkSession, requests: DataFrame, replies: DataFrame, work_pa
     stmts = cut_lineage(stmts)
     results, failed = run_statements(spark, stmts, f"{work_path}/results")
     numbered = number_rows(results)
-    with_ids = staged.join(stmts, "statement", "left").join(
-        failed.withColumn("_failed", F.lit(True)), "stmt_id", "left"
-    )
+    # Requests without a statement to run take no part in the join on it.
+    runs = F.coalesce(F.col("accepted") & (F.col("kind") == "question"), F.lit(False))
+    with_ids = staged.filter(runs).join(stmts, "statement", "left").join(failed, "stmt_id", "left").unionByName(
+        staged.filter(~runs), allowMissingColumns=True)
     status = (
         F.when(F.col("kind") == "invalid", F.lit("invalid"))
         .when(F.col("action").isNull(), F.lit("error"))
         .when(~F.col("runs_sql"), F.lit("chat"))
         .when(~F.col("accepted"), F.lit("rejected"))
-        .when(F.col("_failed"), F.lit("error"))
+        .when(F.col("failure").isNotNull(), F.col("failure"))
         .otherwise(F.lit("ok"))
     )
     reply = (
@@ -380,8 +393,7 @@ QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY attempt DESC, reply_
 """
 
 _LITERALS_RE2 = r"""(?s)'(?:[^'\\]|\\.|'')*'|"(?:[^"\\]|\\.|"")*"|`(?:[^`]|``)*`|--[^\n]*|/\*.*?\*/"""
-_COMMANDS_RE2 = (r"(?i)\b(INSERT|UPDATE|DELETE|MERGE|DROP|CREATE|ALTER|TRUNCATE|GRANT|REVOKE|"
-                 r"SET|RESET|LOAD|CACHE|UNCACHE|REFRESH|MSCK|ANALYZE|REPAIR)\b")
+_COMMANDS_RE2 = r"(?is)^\s*WITH\b.*\)\s*(INSERT|UPDATE|DELETE|MERGE)\b"
 SQL_GUARD_SQL = f"""
 WITH p AS (SELECT * FROM ({PARSED_REPLIES_SQL}) WHERE action = 'query' AND sql <> ''),
 s AS (SELECT reply_id, request_id,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.replies import is_read_only_query, statement_of, wrap_query
+from strata.functions.replies import is_read_only_query, reaches_outside, statement_of, wrap_query
 
 
 class RejectedStatement(ValueError):
@@ -17,11 +17,12 @@ def run_sql(spark: SparkSession, sql: str) -> DataFrame:
 
     The text is checked by the same lexical gate as model-written SQL and
     then wrapped in ``SELECT * FROM (...)``, which Spark's parser accepts
-    only around a query, so commands never execute.  Failures raise.
+    only around a query, so commands never execute.  Queries that call Java
+    methods or read files by path are refused too.  Failures raise.
     """
     check = spark.range(1).select(
         statement_of(F.lit(sql)).alias("s")
-    ).select("s", is_read_only_query(F.col("s")).alias("ok")).first()
+    ).select("s", (is_read_only_query(F.col("s")) & ~reaches_outside(F.col("s"))).alias("ok")).first()
     if not check["ok"]:
         raise RejectedStatement(f"not a single read-only query: {sql!r}")
     return spark.sql(wrap_query(check["s"]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -13,13 +14,16 @@ def shared_root(spark: SparkSession) -> str:
 
     A cluster names it in ``spark.checkpoint.dir``; the same folder serves
     ``DataFrame.checkpoint``.  Only a session without the setting (a local
-    test session) gets a private folder of its own.
+    test session) gets a private folder of its own; on a cluster, whose
+    machines would not see each other's files there, that is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not re.fullmatch(r"local(\[.*\])?", sc.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             root = tempfile.mkdtemp(prefix="strata-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

@@ -13,6 +13,19 @@ from py4j.protocol import Py4JJavaError
 log = logging.getLogger(__name__)
 
 CORRUPT = "_corrupt_record"
+#: How CSV is read, here and through the catalog.
+CSV_OPTIONS = {
+    "header": "true",
+    "enforceSchema": "false",
+    "recursiveFileLookup": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "FAILFAST",
+    "nullValue": "\u0000",
+}
+#: With a declared schema, so many lines with text tell whether a folder is JSON.
+PROBED_LINES = 100
 
 
 def scan_parquet(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
@@ -37,20 +50,12 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     misaligning columns.  Values are not trimmed, and an unquoted empty
     field reads as NULL while a quoted one ("") stays the empty string (the
     NUL character stands in as the null marker so that the two differ).
+
+    Large files are read by many tasks, for which every line feed must end a
+    row; for quoted values with line feeds pass ``multiLine="true"``, which
+    reads each file in one task.
     """
-    opts = {
-        "header": "true",
-        "enforceSchema": "false",
-        "recursiveFileLookup": "true",
-        "multiLine": "true",
-        "escape": '"',
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "mode": "FAILFAST",
-        "nullValue": "\u0000",
-    }
-    opts.update(options)
-    reader = spark.read.options(**opts)
+    reader = spark.read.options(**CSV_OPTIONS | options)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -66,20 +71,25 @@ def _readable(df: DataFrame, fmt: str) -> bool:
 
 
 def _json_lines_probe(spark: SparkSession, path: str) -> DataFrame:
-    """A one-column frame when the folder's first non-blank line is a JSON
-    object, else a frame with only a corrupt-record column (a miss).  Only
-    that one line is read, instead of inferring a schema from everything."""
+    """A one-column frame when most of the folder's first lines are JSON
+    objects, else a frame with only a corrupt-record column (a miss).  Only
+    those lines are read, instead of inferring a schema from everything, and
+    a few broken ones don't decide."""
     from pyspark.sql import functions as F
 
-    first = (
+    lines = (
         spark.read.option("recursiveFileLookup", "true").text(path)
-        .filter(F.length(F.trim("value")) > 0).limit(1).first()
+        .filter(F.length(F.trim("value")) > 0).limit(PROBED_LINES).collect()
     )
-    try:
-        is_object = first is not None and isinstance(json.loads(first["value"]), dict)
-    except ValueError:
-        is_object = False
-    return spark.createDataFrame([], "probe string" if is_object else f"{CORRUPT} string")
+
+    def is_object(line: str) -> bool:
+        try:
+            return isinstance(json.loads(line), dict)
+        except ValueError:
+            return False
+
+    found = sum(is_object(r["value"]) for r in lines)
+    return spark.createDataFrame([], "probe string" if 2 * found > len(lines) else f"{CORRUPT} string")
 
 
 def scan_auto(spark: SparkSession, path: str, schema: StructType | str | None = None) -> tuple[str | None, DataFrame | None]:
@@ -93,7 +103,7 @@ def scan_auto(spark: SparkSession, path: str, schema: StructType | str | None =
     """
     attempts = (
         ("parquet", lambda: scan_parquet(spark, path)),
-        # With a declared schema, JSON is detected from the first line only.
+        # With a declared schema, JSON is detected from the first lines only.
         ("json", lambda: scan_json(spark, path) if schema is None else _json_lines_probe(spark, path)),
         ("csv", lambda: scan_csv(spark, path)),
     )

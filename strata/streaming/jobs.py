@@ -134,18 +134,21 @@ def stream_failed_stage_alerts(spark: SparkSession, landing: str, schema, alerts
 def stream_answer_questions(spark: SparkSession, landing: str, schema, replies: DataFrame, bank: DataFrame | None,
                             answers: str, work: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Answer requests as they land.  Each micro-batch answers the request_ids
-    not answered by earlier batches and writes them as ``batch=<id>``; a
+    not seen by earlier batches and writes them as ``batch=<id>``; a
     replayed batch rewrites its own folder, so every request is answered
     once across batches and restarts."""
     stream = landed(spark, landing, schema, files_per_batch)
+    seen = f"{work}/seen"
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
         requests = batch
-        if path_exists(spark, answers):
-            done = spark.read.parquet(answers).filter(F.col("batch") < batch_id).select("request_id").distinct()
+        if path_exists(spark, seen):
+            done = spark.read.parquet(seen).filter(F.col("batch") < batch_id).select("request_id").distinct()
             requests = batch.join(done, "request_id", "left_anti")
         out = qa.answer(spark, requests, replies, f"{work}/batch={batch_id}", bank)
         out.write.mode("overwrite").parquet(f"{answers}/batch={batch_id}")
+        # Every handled request counts as seen, also one that asks for no answer.
+        batch.select("request_id").distinct().write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
 
     _run(stream.writeStream.foreachBatch(answer_batch), checkpoint)
     if not path_exists(spark, answers):

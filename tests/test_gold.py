@@ -55,7 +55,7 @@ def test_csv_export_round_trip_keeps_text(spark):
     df = spark.createDataFrame(rows, "id string, text string")
     path = fresh_folder(spark, "csv-test")
     export_csv(df.repartition(3), path)
-    back = {r["id"]: r["text"] for r in scan_csv(spark, path).collect()}
+    back = {r["id"]: r["text"] for r in scan_csv(spark, path, multiLine="true").collect()}
     assert back == dict(rows)
 
 
