@@ -26,11 +26,11 @@ from strata.llm.frames import text_of
 #: The character that stands for a space in pieces.
 SPACE = "▁"
 #: Encoded words kept per process, to be dropped all together when there are more.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
 #: A word of more characters is merged by itself.
 LONG_WORD = 2000
 #: Characters of words encoded at once.
-ROUND_CHARS = 1 << 21
+ROUND_CHARS = 1 << 20
 
 _NONE = np.int32(2**31 - 1)
 _SAMPLE = "  Aa b\n\nc \t d.  1é　ﬁ ① \x00é "
@@ -231,8 +231,9 @@ def encoded(model: bytes, text: str = "text") -> Column:
             for at in range(0, len(batch), 1000):
                 found += coder.encode(batch[at:at + 1000].to_pylist())
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            values = np.concatenate(found) if found else np.empty(0)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(values.astype(np.int32)))
+            values = np.concatenate(found) if found else np.empty(0, dtype=np.int32)
+            del found
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
 
     return ids(text_of(text))
 
