@@ -18,7 +18,7 @@ from strata.operators import changes as chg
 from strata.operators import cleaning as c
 from strata.operators import models, retrieval
 from strata.operators import quality as qual
-from strata.operators.dedup import dedup_by_key
+from strata.operators.dedup import dedup_by_key, latest_by_key
 from strata.operators.joins import join_left
 from strata.plans import customers as cust
 from strata.plans import gold as g
@@ -288,7 +288,7 @@ def contacts_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current contact table (latest version per crm_id) and return it."""
     path = fresh_folder(spark, "contacts")
     feed = read_table(spark, data_dir, "crm_contacts").drop("notes")
-    write_table(chg.merge_latest(None, feed, "crm_id", "updated_at"), path)
+    write_table(latest_by_key(feed, ["crm_id"], "updated_at"), path)
     return spark.read.parquet(path)
 
 
@@ -296,7 +296,7 @@ def latest_listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current listing table (latest version per listing_id) and return it."""
     path = fresh_folder(spark, "listings_current")
     feed = read_table(spark, data_dir, "phone_listings")
-    write_table(chg.merge_latest(None, feed, "listing_id", "updated_at"), path)
+    write_table(latest_by_key(feed, ["listing_id"], "updated_at"), path)
     return spark.read.parquet(path)
 
 

@@ -1,7 +1,7 @@
-"""Change logs and upserts: latest versions per key and replicated CDC.
+"""Replicated change logs: the current customers from inserts, updates and deletes.
 
-Both the batch jobs and the streaming merges use these functions, so a
-stream that merges micro-batches ends in the same table as one batch run.
+The newest change per customer decides, so the newest changes of any batches,
+taken together, give the same table as the whole log.
 """
 
 from __future__ import annotations
@@ -11,62 +11,14 @@ from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_by_key
 
-CUSTOMER_STATE_COLUMNS = ["customer_id", "name", "tier", "city", "last_lsn", "updated_at", "op"]
 
-
-def _upsert(current: DataFrame, newest: DataFrame, key: str, version: str) -> DataFrame:
-    """Rows of ``current`` not superseded, plus rows of ``newest`` (one per
-    key) that are newer than the stored version or new.
-
-    ``current`` is joined to the small ``newest`` side, which Spark can
-    broadcast, so the large table is scanned but never shuffled.  Ties keep
-    the stored row.
-    """
-    incoming = newest.select(F.col(key).alias("_k"), F.col(version).alias("_v"))
-    probe = current.join(incoming, current[key] == incoming["_k"], "left")
-    kept = probe.filter(F.col("_v").isNull() | (F.col(version) >= F.col("_v"))).select(*current.columns)
-    blocked = probe.filter(F.col("_v").isNotNull() & (F.col(version) >= F.col("_v"))).select(F.col(key).alias("_k"))
-    fresh = newest.join(blocked, newest[key] == blocked["_k"], "left_anti")
-    return kept.unionByName(fresh.select(*current.columns))
-
-
-def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, version: str) -> DataFrame:
-    """Upsert ``batch`` into ``current``: per key the row with the greatest
-    ``version`` wins, so a late, older version changes nothing.  Rows with a
-    NULL key are not merged."""
-    newest = latest_by_key(batch, [key], version)
-    if current is None:
-        return newest
-    return _upsert(current, newest.select(*current.columns), key, version)
-
-
-def change_state(changes: DataFrame) -> DataFrame:
-    """Per customer the effect of its highest-lsn change, deletes kept as
-    tombstones (``op = 'D'``) so that a late, lower-lsn change cannot revive
-    a deleted customer when states are merged again."""
-    last = latest_by_key(changes, ["customer_id"], "lsn")
-    return last.select(
-        "customer_id", "name", "tier", "city",
-        F.col("lsn").alias("last_lsn"), F.col("commit_ts").alias("updated_at"), "op",
-    )
-
-
-def merge_changes(state: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Merge a batch of changes into a state (with tombstones) by customer_id;
-    redelivered or older changes (lsn at or below the stored one) do nothing."""
-    new = change_state(changes).select(*CUSTOMER_STATE_COLUMNS)
-    if state is None:
-        return new
-    return _upsert(state.select(*CUSTOMER_STATE_COLUMNS), new, "customer_id", "last_lsn")
-
-
-def live(state: DataFrame) -> DataFrame:
-    """Customers present after their last change (tombstones removed)."""
-    return state.filter(F.col("op").isNull() | (F.col("op") != "D")).select(
-        "customer_id", "name", "tier", "city", "last_lsn", "updated_at"
-    )
+def newest_changes(changes: DataFrame) -> DataFrame:
+    """Per customer the change with the highest lsn, deletes included, so that
+    a late change with a lower lsn can't revive a deleted customer."""
+    return latest_by_key(changes, ["customer_id"], "lsn")
 
 
 def current_customers(changes: DataFrame) -> DataFrame:
     """The current customer table from a replicated change log."""
-    return live(change_state(changes))
+    return newest_changes(changes).filter(F.col("op").isNull() | (F.col("op") != "D")).select(
+        "customer_id", "name", "tier", "city", F.col("lsn").alias("last_lsn"), F.col("commit_ts").alias("updated_at"))

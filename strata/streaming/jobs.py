@@ -4,12 +4,15 @@ resulting table."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.functions.text import PRICE, plain_decimal
 from strata.operators import changes as chg
+from strata.operators.dedup import keep_first, latest_by_key
 from strata.plans import questions as qa
 from strata.session import path_exists
 from strata.streaming import snapshots as snap
@@ -45,69 +48,53 @@ def ingest_incremental(spark: SparkSession, landing: str, bronze: str, schema, c
     return spark.read.schema(schema).parquet(bronze)
 
 
-class _SnapshotMerge:
-    """foreachBatch merge: new version = merge(previous version, batch)."""
+def _newest_rows(spark: SparkSession, landing: str, schema, table: str, checkpoint: str,
+                 newest: Callable[[DataFrame], DataFrame], files_per_batch: int | None) -> DataFrame:
+    """Add to ``table`` the rows that ``newest`` keeps of each micro-batch; returns all rows added so far."""
+    stream = landed(spark, landing, schema, files_per_batch)
 
-    def __init__(self, spark: SparkSession, root: str, merge):
-        self.spark = spark
-        self.root = root
-        self.merge = merge
-        self.written: list[int] = []
+    def add(batch: DataFrame, batch_id: int) -> None:
+        snap.write_version(newest(batch), table, batch_id)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        previous = snap.read_latest(self.spark, self.root, below=batch_id)
-        merged = self.merge(previous, batch)
-        snap.write_version(merged, self.root, batch_id)
-        # Versions older than the one just superseded, written by this run, are no longer read.
-        for v in [v for v in self.written if v < batch_id][:-1]:
-            snap.remove_version(self.spark, self.root, v)
-            self.written.remove(v)
-        self.written.append(batch_id)
+    _run(stream.writeStream.foreachBatch(add), checkpoint)
+    return snap.read_versions(spark, table, stream.schema)
 
 
-def _merged_table(spark: SparkSession, landing: str, schema, root: str, checkpoint: str, merge,
-                  files_per_batch: int | None) -> DataFrame:
-    stream = landed(spark, landing, schema, files_per_batch)
-    _run(stream.writeStream.foreachBatch(_SnapshotMerge(spark, root, merge)), checkpoint)
-    latest = snap.read_latest(spark, root)
-    if latest is None:  # nothing landed yet: the merge of no batches
-        latest = merge(None, spark.createDataFrame([], stream.schema))
-    return latest
+def newest_listings(feed: DataFrame) -> DataFrame:
+    """The latest version of each listing; rows without a listing_id are left out."""
+    return latest_by_key(feed, ["listing_id"], "updated_at")
 
 
 def stream_listings_latest(spark: SparkSession, landing: str, schema, table: str, checkpoint: str,
                            files_per_batch: int | None = None) -> DataFrame:
-    """Upsert each micro-batch of listings into the current table by listing_id."""
-    def merge(previous, batch):
-        return chg.merge_latest(previous, batch, "listing_id", "updated_at")
-
-    return _merged_table(spark, landing, schema, table, checkpoint, merge, files_per_batch)
+    """The current listings.  A micro-batch adds only its own newest rows; the
+    latest version of each listing is chosen on reading."""
+    return newest_listings(_newest_rows(spark, landing, schema, table, checkpoint, newest_listings, files_per_batch))
 
 
 def stream_customer_cdc(spark: SparkSession, landing: str, schema, table: str, checkpoint: str,
                         files_per_batch: int | None = None) -> DataFrame:
-    """Apply each micro-batch of replicated changes to the customer state;
-    the state keeps deletes as tombstones, the result shows live customers."""
-    state = _merged_table(spark, landing, schema, table, checkpoint, chg.merge_changes, files_per_batch)
-    return chg.live(state)
+    """The current customers from replicated changes.  A micro-batch adds only
+    its newest change per customer, deletes included."""
+    return chg.current_customers(_newest_rows(spark, landing, schema, table, checkpoint, chg.newest_changes, files_per_batch))
 
 
 def stream_brand_intake(spark: SparkSession, landing: str, schema, table: str, checkpoint: str,
                         files_per_batch: int | None = None) -> DataFrame:
     """Running per-brand totals.  Spark keeps the aggregation state in the
-    checkpoint; every micro-batch writes the updated totals as a version."""
+    checkpoint; every micro-batch adds the totals that it changed."""
     stream = landed(spark, landing, schema, files_per_batch)
     price = plain_decimal(F.col("selling_price"), PRICE)
     totals = stream.groupBy(F.trim("brand").alias("brand")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count(price).alias("priced"), F.sum(price).alias("total_selling")
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        snap.write_version(batch, table, batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        snap.write_version(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table, batch_id)
 
-    _run(totals.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
-    latest = snap.read_latest(spark, table)
-    return latest if latest is not None else spark.createDataFrame([], totals.schema)
+    _run(totals.writeStream.outputMode("update").foreachBatch(add), checkpoint)
+    changed = snap.read_versions(spark, table, StructType(totals.schema.fields).add("batch_id", "long"))
+    return keep_first(changed, ["brand"], [F.col("batch_id").desc()]).drop("batch_id")
 
 
 def stream_failed_stage_alerts(spark: SparkSession, landing: str, schema, alerts: str, checkpoint: str,

@@ -1,53 +1,52 @@
-"""Versioned snapshots written by micro-batches.
+"""Tables kept as the rows that each micro-batch changed.
 
-A micro-batch that replaces a whole table writes version ``v=<batch id>``;
-readers take the newest complete version.  A replayed batch (after a crash
-between writing and committing) rewrites its own version from the version
-before it, so the result is the same however often a batch runs.
+A micro-batch writes only its own rows, as version ``v=<batch id>``; readers
+choose the newest row per key over all versions.  A replayed batch (after a
+crash between writing and committing) replaces its own version, so the table
+is the same however often a batch runs.  ``compact`` bounds what readers scan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from strata.session import path_exists
 
 
-def _fs(spark: SparkSession, root: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete versions below ``root`` (those with a success marker), ascending."""
+def _complete(spark: SparkSession, root: str, kind: str) -> list[int]:
+    """Numbers of the folders ``<kind>=<number>`` that have a success marker, ascending."""
     if not path_exists(spark, root):
         return []
-    fs, p = _fs(spark, root)
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [s.getPath() for s in fs.listStatus(path(root)) if s.getPath().getName().startswith(f"{kind}=")]
+    return sorted(int(p.getName().split("=")[1]) for p in found if fs.exists(path(p, "_SUCCESS")))
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root}/v={version:012d}"
+def _folder(root: str, kind: str, number: int) -> str:
+    return f"{root}/{kind}={number:012d}"
 
 
-def read_latest(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
-    """The newest complete version (optionally older than ``below``), or None."""
-    vs = [v for v in versions(spark, root) if below is None or v < below]
-    return spark.read.parquet(version_path(root, vs[-1])) if vs else None
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    """Write the rows that one micro-batch changed."""
+    df.write.mode("overwrite").parquet(_folder(root, "v", version))
 
 
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(root, version))
+def read_versions(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The rows of all versions; those up to the last compaction come from it."""
+    bases = _complete(spark, root, "base")[-1:]
+    later = [v for v in _complete(spark, root, "v") if not bases or v > bases[0]]
+    folders = [_folder(root, "base", b) for b in bases] + [_folder(root, "v", v) for v in later]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def remove_version(spark: SparkSession, root: str, version: int) -> None:
-    """Delete one version folder that this job wrote earlier in the same run."""
-    fs, _ = _fs(spark, root)
-    fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(version_path(root, version)), True)
+def compact(spark: SparkSession, root: str, schema: StructType, newest: Callable[[DataFrame], DataFrame]) -> None:
+    """Write the rows that ``newest`` keeps of all versions in one folder, which
+    readers take instead of them.  May run beside the stream.  The versions
+    stay, for readers that have begun with them."""
+    done = _complete(spark, root, "v")
+    if done:
+        newest(read_versions(spark, root, schema)).write.mode("overwrite").parquet(_folder(root, "base", done[-1]))

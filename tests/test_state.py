@@ -1,10 +1,18 @@
+from functools import reduce
+
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata import jobs
+from strata.operators import changes as chg
 from strata.plans import customers as cust
 from strata.plans import runlog as rl
+from strata.session import fresh_folder
 from strata.sources import landing as land
-from tests.oracle import assert_same, duck
+from strata.streaming import snapshots as snap
+from strata.streaming.jobs import newest_listings
+from tests.oracle import assert_same, duck, spark_rows
 
 CASES = [
     ("customer_current_state", cust.CURRENT_CUSTOMERS_SQL),
@@ -31,27 +39,37 @@ def test_state_job_matches_sql(spark, request, which, name, sql):
     assert_same(getattr(jobs, name)(spark, data_dir), duck(data_dir), sql)
 
 
-def test_upserts_in_any_batches_equal_one_pass(spark, sf):
-    from pyspark.sql import functions as F
-
-    from strata.operators import changes as chg
-
+def test_newest_rows_of_any_batches_equal_one_pass(spark, sf):
     feed = spark.read.parquet(f"{sf}/phone_listings.parquet")
-    want = {tuple(r) for r in chg.merge_latest(None, feed, "listing_id", "updated_at").collect()}
-    # Apply in three arrival batches, the last one holding the oldest rows (late arrivals).
-    t = F.col("received_at")
-    parts = [feed.filter(t >= F.lit("2026-04-01").cast("timestamp")),
-             feed.filter((t >= F.lit("2026-02-01").cast("timestamp")) & (t < F.lit("2026-04-01").cast("timestamp"))),
-             feed.filter(t < F.lit("2026-02-01").cast("timestamp"))]
-    current = None
-    for p in parts:
-        current = chg.merge_latest(current, p, "listing_id", "updated_at").checkpoint(eager=True)
-    assert {tuple(r) for r in current.collect()} == want
+    month = F.month("received_at")
+    # Three arrival batches, the last one holding the oldest rows (late arrivals).
+    parts = [feed.filter(month >= 4), feed.filter(month.isin(2, 3)), feed.filter((month < 2) | month.isNull())]
+    got = newest_listings(reduce(DataFrame.union, map(newest_listings, parts)))
+    assert spark_rows(got) == spark_rows(newest_listings(feed))
 
     changes = spark.read.parquet(f"{sf}/customer_replica.parquet")
-    whole = {tuple(r) for r in chg.live(chg.merge_changes(None, changes)).collect()}
-    state = None
-    for lo, hi in ((2, 3), (0, 1), (1, 2)):
-        part = changes.filter((F.pmod(F.col("lsn"), F.lit(3)) >= lo) & (F.pmod(F.col("lsn"), F.lit(3)) < hi))
-        state = chg.merge_changes(state, part).checkpoint(eager=True)
-    assert {tuple(r) for r in chg.live(state).collect()} == whole
+    parts = [chg.newest_changes(changes.filter(F.pmod("lsn", F.lit(3)) == k)) for k in (2, 0, 1)]
+    assert spark_rows(chg.current_customers(reduce(DataFrame.union, parts))) == spark_rows(chg.current_customers(changes))
+
+
+def test_a_table_of_versions_reads_alike_after_a_replay_and_compaction(spark):
+    table = fresh_folder(spark, "versions")
+    day = "timestamp'2026-01-0{} 00:00:00'"
+    rows = [spark.sql(f"SELECT {key} AS listing_id, {day.format(at)} AS updated_at, '{text}' AS brand")
+            for key, at, text in ((1, 1, "old"), (2, 1, "two"), (1, 2, "new"), (2, 3, "last"))]
+    schema = rows[0].schema
+
+    def current():
+        return sorted((r["listing_id"], r["brand"]) for r in newest_listings(snap.read_versions(spark, table, schema)).collect())
+
+    assert current() == []
+    snap.compact(spark, table, schema, newest_listings)
+    snap.write_version(rows[0].union(rows[1]), table, 0)
+    for _ in range(2):
+        snap.write_version(rows[2], table, 1)
+    assert current() == [(1, "new"), (2, "two")]
+    snap.compact(spark, table, schema, newest_listings)
+    assert snap.read_versions(spark, table, schema).count() == 2
+    assert current() == [(1, "new"), (2, "two")]
+    snap.write_version(rows[3], table, 2)
+    assert current() == [(1, "new"), (2, "last")]
