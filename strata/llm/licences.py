@@ -43,19 +43,41 @@ SPELLINGS = {"licence": "license", "sub license": "sublicense", "non infringemen
              "organisation": "organization", "favour": "favor", "whilst": "while", "per cent": "percent"}
 
 
-def canonical(text: Column) -> Column:
-    """A text as lower-case words alone, without copyright lines and spelling variants."""
-    plain = F.regexp_replace(text, r"(?im)^[^\p{L}\n]*(copyright\b|©)[^\n]*(\(c\)|©|\d{4})[^\n]*$|^\s*all rights reserved\.?\s*$", "")
-    plain = F.trim(F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}]+", " "))
+def canonical_lines(text: Column) -> Column:
+    """The lines of a text as lower-case words alone, copyright lines as empty ones."""
+    def plain(line: Column) -> Column:
+        # Few lines name a copyright, and looking for the word costs less than the pattern.
+        named = line.contains("copyright") | line.contains("©") | line.contains("all rights reserved")
+        notice = r"^[^\p{L}]*(copyright\b|©).*(\(c\)|©|\d{4}).*$|^\s*all rights reserved\.?\s*$"
+        return F.when(named & line.rlike(notice), "").otherwise(F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " ")))
+    return F.transform(F.split(F.lower(text), "\n"), plain)
+
+
+def usual_spelling(plain: Column) -> Column:
+    """Lower-case words with one spelling for each variant."""
     for variant, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(variant), F.lit(usual))
     return plain
 
 
+def digests(docs: DataFrame) -> DataFrame:
+    """Replace ``text`` with one row for the whole text (``whole`` is true) and
+    one for each of its lines, each with the ``digest`` of its canonical form.
+    What has no words has no row."""
+    kept = [c for c in docs.columns if c != "text"]
+    lines = docs.select(*kept, F.array_remove(canonical_lines(F.col("text")), "").alias("lines"))
+    one = F.array(F.struct(F.lit(True).alias("whole"), F.array_join("lines", " ").alias("plain")))
+    each = F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"), line.alias("plain")))
+    parts = lines.select(*kept, F.inline(F.concat(one, each))).filter("plain != ''")
+    # Never NULL, so that a join adds no test that computes the digest once more.
+    digest = F.coalesce(F.sha2(usual_spelling(F.col("plain")), 256), F.lit(""))
+    return parts.select(*kept, "whole", digest.alias("digest"))
+
+
 def known_digests(spark: SparkSession, known: Mapping[str, list[str]] = KNOWN) -> DataFrame:
     """One row per known text: ``digest`` and ``licence``."""
     rows = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, texts in known.items() for text in texts])
-    return spark.range(1).select(F.inline(rows)).select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "licence").distinct()
+    return digests(spark.range(1).select(F.inline(rows))).filter("whole").select("digest", "licence").distinct()
 
 
 def find_licences(docs: DataFrame, known: Mapping[str, list[str]] = KNOWN, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -66,10 +88,7 @@ def find_licences(docs: DataFrame, known: Mapping[str, list[str]] = KNOWN, key:
     name).  Repeated keys are reported together; NULL and empty texts match
     nothing.
     """
-    t = text_of(text)
-    lines = F.transform(F.split(t, "\n"), lambda line: F.struct(F.lit(False).alias("whole"), line.alias("part")))
-    parts = docs.select(column(key).alias("doc_id"), F.inline(F.concat(F.array(F.struct(F.lit(True).alias("whole"), t.alias("part"))), lines)))
-    found = parts.select("doc_id", "whole", F.sha2(canonical(F.col("part")), 256).alias("digest"))
+    found = digests(docs.select(column(key).alias("doc_id"), text_of(text).alias("text")))
     # The known texts are a fixed list of the caller's.
     found = found.join(F.broadcast(known_digests(docs.sparkSession, known)), "digest")
     return found.groupBy("doc_id").agg(F.min(F.when(F.col("whole"), F.col("licence"))).alias("licence"),
