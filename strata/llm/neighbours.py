@@ -163,9 +163,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_i
     asked = written(questions.select("class", "vec", F.explode(leaves_for("vec")).alias("leaf")), "visits")
     pieces = filed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).join(
         asked.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts")), "leaf")
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
-    here = filed.join(pieces, "leaf").withColumn("block", F.pmod("class", "blocks")).withColumn("part", every("parts"))
-    there = asked.join(pieces, "leaf").withColumn("part", F.pmod("class", "parts")).withColumn("block", every("blocks"))
+    part, block = (F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1)) for n in ("parts", "blocks"))
+    here = filed.join(pieces, "leaf").withColumn("block", F.pmod("class", "blocks")).withColumn("part", part)
+    there = asked.join(pieces, "leaf").withColumn("part", F.pmod("class", "parts")).withColumn("block", block)
 
     def compare(queries: pa.Table, stored: pa.Table) -> pa.Table:
         out = {"class": [], "score": [], "ids": []}

@@ -91,6 +91,19 @@ def test_licences_match_in_any_layout(spark):
     assert {r["doc_id"]: (r["licence"], r["notices"]) for r in rows} == {2: ("MIT", []), 3: (None, ["MIT"])}
 
 
+def test_licences_ignore_copyright_lines_and_spelling(spark):
+    isc = licences.KNOWN["ISC"][0]
+    texts = [
+        f"© 2019-2021 Some One\r\nAll rights reserved.\r\n{isc}\r\n",
+        isc.replace("THE SOFTWARE", "THE\n\n*software*"),
+        licences.KNOWN["MIT"][0].replace("sublicense", "sub\nlicence"),
+        f"{isc}\nAnd something else.",
+        "Copyright 2020 Some One\n\n...",
+    ]
+    rows = licences.find_licences(documents(spark, texts)).collect()
+    assert {r["doc_id"]: r["licence"] for r in rows} == {0: "ISC", 1: "ISC", 2: "MIT"}
+
+
 def test_rule_counts_against_plain_python(spark, odd_texts):
     texts = [None, "a b c a b c", "a a a a", "x\nx\n \n \ny", "# $ a*"] + odd_texts
     got = {r["doc_id"]: r for r in rules.judged(documents(spark, texts), spark.createDataFrame([], "doc_id long")).collect()}
