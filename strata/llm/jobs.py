@@ -108,8 +108,6 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_summary(docs: DataFrame) -> DataFrame:
     """Encode the texts, decode them again, and give ``doc_id`` with counts and digests."""
-    model = vocabulary(PIECE_MODEL)
-    coded = docs.select("doc_id", pieces.encoded(model).alias("ids"))
-    coded = coded.select("doc_id", "ids", pieces.decoded(model, F.col("ids")).alias("decoded"))
+    coded = docs.select("doc_id", pieces.round_trip(vocabulary(PIECE_MODEL)).alias("coded")).select("doc_id", "coded.ids", "coded.decoded")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

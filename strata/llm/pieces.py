@@ -13,24 +13,28 @@ import codecs
 import heapq
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from strata.llm.frames import text_of
 
 #: The character that stands for a space in pieces.
 SPACE = "▁"
 #: Encoded words kept per process, to be dropped all together when there are more.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 #: A word of more characters is merged by itself.
 LONG_WORD = 2000
 #: Characters of words encoded at once.
 ROUND_CHARS = 1 << 20
+#: Bytes of texts encoded at once (about), whatever the number of texts in a batch.
+SLICE_BYTES = 1 << 21
 
 _NONE = np.int32(2**31 - 1)
 _SAMPLE = "  Aa b\n\nc \t d.  1é　ﬁ ① \x00é "
@@ -88,7 +92,6 @@ class PieceCoder:
         breaks = "" if "\n" in "".join(ids) else "\n"
         self._words = re.compile(f" *[^ {breaks}]+| +" + "|\n" * bool(breaks))
         self._forget()
-        self._table = {key: (int(r), int(i)) for (key, i), r in zip(pairs, self._rank, strict=True)}
         contents = [b"" if i in special else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         for b, i in enumerate(byte_ids):
             contents[i] = bytes([b])
@@ -133,6 +136,11 @@ class PieceCoder:
         order = np.argsort(np.concatenate([w for _, w in done]), kind="stable")
         return np.concatenate([s for s, _ in done])[order], np.concatenate([w for _, w in done])[order]
 
+    @cached_property
+    def _table(self) -> dict[int, tuple[int, int]]:
+        """The rank of each pair and the piece it makes; only very long words need it."""
+        return dict(zip(self._pairs.tolist(), zip(self._rank.tolist(), self._made.tolist(), strict=True), strict=True))
+
     def _merge_long(self, symbols: np.ndarray) -> np.ndarray:
         """Merge one very long word pair by pair: rounds over all of it would
         take time with the square of its length."""
@@ -221,23 +229,41 @@ def load_coder(model: bytes) -> PieceCoder:
     return PieceCoder(model)
 
 
+def _encoded_slices(coder: PieceCoder, batches: Iterator[pa.Array]) -> Iterator[list[np.ndarray]]:
+    """The ids of all texts, in order, a few texts at a time."""
+    for batch in batches:
+        sizes = pc.binary_length(batch).to_numpy(zero_copy_only=False).astype(np.int64)
+        part = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+        for first, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]):
+            yield coder.encode(batch[first:end].to_pylist())
+
+
+def _listed(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, dtype=np.int32), *ids])))
+
+
 def encoded(model: bytes, text: str = "text") -> Column:
     """The piece ids of each text as an array; empty for NULL and empty texts."""
     @F.arrow_udf(ArrayType(IntegerType()))
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = load_coder(model)
-        for batch in batches:
-            found = []
-            for at in range(0, len(batch), 1000):
-                found += coder.encode(batch[at:at + 1000].to_pylist())
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            values = np.concatenate(found) if found else np.empty(0, dtype=np.int32)
-            del found
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+        yield from map(_listed, _encoded_slices(load_coder(model), batches))
 
     return ids(text_of(text))
 
 
+def round_trip(model: bytes, text: str = "text") -> Column:
+    """A struct of the piece ids of each text (``ids``) and the text decoded
+    from them (``decoded``), made in one pass by one Python process per task."""
+    @F.arrow_udf(StructType([StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())]))
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = load_coder(model)
+        for ids in _encoded_slices(coder, batches):
+            yield pa.StructArray.from_arrays([_listed(ids), pa.array(map(coder.decode, ids), pa.string())], ["ids", "decoded"])
+
+    return both(text_of(text))
+
+
 def decoded(model: bytes, ids: Column) -> Column:
     """The text of each array of piece ids; empty for NULL."""
     @F.arrow_udf(StringType())
