@@ -104,6 +104,27 @@ def test_licences_ignore_copyright_lines_and_spelling(spark):
     assert {r["doc_id"]: r["licence"] for r in rows} == {0: "ISC", 1: "ISC", 2: "MIT"}
 
 
+def test_licences_known_by_whole_files_headings_and_notices(spark):
+    apache, gpl, mit, bsd = licences.published("Apache-2.0"), licences.published("GPL-2.0"), licences.KNOWN["MIT"][0], licences.KNOWN["BSD-3-Clause"][0]
+    texts = {
+        "Apache-2.0": [apache, apache[:apache.index("APPENDIX")], apache.replace("[yyyy] [name of copyright owner]", "2020 Some One")],
+        "GPL-2.0": [gpl, gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA")],
+        "MIT": [f"The MIT License (MIT)\n\nCopyright (c) 2020 Some One\n\n{mit}"],
+        "BSD-3-Clause": [f"BSD 3-Clause License\n\n{bsd}", bsd.replace("the copyright holder nor", "Some One Inc. nor")],
+    } | {name: [licences.published(name)] for name in ("GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0")}
+    expected = [(name, text) for name, listed in texts.items() for text in listed]
+    rows = licences.find_licences(documents(spark, [text for _, text in expected])).collect()
+    assert {r["doc_id"]: r["licence"] for r in rows} == {i: name for i, (name, _) in enumerate(expected)}
+    notices = [
+        '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance with the License.\nx = 1',
+        " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+        " * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.",
+        "A program under a licence of its own.",
+    ]
+    rows = licences.find_licences(documents(spark, notices)).collect()
+    assert {r["doc_id"]: (r["licence"], r["notices"]) for r in rows} == {0: (None, ["Apache-2.0"]), 1: (None, ["GPL-3.0"])}
+
+
 def test_rule_counts_against_plain_python(spark, odd_texts):
     texts = [None, "a b c a b c", "a a a a", "x\nx\n \n \ny", "# $ a*"] + odd_texts
     got = {r["doc_id"]: r for r in rules.judged(documents(spark, texts), spark.createDataFrame([], "doc_id long")).collect()}
