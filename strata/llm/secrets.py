@@ -4,6 +4,8 @@ Patterns find labelled secrets, access keys and long hexadecimal runs.  Keys
 and signed tokens are also found by what they are: base64 or hexadecimal
 candidates are decoded and reported only if they parse, as nested ASN.1
 lengths of a private key, as an OpenSSH key or as a token with a JSON header.
+Base64 may be wrapped over lines, have its line breaks escaped, and hold a key
+file or base64 in turn.
 """
 
 from __future__ import annotations
@@ -29,10 +31,14 @@ _SPANS = ArrayType(StructType([StructField("kind", StringType()), StructField("s
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+_PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s\\]+)-----END \1-----")
 _JWT = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
-# A DER sequence begins with byte 0x30: "M" in base64, "30" in hexadecimal.
-_DER64 = re.compile(r"(?<![A-Za-z0-9+/])M[A-Za-z0-9+/]{39,}={0,2}")
+#: The first line of base64, the break before a further one, and that line.
+_BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/\\])|(?<=\\[nrt])|(?<=\\)(?![nrt]))[A-Za-z0-9+/]{40,}={0,2}")
+_BREAK = re.compile(r"(?:\\+r)?\\+n[\x20\t]*|\r?\n[\x20\t]*")
+_FURTHER = re.compile(r"[A-Za-z0-9+/]+={0,2}(?![A-Za-z0-9+/=]|[\x20\t]*[^\s\\\"'<,;)}\]])")
+_ESCAPED_BREAK = re.compile(r"\\+[nrt]|\\")
+# A DER sequence begins with byte 0x30.
 _DERHEX = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
 
 _INTEGER, _OCTETS, _SEQUENCE = 0x02, 0x04, 0x30
@@ -77,13 +83,57 @@ def is_private_key(data: bytes) -> bool:
 
 def _decoded(text: str, alphabet: bytes | None = None) -> bytes:
     """Base64 with or without padding; empty if it isn't base64."""
-    text = "".join(text.split()).rstrip("=")
+    text = "".join((_ESCAPED_BREAK.sub("", text) if "\\" in text else text).split()).rstrip("=")
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), altchars=alphabet, validate=True)
     except binascii.Error:
         return b""
 
 
+def _holds_key(data: bytes, nested: int = 1) -> bool:
+    """Whether bytes are a private key, a text with one in PEM armour, or base64 of either."""
+    if is_private_key(data):
+        return True
+    if not data or not data.isascii():
+        return False
+    text = data.decode("ascii")
+    return any(is_private_key(_decoded(m[2])) for m in _PEM.finditer(text)) or (nested > 0 and _holds_key(_decoded(text), nested - 1))
+
+
+def _sequence_size(head: bytes) -> int:
+    """Bytes of the DER sequence that begins with ``head``; 0 if none does."""
+    if len(head) < 6 or head[0] != _SEQUENCE:
+        return 0
+    width = head[1] & 0x7F if head[1] & 0x80 else 0
+    return 2 + width + (int.from_bytes(head[2:2 + width], "big") if width else head[1]) if width <= 4 else 0
+
+
+def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    """The spans of base64 that decodes to a private key, on one line or several of equal width."""
+    at = 0
+    while first := _BASE64.search(text, at):
+        lines, width = [first.span()], len(first[0])
+        while not text.endswith("=", *lines[-1]) and lines[-1][1] - lines[-1][0] == width:
+            gap = _BREAK.match(text, lines[-1][1])
+            further = gap and _FURTHER.match(text, gap.end())
+            if not further or len(further[0]) > width:
+                break
+            lines.append(further.span())
+        at, i = lines[-1][1], 0
+        while i < len(lines):
+            head = _decoded(text[lines[i][0]:lines[i][1]][:40])
+            size = _sequence_size(head)
+            # A sequence says how long it is; other keys reach to the end of the lines.
+            n = -(-4 * -(-size // 3) // width) if size else len(lines) - i
+            ends = [i + n] if size or head.startswith((b"openssh-key-v1", b"-----BEGIN ")) else []
+            if i == 0:
+                ends += [len(lines), len(lines) - 1, 1]
+            end = next((e for e in dict.fromkeys(ends) if i < e <= len(lines) and _holds_key(_decoded("".join(text[a:b] for a, b in lines[i:e])))), 0)
+            if end:
+                yield lines[i][0], lines[end - 1][1]
+            i = end or i + 1
+
+
 def _is_token(header: str, claims: str) -> bool:
     """Whether the header of a signed token names an algorithm and its claims are an object."""
     try:
@@ -101,7 +151,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if "-----BEGIN " in text:
         spans += [("pem", *m.span()) for m in _PEM.finditer(text) if is_private_key(_decoded(m[2]))]
-    spans += [("der", *m.span()) for m in _DER64.finditer(text) if is_private_key(_decoded(m[0]))]
+    spans += [("der", *span) for span in _encoded_keys(text)]
     spans += [("der", *m.span()) for m in _DERHEX.finditer(text) if is_private_key(bytes.fromhex(m[0][:len(m[0]) & ~1]))]
     if "eyJ" in text:
         spans += [("jwt", *m.span()) for m in _JWT.finditer(text) if _is_token(m[1], m[2])]

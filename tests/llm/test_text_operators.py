@@ -78,6 +78,25 @@ def test_secrets_are_confirmed_by_their_structure():
     assert secrets.find_secrets("é Password = 'abcdefgh' AKIAABCDEFGHIJKL token: short") == [("assign", 2, 22), ("access", 24, 40)]
 
 
+def test_keys_are_found_in_any_wrapping():
+    # The keys are made up for the test: their numbers are random bytes.
+    rng = random.Random(7)
+    key = der(0x30, der(2, b"\0"), *[der(2, rng.randbytes(60)) for _ in range(8)])
+    encode = lambda data: base64.b64encode(data).decode()
+    wrap = lambda text, by="\n", width=64: by.join(text[i:i + width] for i in range(0, len(text), width))
+    pem = f"-----BEGIN RSA PRIVATE KEY-----\n{wrap(encode(key))}\n-----END RSA PRIVATE KEY-----\n"
+    ssh = encode(b"openssh-key-v1\0" + rng.randbytes(200))
+    found = lambda text: [(k, text[a:b]) for k, a, b in secrets.find_secrets(text) if k in ("pem", "der")]
+    escaped = json.dumps({"type": "service_account", "private_key": pem})
+    assert found(escaped) == [("pem", json.dumps(pem.strip())[1:-1]), ("der", wrap(encode(key), "\\n"))]
+    for candidate in (encode(pem.encode()), wrap(encode(pem.encode()), "\n  ", 76), ssh, wrap(ssh), wrap(encode(key)), wrap(encode(key), "\r\n", 76),
+                      encode(encode(key).encode()), encode(encode(pem.encode()).encode()), encode(escaped.encode())):
+        assert found(f"data: {candidate}\nAnother line of text") == [("der", candidate)]
+    for clean in (rng.randbytes(600), b"plain words " * 30, key[:-9]):
+        assert found(f"data: {encode(clean)}\n{wrap(encode(clean))}\n") == []
+    assert found(f"{wrap(encode(key))}\n\n{wrap(encode(key))}\n") == [("der", wrap(encode(key)))] * 2
+
+
 def test_masking_leaves_clean_texts_alone(spark):
     docs = documents(spark, [None, "", "plain", "a token=abcdefgh1 b AKIAABCDEFGHIJKL c", "secret: AKIAABCDEFGHIJKL"])
     out = secrets.masked(docs)
