@@ -12,10 +12,11 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.llm import licences, mixing, neighbours, overlap, pieces, quality, rules, secrets, sharding, tokens
 from strata.llm.frames import text_of
-from strata.session import read_table
+from strata.session import fresh_folder, read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 TOKENIZER = "byte_bpe_50k.json"
@@ -66,11 +67,14 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A random shard and slot for every document, with row counts level."""
+    """Write all documents to shuffled shards with level row counts, and list
+    what the shards hold: each document's shard, slot, size and checksum."""
+    docs, folder = read_table(spark, data_dir, "documents"), fresh_folder(spark, "shards")
     size = F.octet_length(text_of()).cast("long") + sharding.ROW_BYTES
-    docs = read_table(spark, data_dir, "documents").select("doc_id", size.alias("size"), F.crc32(text_of()).alias("text_crc32"))
-    placed = sharding.shuffled(docs, SHARDS, row_bytes=F.col("size"))
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    sharding.write_shards(docs, folder, SHARDS, row_bytes=size)
+    schema = StructType([docs.schema["doc_id"], docs.schema["text"]]).add("slot", "long").add("shard", "integer")
+    return spark.read.schema(schema).parquet(folder).select(
+        "doc_id", size.alias("size"), F.crc32(text_of()).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

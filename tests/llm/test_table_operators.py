@@ -1,13 +1,14 @@
 """Operators over whole tables, against brute force on small made-up rows."""
 
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm import mixing, neighbours, overlap, sharding
+from strata.llm import jobs, mixing, neighbours, overlap, sharding
 from strata.llm.components import components
 
 DOCS = "doc_id long, text string, source string, shard string, `position` int"
@@ -131,6 +132,18 @@ def test_shards_are_level_and_gapless(spark, tmp_path, n):
         assert spark.read.parquet(str(tmp_path / "out")).count() == n
 
 
+def test_shard_plan_lists_the_documents_written(spark, tmp_path, monkeypatch):
+    texts = {i: None if i == 3 else f"text {i}é" for i in range(100)}
+    documents(spark, [(i, t, "web") for i, t in texts.items()]).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(jobs, "fresh_folder", lambda _, label: str(tmp_path / label))
+    rows = jobs.shard_plan(spark, str(tmp_path)).collect()
+    raw = {i: (t or "").encode() for i, t in texts.items()}
+    assert {r["doc_id"]: (r["size"], r["text_crc32"]) for r in rows} == {i: (len(t) + sharding.ROW_BYTES, zlib.crc32(t)) for i, t in raw.items()}
+    shards = spark.read.parquet(str(tmp_path / "shards")).collect()
+    assert {r["doc_id"]: r["text"] for r in shards} == texts
+    assert {(r["doc_id"], r["shard"], r["slot"]) for r in shards} == {(r["doc_id"], r["shard"], r["slot"]) for r in rows}
+
+
 def test_neighbours_reach_recall_and_break_ties(spark):
     rng = np.random.default_rng(6)
     vectors = rng.standard_normal((3000, 16)).astype("float32").astype(float)
