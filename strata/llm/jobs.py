@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.llm import licences, mixing, neighbours, overlap, pieces, quality, rules, secrets, sharding, tokens
+from strata.llm import audit, licences, mixing, neighbours, overlap, pieces, quality, rules, secrets, sharding, tokens, urls
 from strata.llm.frames import text_of
 from strata.session import fresh_folder, read_table
 
@@ -23,6 +23,9 @@ TOKENIZER = "byte_bpe_50k.json"
 #: A text is over the limit with more tokens.
 TOKEN_LIMIT = 512
 SHARDS = 40
+#: Hosts whose pages are blocked or allowed as a whole, or below a path.
+SITE_RULES = (urls.UrlRule("||net/", "block"), urls.UrlRule("||example.net/en/", "allow"),
+              urls.UrlRule("||example.com/de/", "block"), urls.UrlRule("||org/fr/", "allow"))
 
 
 def vocabulary(name: str, folder: str | None = None) -> bytes:
@@ -115,3 +118,19 @@ def piece_summary(docs: DataFrame) -> DataFrame:
     coded = docs.select("doc_id", pieces.round_trip(vocabulary(PIECE_MODEL)).alias("coded")).select("doc_id", "coded.ids", "coded.decoded")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is blocked for its URL, and by which rule."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return urls.judged(pages, SITE_RULES + urls.DEFAULT_RULES).select("page_id", "host", "path", "rule", "verdict", "pattern")
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source in each of their 120 orders:
+    A few words, B repetition, C capitals, D symbols, E text seen before."""
+    masks = audit.failure_masks(read_table(spark, data_dir, "documents"), audit.text_failures())
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    effects = audit.order_effects(masks.join(labels, "doc_id", "left"), "ABCDE", ["good", "toxic"])
+    return effects.withColumnsRenamed({"lost_good": "good_lost", "lost_toxic": "toxic_lost"})
