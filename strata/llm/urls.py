@@ -96,7 +96,7 @@ def token_frequencies(pages: DataFrame, rules: Iterable[UrlRule], url: str = "ur
         return {}
     wanted = pages.sparkSession.createDataFrame([(w,) for w in words], "token string")
     parts = pages.select(url_parts(url).alias("u")).select(F.explode(_tokens(F.concat("u.host", "u.path", "u.rest"))).alias("token"))
-    return {r["token"]: r["count"] for r in parts.join(wanted, "token").groupBy("token").count().collect()}
+    return {r["token"]: r["count"] for r in parts.join(F.broadcast(wanted), "token").groupBy("token").count().collect()}
 
 
 def rule_index(rules: Iterable[UrlRule], frequencies: Mapping[str, int]) -> list[list[dict]]:
