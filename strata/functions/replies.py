@@ -75,15 +75,13 @@ def runs_sql(action: Column, sql: Column) -> Column:
 
 # --- read-only guard ----------------------------------------------------------
 
-# String literals, quoted identifiers and comments, removed before keywords are examined.
+# String literals, quoted identifiers and comments, removed before words are examined.
 # Possessive, so that a literal of any length needs no stack.
 _LITERALS = r"""(?s)'(?:[^'\\]++|\\.|'')*+'|"(?:[^"\\]++|\\.|"")*+"|`(?:[^`]++|``)*+`|--[^\n]*+|/\*.*?\*/"""
 # A query starts with SELECT, WITH or VALUES, possibly inside parentheses.
 _QUERY_START = r"(?is)^\s*(\(\s*)*(SELECT|WITH|VALUES)\b"
-# The one place where a command can follow a query's beginning is after a WITH list.
-_COMMAND_AFTER_WITH = r"(?is)^\s*WITH\b.*\)\s*(INSERT|UPDATE|DELETE|MERGE)\b"
 # Calls into the JVM, and files named as tables.
-_OUTSIDE = r"(?i)\b(reflect|try_reflect|java_method)\s*\(|\b(parquet|csv|json|orc|text|avro|binaryFile)\s*\.\s*`"
+_OUTSIDE = r"(?i)\b(reflect|try_reflect|java_method)`?\s*\(|\b(parquet|csv|json|orc|text|avro|binaryFile)`?\s*\.\s*`"
 
 
 def statement_of(sql: Column) -> Column:
@@ -93,27 +91,18 @@ def statement_of(sql: Column) -> Column:
     return F.regexp_replace(trimmed, r";$", "")
 
 
-def is_read_only_query(statement: Column) -> Column:
-    """True when the statement is a single query: SELECT, WITH ... SELECT,
-    VALUES or set operations of these, with no second statement and no
-    command after a WITH list.  Words are judged outside literals and comments.
-
-    This is the lexical gate; execution adds a second one by wrapping the
-    statement in ``SELECT * FROM (...)``, which Spark's parser only accepts
-    around a query.
-    """
+def looks_like_query(statement: Column) -> Column:
+    """True when the statement begins as a query does and holds no semicolon
+    outside literals and comments.  Every query passes; what else passes is
+    for Spark's parser to refuse (``strata.plans.sqlrun.judged``)."""
     bare = F.regexp_replace(statement, _LITERALS, " ")
-    return (
-        statement.isNotNull()
-        & bare.rlike(_QUERY_START)
-        & ~bare.contains(";")
-        & ~bare.rlike(_COMMAND_AFTER_WITH)
-    )
+    return statement.isNotNull() & bare.rlike(_QUERY_START) & ~bare.contains(";")
 
 
 def reaches_outside(statement: Column) -> Column:
-    """True when a query calls Java methods or reads files by their path."""
-    return statement.rlike(_OUTSIDE)
+    """True when a query calls Java methods or reads files by their path.
+    String literals and comments don't count; quoted names do."""
+    return F.regexp_replace(statement, f"(`(?:[^`]++|``)*+`)|{_LITERALS}", "$1 ").rlike(_OUTSIDE)
 
 
 def wrap_query(statement: str) -> str:

@@ -383,13 +383,14 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dispatch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route every request: ETL triggers start one medallion run, questions
-    are answered, invalid requests get the refusal reply."""
+    are answered, invalid requests get the refusal reply (also when there is
+    no question)."""
     requests = _requests(spark, data_dir)
     routes = cut_lineage(qa.dispatch_routes(requests))
     if not routes.filter(F.col("route") == "etl").isEmpty():
         med.run_medallion(spark, medallion_config(spark, data_dir), RUN_DATE,
                           landing=read_table(spark, data_dir, "landing_objects"))
-    if not routes.filter(F.col("route") == "query").isEmpty():
+    if not routes.filter(F.col("route") != "etl").isEmpty():
         _answer(spark, data_dir).write.mode("overwrite").parquet(fresh_folder(spark, "answers"))
     return routes
 

@@ -16,10 +16,11 @@ from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.replies import is_read_only_query, parse_reply, reaches_outside, runs_sql, statement_of, wrap_query
+from strata.functions.replies import parse_reply, reaches_outside, runs_sql, statement_of, wrap_query
 from strata.functions.time import utc_date
 from strata.operators import retrieval
 from strata.plans.gold import SERVED_COLUMNS
+from strata.plans.sqlrun import judged
 from strata.session import cut_lineage
 
 log = logging.getLogger(__name__)
@@ -93,9 +94,9 @@ def final_replies(parsed: DataFrame) -> DataFrame:
 
 def guard(parsed: DataFrame) -> DataFrame:
     """Statement and acceptance of every reply that runs SQL."""
-    return parsed.filter("runs_sql").select(
+    return judged(parsed.filter("runs_sql").select(
         "reply_id", "request_id", statement_of(F.col("sql")).alias("statement"),
-    ).withColumn("accepted", is_read_only_query(F.col("statement")))
+    ))
 
 
 def examples_for(requests: DataFrame, bank: DataFrame, k: int = 2) -> DataFrame:
@@ -161,6 +162,7 @@ def build_prompts(requests: DataFrame, bank: DataFrame, k: int = 2, questions_on
 # --- running statements ------------------------------------------------------------
 
 RESULT_SCHEMA = "stmt_id bigint, pos bigint, row map<string,string>, triple string"
+FAILURE_SCHEMA = "stmt_id bigint, failure string"
 # Statements analysed separately, then executed together in one job.
 STATEMENTS_PER_JOB = 16
 # Statements whose plans the Spark driver holds at a time.
@@ -219,7 +221,8 @@ def run_statements(spark: SparkSession, statements: DataFrame, results_path: str
     halves until the failing statements are isolated.  Returns (results,
     failed), the latter with ``stmt_id`` and ``failure``.
     """
-    failed: list[tuple[int, str]] = []
+    failures = f"{results_path}-failures"
+    spark.createDataFrame([], FAILURE_SCHEMA).write.mode("overwrite").parquet(f"{failures}/after=none")
     done = 0
 
     def run_batch(batch: list, name: str) -> list:
@@ -241,17 +244,19 @@ def run_statements(spark: SparkSession, statements: DataFrame, results_path: str
     while todo := [(r["stmt_id"], r["statement"]) for r in islice(waiting, STATEMENTS_AT_ONCE)]:
         with ThreadPoolExecutor(max_workers=STATEMENT_THREADS) as pool:
             frames = list(pool.map(lambda st: (st[0], _result_frame(spark, st[0], st[1])), todo))
-        failed += [(sid, f) for sid, f in frames if isinstance(f, str)]
+        failed = [(sid, f) for sid, f in frames if isinstance(f, str)]
         ready = [(sid, f) for sid, f in frames if not isinstance(f, str)]
         batches = [ready[i:i + STATEMENTS_PER_JOB] for i in range(0, len(ready), STATEMENTS_PER_JOB)]
         with ThreadPoolExecutor(max_workers=4) as pool:
             for bad in pool.map(lambda nb: run_batch(nb[1], str(nb[0])), enumerate(batches, done)):
                 failed += bad
         done += len(batches)
+        if failed:
+            spark.createDataFrame(failed, FAILURE_SCHEMA).write.mode("overwrite").parquet(f"{failures}/after={failed[0][0]}")
     # An empty part keeps the folder readable when no statement succeeded.
     spark.createDataFrame([], RESULT_SCHEMA).write.mode("overwrite").parquet(f"{results_path}/job=none")
     results = spark.read.schema(RESULT_SCHEMA).parquet(results_path).select("stmt_id", "pos", "row", "triple")
-    return results, spark.createDataFrame(failed, "stmt_id bigint, failure string")
+    return results, spark.read.schema(FAILURE_SCHEMA).option("recursiveFileLookup", "true").parquet(failures)
 
 
 def number_rows(results: DataFrame) -> DataFrame:
@@ -302,9 +307,10 @@ def answer(spark: SparkSession, requests: DataFrame, replies: DataFrame, work_pa
     handled.write.mode("overwrite").parquet(f"{work_path}/exchange")
     handled = spark.read.parquet(f"{work_path}/exchange").drop("prompt")
     statement = statement_of(F.col("sql"))
-    staged = handled.withColumn("statement", F.when(F.col("runs_sql"), statement)).withColumn(
-        "accepted", F.col("runs_sql") & is_read_only_query(F.col("statement")) & ~reaches_outside(F.col("statement"))
-    )
+    runs_one = F.coalesce("runs_sql", F.lit(False))
+    staged = judged(handled.filter(runs_one).withColumn("statement", statement)).withColumn(
+        "accepted", F.col("accepted") & ~reaches_outside(F.col("statement"))
+    ).unionByName(handled.filter(~runs_one), allowMissingColumns=True)
     stmts = (
         staged.filter("kind = 'question' AND accepted").select("statement").distinct()
         .withColumn("stmt_id", F.xxhash64("statement"))

@@ -5,10 +5,13 @@ from __future__ import annotations
 import json
 import logging
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException, PySparkException
-from py4j.protocol import Py4JJavaError
+
+from strata.session import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -70,17 +73,17 @@ def _readable(df: DataFrame, fmt: str) -> bool:
     return True
 
 
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines below ``path`` that are not blank."""
+    return spark.read.option("recursiveFileLookup", "true").text(path).filter(F.length(F.trim("value")) > 0)
+
+
 def _json_lines_probe(spark: SparkSession, path: str) -> DataFrame:
     """A one-column frame when most of the folder's first lines are JSON
     objects, else a frame with only a corrupt-record column (a miss).  Only
     those lines are read, instead of inferring a schema from everything, and
     a few broken ones don't decide."""
-    from pyspark.sql import functions as F
-
-    lines = (
-        spark.read.option("recursiveFileLookup", "true").text(path)
-        .filter(F.length(F.trim("value")) > 0).limit(PROBED_LINES).collect()
-    )
+    lines = _text_lines(spark, path).limit(PROBED_LINES).collect()
 
     def is_object(line: str) -> bool:
         try:
@@ -97,9 +100,10 @@ def scan_auto(spark: SparkSession, path: str, schema: StructType | str | None =
 
     A read that fails, gives no columns, or (for JSON) gives only a
     corrupt-record column is a miss.  A declared ``schema`` is used to read
-    the text formats once detected (Parquet carries its own).  Returns
-    ``(format, frame)`` or
-    ``(None, None)`` when no format reads the folder.
+    the text formats once detected (Parquet carries its own), and with one a
+    folder without any line of text is a table without rows, landed as JSON.
+    Returns ``(format, frame)``, or ``(None, None)`` when no format reads the
+    folder.
     """
     attempts = (
         ("parquet", lambda: scan_parquet(spark, path)),
@@ -119,6 +123,8 @@ def scan_auto(spark: SparkSession, path: str, schema: StructType | str | None =
             elif schema is not None and fmt == "csv":
                 df = scan_csv(spark, path, schema)
             return fmt, df
+    if schema is not None and path_exists(spark, path) and _text_lines(spark, path).isEmpty():
+        return "json", scan_json(spark, path, schema)
     return None, None
 
 

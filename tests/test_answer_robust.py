@@ -1,18 +1,21 @@
 """Answering survives odd model output.  All replies and statements here are made up for the tests."""
 
+import datetime as dt
+import json
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from strata import session
-from strata.functions.replies import is_read_only_query, parse_reply_text
+from strata.functions.replies import parse_reply_text
 from strata.operators import models, retrieval
 from strata.plans import questions
-from strata.plans.sqlrun import RejectedStatement, run_sql
+from strata.plans.sqlrun import RejectedStatement, judged, run_sql
 
 
 def accepted(spark, statement):
-    return spark.createDataFrame([(statement,)], "s string").select(is_read_only_query(F.col("s"))).first()[0]
+    return judged(spark.createDataFrame([(statement,)], "statement string")).first()["accepted"]
 
 
 def test_guard_takes_long_literals_and_aliases(spark):
@@ -23,6 +26,33 @@ def test_guard_takes_long_literals_and_aliases(spark):
     assert not accepted(spark, "DROP TABLE gold")
 
 
+@pytest.mark.parametrize("statement,ok", [
+    ("SELECT the best phones for me please", False),
+    ("WITH a AS (SELECT 1 x) FROM a INSERT INTO t SELECT *", False),
+    ("WITH a AS (SELECT 1 x) SELECT max(x) delete FROM a", True),
+    ("SELECT 1 AS x WHERE 'reflect (x)' <> 'json.`a`'", True),
+])
+def test_every_way_to_run_sql_has_the_same_gate(spark, statement, ok):
+    assert accepted(spark, statement) is ok
+    requests = spark.createDataFrame([(1, "query", "q", dt.datetime(2026, 1, 1), None)],
+                                     "request_id long, action string, user_message string, received_at timestamp, embedding array<float>")
+    text = json.dumps({"action": "query", "sql": statement, "reply": ""})
+    replies = spark.createDataFrame([(1, 1, 1, text, None)], "reply_id long, request_id long, attempt int, output_text string, error_text string")
+    status = questions.answer(spark, requests, replies, session.fresh_folder(spark, "work")).first()["status"]
+    assert status == ("ok" if ok else "rejected")
+    if ok:
+        assert run_sql(spark, statement).count() == 1
+    else:
+        with pytest.raises(RejectedStatement):
+            run_sql(spark, statement)
+
+
+def test_quoted_names_of_java_calls_and_files_are_refused(spark):
+    for statement in ("SELECT `reflect`('java.lang.System', 'getenv', 'HOME')", "SELECT * FROM `json`.`/tmp`", "SELECT * FROM text./**/`/tmp`"):
+        with pytest.raises(RejectedStatement):
+            run_sql(spark, statement)
+
+
 def test_half_surrogate_pair_is_replaced(spark):
     row = spark.createDataFrame([(r'{"action": "chat", "reply": "hi \ud83d"}',)], "t string").select(parse_reply_text("t").alias("r")).first()
     assert row["r"]["reply"] == "hi �"

@@ -2,9 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata import jobs
-from strata.functions.replies import is_read_only_query, statement_of
+from strata.functions.replies import statement_of
 from strata.operators import retrieval
 from strata.plans import questions as qa
+from strata.plans.sqlrun import judged
 from tests.oracle import assert_same, duck, spark_rows
 
 CASES = [
@@ -78,8 +79,8 @@ GUARD = [
 
 @pytest.mark.parametrize("sql,ok", GUARD)
 def test_sql_guard_fixtures(spark, sql, ok):
-    row = spark.range(1).select(statement_of(F.lit(sql)).alias("s")).select(is_read_only_query(F.col("s")).alias("ok")).first()
-    assert row["ok"] is ok
+    row = judged(spark.range(1).select(statement_of(F.lit(sql)).alias("statement"))).first()
+    assert row["accepted"] is ok
 
 
 def test_rejected_statements_never_execute(spark):

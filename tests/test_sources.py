@@ -24,6 +24,15 @@ def test_csv_is_not_taken_for_json_and_header_names_are_kept(spark):
     assert df.count() == 3
 
 
+def test_folder_without_rows_is_a_table_only_with_a_schema(spark):
+    root = fresh_folder(spark, "no-rows")
+    spark.createDataFrame([], "a int, b string").write.json(root)
+    assert files.scan_auto(spark, root) == (None, None)
+    fmt, df = files.scan_auto(spark, root, "a int, b string")
+    assert (fmt, df.columns, df.count()) == ("json", ["a", "b"], 0)
+    assert files.scan_auto(spark, f"{root}/missing", "a int") == (None, None)
+
+
 def test_csv_header_mismatch_fails_the_read(spark):
     root = fresh_folder(spark, "csv-mismatch")
     _write_text(spark, f"{root}/a", ["region,total", "EU,1"])
