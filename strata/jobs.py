@@ -21,6 +21,7 @@ from strata.operators import quality as qual
 from strata.operators.dedup import dedup_by_key, latest_by_key
 from strata.operators.joins import join_left
 from strata.plans import customers as cust
+from strata.plans import embeddings
 from strata.plans import gold as g
 from strata.plans import medallion as med
 from strata.plans import questions as qa
@@ -277,6 +278,16 @@ def _silver_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return med.clean(read_table(spark, data_dir, "spend_export"), RUN_DATE).frame.drop("ingest_date")
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that a customer has had, with the time from and until which it held."""
+    return chg.customer_history(read_table(spark, data_dir, "customer_replica"))
+
+
+def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each later version of a listing with its price before and the difference."""
+    return g.price_changes(read_table(spark, data_dir, "phone_listings"))
+
+
 def customer_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current customer table (replicated changes applied) and return it."""
     path = fresh_folder(spark, "customers")
@@ -463,6 +474,18 @@ def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_lineage(models.embed_text(texts, "text", models.hashed_encoder(), ["kind", "id"]))
 
 
+def reembed_and_retrieve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embed all questions and examples with a new encoder, store the vectors,
+    and find each question's two nearest examples."""
+    questions = qa.validate_requests(_requests(spark, data_dir)).filter("kind = 'question'")
+    texts = questions.select(F.lit("question").alias("kind"), F.col("request_id").alias("id"), F.col("user_message").alias("text")).union(
+        read_table(spark, data_dir, "example_bank").select(F.lit("example"), "example_id", "example_input_question"))
+    encoder = models.PerTask(lambda: models.hashed_encoder(unit=False))
+    vectors = embeddings.current_vectors(texts, fresh_folder(spark, "vectors"), encoder, "token-counts")
+    asked, bank = (vectors.filter(F.col("kind") == kind) for kind in ("question", "example"))
+    return retrieval.top_k(asked, bank, "id", "vector", "id", "vector", places=6)
+
+
 def complete_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every question's prompt to the offline stand-in model."""
     prompts = build_prompts(spark, data_dir)

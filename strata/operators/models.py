@@ -91,10 +91,11 @@ def complete_prompts(df: DataFrame, prompt_col: str, model: Completer | PerTask,
     return df.select(*id_cols, prompt_col).mapInPandas(run, schema)
 
 
-def hashed_encoder(dim: int = 32) -> Encoder:
+def hashed_encoder(dim: int = 32, unit: bool = True) -> Encoder:
     """Offline lexical encoder matching ``strata.functions.vectors.hashed_embedding``:
-    unit-length hashed token counts (MD5 buckets of lower-cased letter and
-    digit runs).  A stand-in when no embedding service is reachable."""
+    hashed token counts (MD5 buckets of lower-cased letter and digit runs),
+    of unit length unless ``unit`` is false.  A stand-in when no embedding
+    service is reachable."""
     import hashlib
     import math
     import regex
@@ -107,7 +108,7 @@ def hashed_encoder(dim: int = 32) -> Encoder:
             counts = [0.0] * dim
             for tok in token.findall((t or "").lower()):
                 counts[int(hashlib.md5(tok.encode("utf-8")).hexdigest()[:8], 16) % dim] += 1.0
-            n = math.sqrt(sum(c * c for c in counts))
+            n = math.sqrt(sum(c * c for c in counts)) if unit else 1.0
             out.append([c / n for c in counts] if n else counts)
         return out
 

@@ -58,11 +58,13 @@ def _scores(qv: pd.Series, bv: pd.Series) -> np.ndarray:
     return s
 
 
-def _best_k(k: int):
+def _best_k(k: int, places: int | None = None):
     def best(q: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         if q.empty or b.empty:
             return pd.DataFrame({"qid": [], "bid": [], "score": [], "rank": []})
         s = _scores(q["vec"], b["vec"])
+        if places is not None:
+            s = np.copysign(np.floor(np.abs(s) * 10**places + 0.5) / 10**places, s)
         ids = b["id"].to_numpy()
         kk = min(k, len(ids))
         # Order each row by score descending, then bank id ascending.
@@ -115,10 +117,11 @@ def score_all(questions: DataFrame, bank: DataFrame, q_id: str, q_vec: str, b_id
 
 def top_k(questions: DataFrame, bank: DataFrame, q_id: str, q_vec: str, b_id: str, b_vec: str, k: int = 2,
           out_q: str = "request_id", out_b: str = "example_id",
-          question_block: int = QUESTION_BLOCK, bank_chunk: int = BANK_CHUNK) -> DataFrame:
+          question_block: int = QUESTION_BLOCK, bank_chunk: int = BANK_CHUNK, places: int | None = None) -> DataFrame:
     """Exact top ``k`` bank vectors per question: score descending, ties by
-    bank id ascending."""
-    best = _blocked(questions, bank, q_id, q_vec, b_id, b_vec, _best_k(k), question_block, bank_chunk)
+    bank id ascending.  With ``places``, scores are rounded half up before
+    they are compared."""
+    best = _blocked(questions, bank, q_id, q_vec, b_id, b_vec, _best_k(k, places), question_block, bank_chunk)
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("bid").asc())
     ranked = best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select(

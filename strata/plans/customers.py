@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import PRICE, plain_decimal
+from strata.sources.sinks import write_table
 
 
 def spend_by_region(spend: DataFrame) -> DataFrame:
@@ -39,6 +40,45 @@ def spend_by_tier(spend: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def people(contacts: DataFrame, customers: DataFrame, spend: DataFrame) -> DataFrame:
+    """One row per person known to the CRM or the customer database.
+
+    ``contacts`` and ``customers`` hold one current row per id, ``spend`` the
+    cleaned export.  A contact and a customer are one person when their ids
+    are equal.  ``spend`` becomes a map from currency to total; it is summed
+    per account first, so an account with very many rows costs no more than
+    another in the join.
+    """
+    c = contacts.select(F.col("crm_id").alias("person_id"), F.lit(True).alias("in_crm"),
+                        *[F.trim(v).alias(n) for n, v in (("contact_name", "name"), ("email", "email"), ("lifecycle_stage", "lifecycle_stage"))])
+    d = customers.select(F.col("customer_id").alias("person_id"), F.lit(True).alias("in_database"),
+                         *[F.trim(v).alias(n) for n, v in (("customer_name", "name"), ("tier", "tier"), ("city", "city"))])
+    sums = spend.withColumn("_spend", plain_decimal(F.col("total_spend"), PRICE)).filter("_spend is not null and account_ref is not null and currency is not null")
+    sums = sums.groupBy("account_ref", "currency").agg(F.sum("_spend").alias("total")).groupBy("account_ref").agg(
+        F.map_from_entries(F.collect_list(F.struct("currency", "total"))).alias("spend"))
+    both = c.join(d, "person_id", "full_outer").withColumn("_ref", F.col("person_id").cast("string"))
+    return both.join(sums, both["_ref"] == sums["account_ref"], "left").select(
+        "person_id", *[F.coalesce(f, F.lit(False)).alias(f) for f in ("in_crm", "in_database")], "contact_name", "email", "lifecycle_stage",
+        "customer_name", "tier", "city", F.coalesce("spend", F.create_map().cast("map<string,decimal(22,2)>")).alias("spend"))
+
+
+def spend_without_person(spend: DataFrame, persons: DataFrame) -> DataFrame:
+    """The spend rows whose account is nobody's, those without an account included."""
+    known = persons.select(F.col("person_id").cast("string").alias("account_ref"))
+    # Rows without an account match nothing and take no part in the join.
+    return spend.filter("account_ref is not null").join(known, "account_ref", "left_anti").select(spend.columns).union(
+        spend.filter("account_ref is null"))
+
+
+def customer_360(contacts: DataFrame, customers: DataFrame, spend: DataFrame, gold: str, unmatched: str) -> DataFrame:
+    """Write the table of people to the gold layer and spend rows without a
+    person to the side table ``unmatched``; returns the people."""
+    write_table(people(contacts, customers, spend), gold)
+    persons = contacts.sparkSession.read.parquet(gold)
+    write_table(spend_without_person(spend, persons), unmatched)
+    return persons
+
+
 def match_rate(contacts: DataFrame, customers: DataFrame) -> DataFrame:
     """Overlap of CRM contacts and live customers, as one row."""
     c = contacts.filter(F.col("crm_id").isNotNull()).select(F.col("crm_id").alias("id"), F.lit(True).alias("c")).dropDuplicates(["id"])
@@ -101,6 +141,18 @@ FROM {_SPEND} s LEFT JOIN cur ON s.account_ref = CAST(cur.customer_id AS VARCHAR
 GROUP BY 1, 2
 """
 
+CUSTOMER_360_SQL = f"""
+WITH c AS ({CONTACTS_LATEST_SQL}), d AS ({CURRENT_CUSTOMERS_SQL}),
+totals AS (SELECT account_ref, currency, CAST(sum({_CONV.format(c='total_spend')}) AS DECIMAL(22,2)) AS total FROM {_SPEND} GROUP BY 1, 2),
+spend AS (SELECT account_ref, map_from_entries(list((currency, total))) AS spend FROM totals WHERE total IS NOT NULL GROUP BY 1)
+SELECT coalesce(c.crm_id, d.customer_id) AS person_id, c.crm_id IS NOT NULL AS in_crm, d.customer_id IS NOT NULL AS in_database,
+       trim(c.name, ' ') AS contact_name, trim(c.email, ' ') AS email, trim(c.lifecycle_stage, ' ') AS lifecycle_stage,
+       trim(d.name, ' ') AS customer_name, trim(d.tier, ' ') AS tier, trim(d.city, ' ') AS city,
+       coalesce(s.spend, MAP {{}}) AS spend
+FROM c FULL JOIN d ON c.crm_id = d.customer_id
+LEFT JOIN spend s ON s.account_ref = CAST(coalesce(c.crm_id, d.customer_id) AS VARCHAR)
+"""
+
 MATCH_RATE_SQL = f"""
 WITH c AS (SELECT DISTINCT crm_id AS id FROM crm_contacts WHERE crm_id IS NOT NULL),
 l AS (SELECT customer_id AS id FROM ({CURRENT_CUSTOMERS_SQL}))

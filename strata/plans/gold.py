@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions.text import PRICE, PROFIT, RATING, plain_decimal
 from strata.functions.time import utc_date
 from strata.operators.dedup import latest_by_key
+from strata.operators.ordered import with_neighbour
 
 TEXT_COLUMNS = ["brand", "model", "color", "memory", "storage"]
 GOLD_COLUMNS = ["listing_id", *TEXT_COLUMNS, "original_price", "selling_price", "rating", "profit", "updated_at"]
@@ -86,6 +87,22 @@ def brand_daily(gold: DataFrame) -> DataFrame:
     )
 
 
+def price_changes(listings: DataFrame) -> DataFrame:
+    """Each later version of a listing with the selling price before it.
+
+    Versions follow each other by ``updated_at``; copies count once, and rows
+    without a listing_id are left out.  A price that is no plain number gives
+    NULL, and so does the change to or from it; it is not bridged by an older one.
+    """
+    versions = listings.filter(F.col("listing_id").isNotNull()).select(
+        "listing_id", "updated_at", plain_decimal(F.col("selling_price"), PRICE).alias("selling_price")).dropDuplicates(["listing_id", "updated_at"])
+    week = F.floor(F.unix_micros("updated_at") / (7 * 86_400_000_000))
+    both = with_neighbour(versions, "listing_id", "updated_at", week, ["updated_at", "selling_price"], "previous", backwards=True)
+    return both.filter("previous is not null").select(
+        "listing_id", "updated_at", F.col("previous.updated_at").alias("previous_updated_at"), "selling_price",
+        F.col("previous.selling_price").alias("previous_price"), (F.col("selling_price") - F.col("previous.selling_price")).cast(PROFIT).alias("price_change"))
+
+
 def filter_rating(gold: DataFrame, above: float = 4.5) -> DataFrame:
     """Listings rated strictly above ``above``; NULL ratings never qualify."""
     return gold.filter(F.col("rating") > F.lit(Decimal(str(above)))).select(
@@ -340,3 +357,15 @@ WITH gold AS ({GOLD_SQL})
 SELECT brand, CAST(updated_at AS DATE) AS day, count(*) AS listings, CAST(sum(selling_price) AS DECIMAL(22,2)) AS revenue
 FROM gold GROUP BY 1, 2
 """
+
+PRICE_CHANGES_SQL = f"""
+WITH versions AS (
+  SELECT DISTINCT ON (listing_id, updated_at) listing_id, updated_at, {_CONV.format(c='selling_price', p=12)} AS selling_price
+  FROM phone_listings WHERE listing_id IS NOT NULL
+)
+SELECT listing_id, updated_at, previous_updated_at, selling_price, previous_price,
+       CAST(selling_price - previous_price AS DECIMAL(13,2)) AS price_change
+FROM (SELECT *, lag(updated_at) OVER w AS previous_updated_at, lag(selling_price) OVER w AS previous_price
+      FROM versions WINDOW w AS (PARTITION BY listing_id ORDER BY updated_at))
+WHERE previous_updated_at IS NOT NULL
+"""

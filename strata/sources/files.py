@@ -7,11 +7,12 @@ import logging
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.session import path_exists
+from strata.sources.sinks import write_table
 
 log = logging.getLogger(__name__)
 
@@ -139,3 +140,51 @@ def scan(spark: SparkSession, path: str, fmt: str = "auto", schema: StructType |
     if fmt == "csv":
         return fmt, scan_csv(spark, path, schema)
     raise ValueError(f"unknown format {fmt!r}")
+
+
+def checked_json(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
+    """Every line of JSON below ``path``, broken ones included.
+
+    Gives the columns of ``schema``, then ``broken_record`` (the line as it
+    landed), ``reason`` and ``file``.  A line is broken when it is no complete
+    JSON object or a value does not fit its declared type; then all columns
+    of ``schema`` are NULL.  ``broken_record`` and ``reason`` are NULL for
+    sound lines.  Blank lines are no records.
+    """
+    schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).filter(F.length(F.trim("value")) > 0)
+    whole = StructType([*schema.fields, StructField(CORRUPT, StringType())])
+    read = lines.select("value", F.col("_metadata.file_path").alias("file"), F.from_json("value", whole, options | {"columnNameOfCorruptRecord": CORRUPT}).alias("r"))
+    # As the only element of a list, so that text after an object counts too.
+    alone = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<variant>")
+    is_object = F.col("value").rlike(r"^\s*\{") & (F.coalesce(F.size(alone), F.lit(0)) == 1)
+    reason = F.when(~is_object, "not a complete JSON object").when(F.col("r").isNull() | F.col(f"r.{CORRUPT}").isNotNull(), "a value does not fit its type")
+    return _with_records(read.withColumn("reason", reason), schema, F.col("value"))
+
+
+def checked_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
+    """Every record of the CSV files below ``path``, as ``checked_json`` gives
+    them; one with missing or extra fields is broken.  Files have a header."""
+    schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    whole = StructType([*schema.fields, StructField(CORRUPT, StringType())])
+    options = CSV_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "enforceSchema": "true"} | options
+    read = spark.read.options(**options).schema(whole).csv(path).select(F.struct("*").alias("r"), F.col("_metadata.file_path").alias("file"))
+    broken = F.col(f"r.{CORRUPT}")
+    return _with_records(read.withColumn("reason", F.when(broken.isNotNull(), "missing or extra fields, or a value that does not fit its type")), schema, broken)
+
+
+def _with_records(read: DataFrame, schema: StructType, record: Column) -> DataFrame:
+    sound = F.col("reason").isNull()
+    return read.select(*[F.when(sound, F.col("r")[f.name]).alias(f.name) for f in schema.fields], F.when(~sound, record).alias("broken_record"), "reason", "file")
+
+
+def load_checked(records: DataFrame, bronze: str, aside: str) -> int:
+    """Write the sound rows of ``checked_json`` or ``checked_csv`` to
+    ``bronze`` and the broken ones to ``aside`` with file and reason; returns
+    how many were broken.  The files are read a second time only if any were."""
+    spark, counted = records.sparkSession, Observation()
+    seen = records.observe(counted, F.count("reason").alias("broken"))
+    write_table(seen.filter("reason is null").drop("broken_record", "reason", "file"), bronze)
+    broken = records.filter("reason is not null").select("file", "reason", "broken_record")
+    write_table(broken if counted.get["broken"] else spark.createDataFrame([], broken.schema), aside)
+    return counted.get["broken"]

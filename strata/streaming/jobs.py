@@ -15,20 +15,22 @@ from strata.operators import changes as chg
 from strata.operators.dedup import keep_first, latest_by_key
 from strata.plans import questions as qa
 from strata.session import path_exists
-from strata.streaming import snapshots as snap
+from strata.sources.files import CSV_OPTIONS
+from strata.streaming.store import Kept, Store
 
 ANSWER_SCHEMA = "request_id bigint, status string, reply string, ordinal bigint, row map<string,string>"
 
 
-def landed(spark: SparkSession, landing: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
-    """Landed Parquet files as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+def landed(spark: SparkSession, landing: str, schema: StructType | str, files_per_batch: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Landed files as a stream with a declared schema; CSV files are read as ``scan_csv`` does."""
+    reader = spark.readStream.format(fmt).schema(schema).options(**CSV_OPTIONS if fmt == "csv" else {}).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(landing)
+    return reader.load(landing)
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_stream(writer, checkpoint: str) -> None:
+    """Run a stream until it has consumed what has landed."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
@@ -44,20 +46,18 @@ def ingest_incremental(spark: SparkSession, landing: str, bronze: str, schema, c
     nor repeat rows; reading the folder uses that log.
     """
     stream = landed(spark, landing, schema, files_per_batch)
-    _run(stream.writeStream.format("parquet").option("path", bronze), checkpoint)
+    run_stream(stream.writeStream.format("parquet").option("path", bronze), checkpoint)
     return spark.read.schema(schema).parquet(bronze)
 
 
-def _newest_rows(spark: SparkSession, landing: str, schema, table: str, checkpoint: str,
-                 newest: Callable[[DataFrame], DataFrame], files_per_batch: int | None) -> DataFrame:
-    """Add to ``table`` the rows that ``newest`` keeps of each micro-batch; returns all rows added so far."""
+def merge_stream(spark: SparkSession, landing: str, schema, table: str, checkpoint: str,
+                 newest: Callable[[DataFrame], DataFrame], files_per_batch: int | None = None) -> Store:
+    """Merge landed rows into a current table: of each micro-batch and of the
+    table, the rows that ``newest`` keeps stay (table ``rows`` of the store)."""
     stream = landed(spark, landing, schema, files_per_batch)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        snap.write_version(newest(batch), table, batch_id)
-
-    _run(stream.writeStream.foreachBatch(add), checkpoint)
-    return snap.read_versions(spark, table, stream.schema)
+    store = Store(spark, table, {"rows": Kept(stream.schema, newest)})
+    run_stream(stream.writeStream.foreachBatch(lambda batch, i: store.take(checkpoint, i, {"rows": newest(batch)})), checkpoint)
+    return store
 
 
 def newest_listings(feed: DataFrame) -> DataFrame:
@@ -67,16 +67,52 @@ def newest_listings(feed: DataFrame) -> DataFrame:
 
 def stream_listings_latest(spark: SparkSession, landing: str, schema, table: str, checkpoint: str,
                            files_per_batch: int | None = None) -> DataFrame:
-    """The current listings.  A micro-batch adds only its own newest rows; the
-    latest version of each listing is chosen on reading."""
-    return newest_listings(_newest_rows(spark, landing, schema, table, checkpoint, newest_listings, files_per_batch))
+    """The current listings.  A micro-batch adds only its own newest rows,
+    which are merged with earlier ones as they grow (``strata.streaming.store``)."""
+    return merge_stream(spark, landing, schema, table, checkpoint, newest_listings, files_per_batch).read("rows")
+
+
+def newest_contacts(feed: DataFrame) -> DataFrame:
+    """The latest version of each contact; rows without a crm_id are left out."""
+    return latest_by_key(feed, ["crm_id"], "updated_at")
 
 
 def stream_customer_cdc(spark: SparkSession, landing: str, schema, table: str, checkpoint: str,
                         files_per_batch: int | None = None) -> DataFrame:
     """The current customers from replicated changes.  A micro-batch adds only
     its newest change per customer, deletes included."""
-    return chg.current_customers(_newest_rows(spark, landing, schema, table, checkpoint, chg.newest_changes, files_per_batch))
+    return chg.current_customers(merge_stream(spark, landing, schema, table, checkpoint, chg.newest_changes, files_per_batch).read("rows"))
+
+
+def _latest_totals(spark: SparkSession, totals: DataFrame, keys: list[str], table: str, checkpoint: str) -> DataFrame:
+    """Add to ``table`` the totals that each micro-batch changed; returns the last ones of every key."""
+    schema = StructType(totals.schema.fields).add("batch_id", "long")
+    store = Store(spark, table, {"totals": Kept(schema, lambda rows: keep_first(rows, keys, [F.col("batch_id").desc()]))})
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store.take(checkpoint, batch_id, {"totals": batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))})
+
+    run_stream(totals.writeStream.outputMode("update").foreachBatch(add), checkpoint)
+    return store.read("totals").drop("batch_id")
+
+
+def stream_spend_by_region(spark: SparkSession, landing: str, schema, table: str, checkpoint: str,
+                           files_per_batch: int | None = None) -> DataFrame:
+    """Running spend per region and currency, from landed CSV files.
+
+    Rows that are equal once trimmed count once, in whatever files or batches
+    they land: the state holds a digest of every distinct row, and behind it
+    the totals.  Every micro-batch adds the totals that it changed.
+    """
+    stream = landed(spark, landing, schema, files_per_batch, "csv")
+    rows = stream.select(*[F.trim(c).alias(c) for c in stream.columns])
+    # A NULL and an empty text must not give the same digest.
+    whole = F.to_json(F.array(*[F.coalesce(F.concat(F.lit("="), c), F.lit("")) for c in rows.columns]))
+    once = rows.withColumn("digest", F.sha2(whole, 256)).dropDuplicates(["digest"])
+    spend = plain_decimal(F.col("total_spend"), PRICE)
+    totals = once.groupBy("region", "currency").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(spend).alias("priced"), F.sum(spend).alias("total_spend"))
+    return _latest_totals(spark, totals, ["region", "currency"], table, checkpoint)
 
 
 def stream_brand_intake(spark: SparkSession, landing: str, schema, table: str, checkpoint: str,
@@ -88,13 +124,7 @@ def stream_brand_intake(spark: SparkSession, landing: str, schema, table: str, c
     totals = stream.groupBy(F.trim("brand").alias("brand")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count(price).alias("priced"), F.sum(price).alias("total_selling")
     )
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        snap.write_version(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table, batch_id)
-
-    _run(totals.writeStream.outputMode("update").foreachBatch(add), checkpoint)
-    changed = snap.read_versions(spark, table, StructType(totals.schema.fields).add("batch_id", "long"))
-    return keep_first(changed, ["brand"], [F.col("batch_id").desc()]).drop("batch_id")
+    return _latest_totals(spark, totals, ["brand"], table, checkpoint)
 
 
 def stream_failed_stage_alerts(spark: SparkSession, landing: str, schema, alerts: str, checkpoint: str,
@@ -114,7 +144,7 @@ def stream_failed_stage_alerts(spark: SparkSession, landing: str, schema, alerts
     if watermark:
         failed = failed.withWatermark("logged_at", watermark)
     failed = failed.dropDuplicates(keys)
-    _run(failed.writeStream.format("parquet").option("path", alerts), checkpoint)
+    run_stream(failed.writeStream.format("parquet").option("path", alerts), checkpoint)
     return spark.read.schema(failed.schema).parquet(alerts)
 
 
@@ -137,7 +167,7 @@ def stream_answer_questions(spark: SparkSession, landing: str, schema, replies:
         # Every handled request counts as seen, also one that asks for no answer.
         batch.select("request_id").distinct().write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
 
-    _run(stream.writeStream.foreachBatch(answer_batch), checkpoint)
+    run_stream(stream.writeStream.foreachBatch(answer_batch), checkpoint)
     if not path_exists(spark, answers):
         return spark.createDataFrame([], ANSWER_SCHEMA)
     return spark.read.schema(ANSWER_SCHEMA).parquet(answers).drop("batch")

@@ -1,3 +1,4 @@
+import datetime as dt
 from functools import reduce
 
 import pytest
@@ -7,11 +8,12 @@ from pyspark.sql import functions as F
 from strata import jobs
 from strata.operators import changes as chg
 from strata.plans import customers as cust
+from strata.plans import gold
 from strata.plans import runlog as rl
 from strata.session import fresh_folder
 from strata.sources import landing as land
-from strata.streaming import snapshots as snap
 from strata.streaming.jobs import newest_listings
+from strata.streaming.store import Kept, Store
 from tests.oracle import assert_same, duck, spark_rows
 
 CASES = [
@@ -29,6 +31,8 @@ CASES = [
     ("run_latest_status", rl.RUN_LATEST_STATUS_SQL),
     ("stage_durations", rl.STAGE_DURATIONS_SQL),
     ("failed_stage_summary", rl.FAILED_STAGE_SUMMARY_SQL),
+    ("customer_history", chg.CUSTOMER_HISTORY_SQL),
+    ("listing_price_changes", gold.PRICE_CHANGES_SQL),
 ]
 
 
@@ -52,24 +56,66 @@ def test_newest_rows_of_any_batches_equal_one_pass(spark, sf):
     assert spark_rows(chg.current_customers(reduce(DataFrame.union, parts))) == spark_rows(chg.current_customers(changes))
 
 
-def test_a_table_of_versions_reads_alike_after_a_replay_and_compaction(spark):
-    table = fresh_folder(spark, "versions")
-    day = "timestamp'2026-01-0{} 00:00:00'"
-    rows = [spark.sql(f"SELECT {key} AS listing_id, {day.format(at)} AS updated_at, '{text}' AS brand")
-            for key, at, text in ((1, 1, "old"), (2, 1, "two"), (1, 2, "new"), (2, 3, "last"))]
-    schema = rows[0].schema
+def _versions(spark, *rows):
+    """Listing versions: (listing_id, day of the version, brand)."""
+    return spark.createDataFrame([(k, dt.datetime(2026, 1, at), text) for k, at, text in rows], "listing_id long, updated_at timestamp, brand string")
 
-    def current():
-        return sorted((r["listing_id"], r["brand"]) for r in newest_listings(snap.read_versions(spark, table, schema)).collect())
 
-    assert current() == []
-    snap.compact(spark, table, schema, newest_listings)
-    snap.write_version(rows[0].union(rows[1]), table, 0)
+def _store(spark, root):
+    return Store(spark, root, {"rows": Kept("listing_id long, updated_at timestamp, brand string", newest_listings)})
+
+
+def _brands(rows):
+    return sorted((r["listing_id"], r["brand"]) for r in rows.collect())
+
+
+def test_a_store_reads_alike_after_a_repeated_batch_and_compaction(spark):
+    store = _store(spark, fresh_folder(spark, "store"))
+    store.compact()
+    assert _brands(store.read("rows")) == []
+    store.take("feed", 0, {"rows": _versions(spark, (1, 1, "old"), (2, 1, "two"), (3, 1, "three"))})
     for _ in range(2):
-        snap.write_version(rows[2], table, 1)
-    assert current() == [(1, "new"), (2, "two")]
-    snap.compact(spark, table, schema, newest_listings)
-    assert snap.read_versions(spark, table, schema).count() == 2
-    assert current() == [(1, "new"), (2, "two")]
-    snap.write_version(rows[3], table, 2)
-    assert current() == [(1, "new"), (2, "last")]
+        store.take("feed", 1, {"rows": _versions(spark, (1, 2, "new"))})
+    assert store.stored_rows("rows") == 4
+    store.take("feed", 1, {"rows": _versions(spark, (1, 5, "another batch of that number"))})
+    assert _brands(store.read("rows")) == [(1, "new"), (2, "two"), (3, "three")]
+    store.compact()
+    assert store.stored_rows("rows") == 3
+    again = _store(spark, store.root)
+    again.take("other feed", 0, {"rows": _versions(spark, (2, 3, "last"), (1, 1, "late"))})
+    assert _brands(store.read("rows")) == _brands(again.read("rows")) == [(1, "new"), (2, "last"), (3, "three")]
+
+
+def test_a_store_stays_small_and_lets_readers_finish(spark):
+    root = fresh_folder(spark, "many-batches")
+    store = _store(spark, root)
+    for i in range(10):
+        store.take("feed", i, {"rows": _versions(spark, (i, 1, "first"), (0, i + 1, f"v{i}"))})
+    with store.reading() as rows:
+        held = rows("rows")
+        for i in range(10, 20):
+            store.take("feed", i, {"rows": _versions(spark, (i, 1, "first"), (0, i + 1, f"v{i}"))})
+        store.compact()
+        assert _brands(held) == [(0, "v9"), *((i, "first") for i in range(1, 10))]
+    store.compact()
+    assert store.stored_rows("rows") == store.read("rows").count() == 20
+    assert len(store._names("rows")) <= 12
+
+
+def test_a_stopped_batch_or_compaction_loses_nothing(spark, monkeypatch):
+    store = _store(spark, fresh_folder(spark, "stopped"))
+    store.take("feed", 0, {"rows": _versions(spark, (1, 1, "a"), (2, 1, "b"), (3, 1, "c"))})
+    store.take("feed", 1, {"rows": _versions(spark, (2, 2, "new"))})
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for work in (store.compact, lambda: store.take("feed", 2, {"rows": _versions(spark, (3, 3, "d"))})):
+        with monkeypatch.context() as m, pytest.raises(RuntimeError):
+            m.setattr(store, "_commit", stop)
+            work()
+        assert _brands(_store(spark, store.root).read("rows")) == [(1, "a"), (2, "new"), (3, "c")]
+    store.take("feed", 2, {"rows": _versions(spark, (3, 3, "d"))})
+    # A state file cut off while it was written doesn't count.
+    store._write("state/7.json", {})
+    assert _brands(store.read("rows")) == [(1, "a"), (2, "new"), (3, "d")]
