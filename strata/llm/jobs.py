@@ -74,7 +74,7 @@ def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     what the shards hold: each document's shard, slot, size and checksum."""
     docs, folder = read_table(spark, data_dir, "documents"), fresh_folder(spark, "shards")
     size = F.octet_length(text_of()).cast("long") + sharding.ROW_BYTES
-    sharding.write_shards(docs, folder, SHARDS, row_bytes=size)
+    sharding.write_shards(docs, folder, SHARDS, row_bytes=size, number=sharding.row_number_in_files())
     schema = StructType([docs.schema["doc_id"], docs.schema["text"]]).add("slot", "long").add("shard", "integer")
     return spark.read.schema(schema).parquet(folder).select(
         "doc_id", size.alias("size"), F.crc32(text_of()).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -20,8 +20,14 @@ ROW_BYTES = 16
 BUCKET_BYTES = 32 << 20
 
 
+def row_number_in_files() -> Column:
+    """A number for each row of a table read from Parquet files, the same
+    whenever and wherever it is read."""
+    return F.struct(F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index"))
+
+
 def shuffled(docs: DataFrame, shards: int, row_bytes: Column | int = ROW_BYTES, bucket_bytes: int = BUCKET_BYTES,
-             seed: int = 5) -> DataFrame:
+             seed: int = 5, number: Column | None = None) -> DataFrame:
     """Put every row into a shard and a slot, at random.
 
     Adds ``shard`` (0 to ``shards - 1``) and ``slot`` (the row's place in its
@@ -29,20 +35,23 @@ def shuffled(docs: DataFrame, shards: int, row_bytes: Column | int = ROW_BYTES,
     Row counts of shards differ by one at most; with fewer rows than shards,
     some stay empty.  ``row_bytes`` estimates a row's size and sets how many
     buckets there are, never which rows take part.  Equal rows are spread like
-    any others, since the hash also covers a row number; that number is
-    written with the rows first, so a repeated task finds the same one.
+    any others, since they are told apart by ``number``.  That has to be the
+    same whenever a task is repeated (``row_number_in_files``); without it
+    the rows are written and numbered first.
     """
     weight = F.lit(row_bytes) if isinstance(row_bytes, int) else row_bytes
-    rows = written(packed(docs, weight=weight.cast("long"), number=F.monotonically_increasing_id()), "shuffle")
+    rows = packed(docs, weight=weight.cast("long"), number=F.monotonically_increasing_id() if number is None else number)
+    if number is None:
+        rows = written(rows, "shuffle")
     total, size = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("weight"), F.lit(0))).first()
     buckets = max(1, -(-size // bucket_bytes))
-    scattered = rows.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "number"), F.lit(buckets)))
+    scattered = rows.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "number"), F.lit(buckets)).cast("int"))
     # Bucket sizes come from the row numbers alone.
     fill = scattered.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = fill.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    # Dealt by bucket first, so rows are gathered where they arrive; sorted, so a repeated task shuffles alike.
-    held = (scattered.repartition(int(buckets), "bucket").groupBy("bucket")
+    # One bucket to a task, where its rows are gathered; sorted, so a repeated task shuffles alike.
+    held = (scattered.repartitionById(int(buckets), "bucket").groupBy("bucket")
             .agg(F.sort_array(F.collect_list(F.struct("number", "row"))).alias("rows")).sortWithinPartitions("bucket"))
     mixed = held.select("bucket", F.shuffle("rows", seed).alias("rows")).join(F.broadcast(starts) if buckets < 10_000 else starts, "bucket")
     placed = mixed.select("start", F.posexplode("rows").alias("at", "item")).select(
