@@ -10,10 +10,9 @@ encoded once per process and then looked up.
 from __future__ import annotations
 
 import codecs
-import heapq
 import re
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -29,7 +28,7 @@ from strata.llm.frames import text_of
 SPACE = "▁"
 #: Encoded words kept per process, to be dropped all together when there are more.
 KEPT_WORDS = 200_000
-#: A word of more characters is merged by itself.
+#: A word of more characters is cut where no merge can cross.
 LONG_WORD = 2000
 #: Characters of words encoded at once.
 ROUND_CHARS = 1 << 20
@@ -91,6 +90,7 @@ class PieceCoder:
             self._alone[rank[part[self._rank <= rank[part]]]] = True
         breaks = "" if "\n" in "".join(ids) else "\n"
         self._words = re.compile(f" *[^ {breaks}]+| +" + "|\n" * bool(breaks))
+        self._beside = np.unique([ord(a) << 21 | ord(b) for p in ids for a, b in pairwise(p.replace(SPACE, " "))]).astype(np.int64)
         self._forget()
         contents = [b"" if i in special else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         for b, i in enumerate(byte_ids):
@@ -136,45 +136,20 @@ class PieceCoder:
         order = np.argsort(np.concatenate([w for _, w in done]), kind="stable")
         return np.concatenate([s for s, _ in done])[order], np.concatenate([w for _, w in done])[order]
 
-    @cached_property
-    def _table(self) -> dict[int, tuple[int, int]]:
-        """The rank of each pair and the piece it makes; only very long words need it."""
-        return dict(zip(self._pairs.tolist(), zip(self._rank.tolist(), self._made.tolist(), strict=True), strict=True))
-
-    def _merge_long(self, symbols: np.ndarray) -> np.ndarray:
-        """Merge one very long word pair by pair: rounds over all of it would
-        take time with the square of its length."""
-        pairs = self._table
-        sym, size = symbols.tolist(), self._size
-        after, before = list(range(1, len(sym) + 1)), list(range(-1, len(sym) - 1))
-        queue: list[tuple[int, int, int, int, int]] = []
-
-        def offer(i: int) -> None:
-            if i >= 0 and (j := after[i]) < len(sym) and sym[i] < size and sym[j] < size and (found := pairs.get(sym[i] * size + sym[j])):
-                heapq.heappush(queue, (found[0], i, sym[i], sym[j], found[1]))
-
-        for i in range(len(sym)):
-            offer(i)
-        while queue:
-            _, i, left, right, piece = heapq.heappop(queue)
-            if sym[i] != left or (j := after[i]) >= len(sym) or sym[j] != right:
-                continue
-            sym[i], sym[j], after[i] = piece, -1, after[j]
-            if after[i] < len(sym):
-                before[after[i]] = i
-            offer(before[i])
-            offer(i)
-        return np.array([s for s in sym if s >= 0], dtype=np.int32)
+    def _fragments(self, word: str) -> list[str]:
+        """Cut a word between characters that no piece has side by side: no
+        merge can join them, so the parts are encoded each for itself."""
+        codes = np.frombuffer(word.encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
+        beside = codes[:-1] << 21 | codes[1:]
+        joined = self._beside[np.minimum(np.searchsorted(self._beside, beside), len(self._beside) - 1)] == beside
+        cuts = [0, *(np.flatnonzero(~joined) + 1).tolist(), len(word)]
+        return [word[i:j] for i, j in pairwise(cuts)]
 
     def _learn(self, words: list[str]) -> None:
         """Encode words and keep the results."""
         codes = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)
         lengths = [len(w) for w in words]
-        if len(words) == 1 and lengths[0] > LONG_WORD:
-            symbols = self._merge_long(self._symbol[codes])
-            word = np.zeros(len(symbols), dtype=np.int64)
-        else:
-            symbols, word = self._merge(self._symbol[codes], np.repeat(np.arange(len(words)), lengths))
+        symbols, word = self._merge(self._symbol[codes], np.repeat(np.arange(len(words)), lengths))
         # Characters without a piece become their UTF-8 bytes.
         odd = np.flatnonzero(symbols >= self._size)
         if len(odd):
@@ -191,13 +166,11 @@ class PieceCoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without begin or end ids; none for an empty text."""
         cut = [self._words.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
+        cut = [[f for w in words for f in ((w,) if len(w) <= LONG_WORD else self._fragments(w))] for words in cut]
         if len(self._known) > KEPT_WORDS:
             self._forget()
         some, chars = [], 0
         for w in set().union(*cut) - self._known.keys():
-            if len(w) > LONG_WORD:
-                self._learn([w])
-                continue
             some.append(w)
             chars += len(w)
             if chars >= ROUND_CHARS:
