@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from strata.llm.frames import packed, text_of, unpacked
+from strata.llm.frames import column, packed, text_of, unpacked
 
 #: In the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "pem", "der", "jwt")
@@ -31,7 +31,9 @@ _SPANS = ArrayType(StructType([StructField("kind", StringType()), StructField("s
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s\\]+)-----END \1-----")
+#: A key in PEM armour: what it is, headers if any, and its base64.
+_PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:(?:\s|\\+[rnt])*[A-Za-z-]+:\x20[^\n\\]*)*)([A-Za-z0-9+/=\s\\]+)-----END \1-----")
+_CIPHER = re.compile(r"DEK-Info:\x20[A-Z0-9-]+,([0-9A-Fa-f]{16}|[0-9A-Fa-f]{32})(?![0-9A-Fa-f])")
 _JWT = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 #: The first line of base64, the break before a further one, and that line.
 _BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/\\])|(?<=\\[nrt])|(?<=\\)(?![nrt]))[A-Za-z0-9+/]{40,}={0,2}")
@@ -41,7 +43,10 @@ _ESCAPED_BREAK = re.compile(r"\\+[nrt]|\\")
 # A DER sequence begins with byte 0x30.
 _DERHEX = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
 
-_INTEGER, _OCTETS, _SEQUENCE = 0x02, 0x04, 0x30
+_INTEGER, _OCTETS, _OBJECT, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
+_OPENSSH = b"openssh-key-v1\0"
+#: How the object identifiers of password-based encryption begin: 1.2.840.113549.1.5 and 1.2.840.113549.1.12.1.
+_ENCRYPTION = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 
 def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
@@ -63,19 +68,42 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
     return found
 
 
+def _is_openssh_key(data: bytes) -> bool:
+    """Whether the lengths in an OpenSSH key add up: three names, the number
+    of keys, a public part of each, and the private parts."""
+    at, fields, left = len(_OPENSSH), 0, 4
+    while fields < left:
+        if fields == 3 and left == 4:
+            left, at = 4 + int.from_bytes(data[at:at + 4], "big"), at + 4
+        if at + 4 > len(data):
+            return False
+        size = int.from_bytes(data[at:at + 4], "big")
+        # Only the options of the key derivation may be empty.
+        if not size and fields != 2:
+            return False
+        at, fields = at + 4 + size, fields + 1
+    return left > 4 and at == len(data)
+
+
 def is_private_key(data: bytes) -> bool:
     """Whether bytes are a private key: an OpenSSH key, or one DER sequence of
-    a version number and what PKCS#1, PKCS#8 or SEC 1 put after it."""
-    if data.startswith(b"openssh-key-v1\0"):
-        return True
+    a version number and what PKCS#1, PKCS#8, SEC 1 or a DSA key put after
+    it, or of an encryption scheme and the encrypted key."""
+    if data.startswith(_OPENSSH):
+        return _is_openssh_key(data)
     outer = _elements(data)
     if not outer or len(outer) != 1 or outer[0][0] != _SEQUENCE:
         return False
     inner = _elements(outer[0][1])
-    if not inner or inner[0][0] != _INTEGER or len(inner[0][1]) != 1:
+    if not inner:
         return False
     tags = [tag for tag, _ in inner]
-    rsa = len(tags) >= 9 and set(tags[:9]) == {_INTEGER}
+    if tags == [_SEQUENCE, _OCTETS]:
+        scheme = _elements(inner[0][1])
+        return bool(scheme) and scheme[0][0] == _OBJECT and scheme[0][1].startswith(_ENCRYPTION)
+    if inner[0][0] != _INTEGER or len(inner[0][1]) != 1:
+        return False
+    rsa = (len(tags) >= 9 or len(tags) == 6) and set(tags[:9]) == {_INTEGER}
     wrapped = tags[1:3] == [_SEQUENCE, _OCTETS] and bool(_elements(inner[1][1]))
     curve = inner[0][1] == b"\x01" and tags[1:2] == [_OCTETS]
     return rsa or wrapped or curve
@@ -90,6 +118,15 @@ def _decoded(text: str, alphabet: bytes | None = None) -> bytes:
         return b""
 
 
+def _armours_key(found: re.Match) -> bool:
+    """Whether PEM armour holds a private key.  With headers that name a
+    cipher the key is encrypted: whole blocks of the cipher, no less than a key takes."""
+    data = _decoded(found[3])
+    if cipher := _CIPHER.search(found[2]):
+        return len(data) >= 64 and len(data) % (len(cipher[1]) // 2) == 0
+    return is_private_key(data)
+
+
 def _holds_key(data: bytes, nested: int = 1) -> bool:
     """Whether bytes are a private key, a text with one in PEM armour, or base64 of either."""
     if is_private_key(data):
@@ -97,7 +134,7 @@ def _holds_key(data: bytes, nested: int = 1) -> bool:
     if not data or not data.isascii():
         return False
     text = data.decode("ascii")
-    return any(is_private_key(_decoded(m[2])) for m in _PEM.finditer(text)) or (nested > 0 and _holds_key(_decoded(text), nested - 1))
+    return any(map(_armours_key, _PEM.finditer(text))) or (nested > 0 and _holds_key(_decoded(text), nested - 1))
 
 
 def _sequence_size(head: bytes) -> int:
@@ -125,7 +162,7 @@ def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
             size = _sequence_size(head)
             # A sequence says how long it is; other keys reach to the end of the lines.
             n = -(-4 * -(-size // 3) // width) if size else len(lines) - i
-            ends = [i + n] if size or head.startswith((b"openssh-key-v1", b"-----BEGIN ")) else []
+            ends = [i + n] if size or head.startswith((_OPENSSH[:-1], b"-----BEGIN ")) else []
             if i == 0:
                 ends += [len(lines), len(lines) - 1, 1]
             end = next((e for e in dict.fromkeys(ends) if i < e <= len(lines) and _holds_key(_decoded("".join(text[a:b] for a, b in lines[i:e])))), 0)
@@ -150,7 +187,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         spans += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if "-----BEGIN " in text:
-        spans += [("pem", *m.span()) for m in _PEM.finditer(text) if is_private_key(_decoded(m[2]))]
+        spans += [("pem", *m.span()) for m in _PEM.finditer(text) if _armours_key(m)]
     spans += [("der", *span) for span in _encoded_keys(text)]
     spans += [("der", *m.span()) for m in _DERHEX.finditer(text) if is_private_key(bytes.fromhex(m[0][:len(m[0]) & ~1]))]
     if "eyJ" in text:
@@ -181,7 +218,7 @@ def masked(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataF
     Overlapping spans are masked as one.  Texts without secrets, NULL and all
     other columns stay as they are.
     """
-    found = packed(docs, text=F.col(f"`{text}`"), spans=secret_spans(text))
+    found = packed(docs, text=column(text), spans=secret_spans(text))
     # Pieces of text between the spans; `to` is how far the text is already dealt with.
     start = F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("to"))
 
@@ -196,4 +233,4 @@ def masked(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataF
 
     clean = F.when(F.size("spans") == 0, F.col("text")).otherwise(F.aggregate("spans", start, step, rest))
     result = unpacked(found.withColumn("clean", clean), docs.columns, {text: F.col("clean")})
-    return result.select(docs.columns)
+    return result.select([column(c) for c in docs.columns])

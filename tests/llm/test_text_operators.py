@@ -78,6 +78,100 @@ def test_secrets_are_confirmed_by_their_structure():
     assert secrets.find_secrets("é Password = 'abcdefgh' AKIAABCDEFGHIJKL token: short") == [("assign", 2, 22), ("access", 24, 40)]
 
 
+def openssh(rng, keys=1):
+    """A made-up OpenSSH key: its lengths are right, its contents random."""
+    field = lambda data: len(data).to_bytes(4, "big") + data
+    public = b"".join(field(rng.randbytes(51)) for _ in range(keys))
+    return b"openssh-key-v1\0" + field(b"none") + field(b"none") + field(b"") + keys.to_bytes(4, "big") + public + field(rng.randbytes(136))
+
+
+def test_every_kind_of_key_is_parsed():
+    # All keys are made up for the test: the structure is right, the numbers are random.
+    rng = random.Random(9)
+    numbers = lambda n: [der(2, rng.randbytes(40)) for _ in range(n)]
+    scheme = lambda oid: der(0x30, der(6, bytes.fromhex(oid)), der(0x30, der(4, rng.randbytes(8))))
+    rsa, dsa = der(0x30, der(2, b"\0"), *numbers(8)), der(0x30, der(2, b"\0"), *numbers(5))
+    keys = {
+        "rsa": rsa, "dsa": dsa, "curve": der(0x30, der(2, b"\1"), der(4, rng.randbytes(32))),
+        "wrapped": der(0x30, der(2, b"\0"), scheme("2a864886f70d010101"), der(4, rsa)),
+        "encrypted": der(0x30, scheme("2a864886f70d01050d"), der(4, rng.randbytes(200))),
+        "openssh": openssh(rng), "two openssh keys": openssh(rng, 2)}
+    for name, key in keys.items():
+        assert secrets.is_private_key(key), name
+        assert not secrets.is_private_key(key + b"x") and not secrets.is_private_key(key[:-1]), name
+        b64 = base64.b64encode(key).decode()
+        assert "der" in [k for k, *_ in secrets.find_secrets(f"key: {b64} end")], name
+        assert secrets.find_secrets(f"-----BEGIN PRIVATE KEY-----\n{b64}\n-----END PRIVATE KEY-----")[0][0] == "pem", name
+    for junk in (b"openssh-key-v1\0" + rng.randbytes(200), b"openssh-key-v1\0", der(0x30, *numbers(3)), der(0x30, scheme("2a864886f70d010101"), der(4, b"x" * 50))):
+        assert not secrets.is_private_key(junk)
+    armour = "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{}\n\n{}\n-----END RSA PRIVATE KEY-----"
+    iv, body = rng.randbytes(16).hex().upper(), base64.b64encode(rng.randbytes(608)).decode()
+    assert [k for k, *_ in secrets.find_secrets(armour.format(iv, body))] == ["pem"]
+    assert [k for k, *_ in secrets.find_secrets(json.dumps(armour.format(iv, body)))] == ["pem"]
+    assert secrets.find_secrets(armour.format(iv, body[:-8])) == []
+
+
+def base_spans_by_hand(text):
+    """Labelled secrets, access keys and hexadecimal runs, read character by character."""
+    found = []
+    def run(at, allowed):
+        end = at
+        while end < len(text) and text[end] in allowed:
+            end += 1
+        return end
+    digits, upper, lower = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    at = 0
+    while at < len(text):
+        end = None
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if all(c.lower() == d and c.isascii() for c, d in zip(text[at:at + len(name)], name)) and len(text[at:]) >= len(name):
+                i = at + len(name)
+                i += text[i:i + 1] in ("'", '"')
+                i = run(i, " ")
+                if text[i:i + 1] in (":", "="):
+                    i = run(i + 1, " ")
+                    i += text[i:i + 1] in ("'", '"')
+                    stop = run(i, digits + upper + lower + "+/_.=-")
+                    if stop > i:
+                        end = stop
+                        if stop - i >= 8:
+                            found.append(("assign", at, stop))
+                        break
+        at = end or at + 1
+    for kind, begin, allowed, least in (("access", "AKIA", upper + digits, 16), ("hex", "", digits + "abcdef", 32)):
+        at = 0
+        while at < len(text):
+            stop = run(at + len(begin), allowed) if text.startswith(begin, at) else at
+            if stop > at + len(begin):
+                if stop - at >= least:
+                    found.append((kind, at, stop))
+                at = stop
+            else:
+                at += 1
+    return sorted(found, key=lambda s: (s[1], secrets.KINDS.index(s[0])))
+
+
+def test_base_spans_against_reading_by_characters():
+    # The texts are made up for the test from parts of secrets.
+    rng = random.Random(11)
+    parts = ["password", "Secret", "TOKEN", "api_key", "apikey", "passwd", "tokentoken", ":", "=", " = ", "'", '"', " ", "\n", "abcdefgh", "x1/_.=-", "AKIA", "AKIAABCDEFGHIJKL",
+             "0123456789abcdef", "AB12", "é", "ſecret=abcdefgh1", "toKen=abcdefgh1"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 12)))
+        assert [s for s in secrets.find_secrets(text) if s[0] in ("assign", "access", "hex")] == base_spans_by_hand(text), text
+
+
+def test_very_long_words_have_the_librarys_pieces():
+    import sentencepiece
+
+    model = vocabulary("piece_bpe_32k.model")
+    library, coder, rng = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.load_coder(model), random.Random(5)
+    known = ["international", "responsibilities", "under", "the", "é", "中", "\U0001f600", "=", "12"]
+    words = ["a" * 9000, "ab" * 5000, "=" * 7001, "".join(rng.choices(known, k=2000)), "".join(rng.choices("etaoinshrdlu", k=20_000))]
+    texts = [f"one {w} two  {w[:2001]}" for w in words]
+    assert [ids.tolist() for ids in coder.encode(texts)] == library.encode(texts)
+
+
 def test_keys_are_found_in_any_wrapping():
     # The keys are made up for the test: their numbers are random bytes.
     rng = random.Random(7)
@@ -85,7 +179,7 @@ def test_keys_are_found_in_any_wrapping():
     encode = lambda data: base64.b64encode(data).decode()
     wrap = lambda text, by="\n", width=64: by.join(text[i:i + width] for i in range(0, len(text), width))
     pem = f"-----BEGIN RSA PRIVATE KEY-----\n{wrap(encode(key))}\n-----END RSA PRIVATE KEY-----\n"
-    ssh = encode(b"openssh-key-v1\0" + rng.randbytes(200))
+    ssh = encode(openssh(rng))
     found = lambda text: [(k, text[a:b]) for k, a, b in secrets.find_secrets(text) if k in ("pem", "der")]
     escaped = json.dumps({"type": "service_account", "private_key": pem})
     assert found(escaped) == [("pem", json.dumps(pem.strip())[1:-1]), ("der", wrap(encode(key), "\\n"))]
