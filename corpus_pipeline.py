@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import jobs, mixing, overlap, pieces, quality, secrets
-from strata.llm.frames import written
+from strata.llm.frames import column, written
 from strata.session import read_table
 
 
@@ -31,7 +31,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def documents_without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask secrets in the texts; ``n_chars`` follows the new length."""
-    return secrets.masked(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    return secrets.masked(docs).withColumn("n_chars", F.length("text").cast("bigint")).select([column(c) for c in docs.columns])
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
