@@ -23,13 +23,17 @@ from strata.llm.shingles import mixed, shingle_sets
 
 #: A shingle in more texts is frequent.
 RARE = 16
-#: Frequent shingles known to every task; with more of them, those in the
-#: fewest texts count as rare.  That changes the index, never the links.
-MOST_FREQUENT = 1 << 19
+#: Bits of the map in which every task looks up whether a shingle is frequent.
+#: A rare one may share a frequent one's bit and count as frequent; that changes the index, never the links.
+MAP_BITS = 1 << 27
 #: Bytes of text whose shingles are counted in one group (about), and shingles gathered before they are sent on.
 COUNT_BYTES, COUNT_SHINGLES = 16 << 20, 1 << 22
-#: Texts that are compared with as many others in one group (about).
-BLOCK_TEXTS = 1000
+#: Texts that are compared with as many others in one group (about); a long one counts once for every so many shingles.
+BLOCK_TEXTS, BLOCK_SHINGLES = 1000, 500
+#: Texts under one entry whose pairs are listed; more are compared in blocks.
+FEW = 16
+#: How often the texts under an entry are lined up at random, each to be compared with the next.
+LINES = 3
 
 _PAIR = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
 _ENTRY = pa.schema([("entry", pa.int64()), ("text_id", pa.int64()), ("n", pa.int32()), ("held", pa.int32()), ("doc_id", pa.int64()), ("is_doc", pa.bool_())])
@@ -40,9 +44,15 @@ def least_shared(n: int) -> int:
     return (3 * n + 3) // 4
 
 
+def map_places(heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word of the map and the bit in it for the leading bits of shingle hashes."""
+    place = mixed(heads) % np.uint64(MAP_BITS)
+    return (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63))
+
+
 def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """The leading bits of the hashes of frequent shingles, sorted, and how
-    many bits to drop from a hash to get them.  ``docs`` has one column, ``text``."""
+    """A map of the frequent shingles, and how many bits to drop from a
+    shingle's hash to look it up.  ``docs`` has one column, ``text``."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, (size // COUNT_BYTES).bit_length())
     drop = np.uint64(32 - bits)
@@ -78,12 +88,14 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, int]:
         heads, times = heads[order], times[order]
         first = np.flatnonzero(np.append(True, heads[1:] != heads[:-1]))
         total = np.add.reduceat(times.astype(np.int64), first)
-        heads = heads[first][total > RARE].astype(np.int64) + (rows["part"][0].as_py() << 32)
-        return pa.table({"head": heads, "texts": total[total > RARE]})
+        word, bit = map_places(heads[first][total > RARE].astype(np.uint64) + (np.uint64(rows["part"][0].as_py()) << np.uint64(32)))
+        return pa.table({"word": word, "bit": bit.view(np.int64)})
 
-    found = docs.mapInArrow(count, "part int, heads binary, times binary").groupBy("part").applyInArrow(frequent, "head bigint, texts bigint")
-    found = found.orderBy(F.desc("texts"), "head").limit(MOST_FREQUENT).select("head").toArrow()["head"]
-    return np.sort(found.to_numpy().astype(np.uint64)), int(drop)
+    found = docs.mapInArrow(count, "part int, heads binary, times binary").groupBy("part").applyInArrow(frequent, "word bigint, bit bigint")
+    found = found.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    known = np.zeros(-(-MAP_BITS // 64), dtype=np.uint64)
+    known[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return known, int(drop)
 
 
 def _pairs(tokens: np.ndarray, part: np.ndarray, level: int) -> np.ndarray:
@@ -108,8 +120,8 @@ def index_entries(tokens: np.ndarray, frequent: np.ndarray, drop: int) -> tuple[
     """
     n, one = len(tokens), np.uint64(1)
     whole = mixed(tokens.sum(keepdims=True) + np.uint64(n)) | one
-    heads = tokens >> np.uint64(drop)
-    known = frequent[np.minimum(np.searchsorted(frequent, heads), len(frequent) - 1)] == heads if len(frequent) else np.zeros(n, dtype=bool)
+    word, bit = map_places(tokens >> np.uint64(drop))
+    known = frequent[word] & bit != 0
     rare, prefix = tokens[~known], n - least_shared(n) + 1
     if len(rare) >= prefix:
         return np.concatenate((rare[:prefix] & ~one, whole)), 0
@@ -200,11 +212,24 @@ def rare_candidates(entries: DataFrame) -> DataFrame:
     return pairs.filter(F.col("shared") >= in_prefix - F.col("held")).select("a", "b")
 
 
+def neighbours(entries: DataFrame) -> DataFrame:
+    """Some pairs ``a``, ``b`` under every entry: each text with the next one
+    in a few random lines.  Where most texts under an entry are similar, these
+    few connect most of them, and no text is in many pairs."""
+    def following(line: int) -> Column:
+        return F.lead("text_id").over(Window.partitionBy("entry").orderBy(F.xxhash64(F.lit(line), "text_id")))
+
+    lined = entries.select("text_id", F.array(*map(following, range(LINES))).alias("next"))
+    pairs = lined.select("text_id", F.explode("next").alias("next")).filter("next is not null")
+    return pairs.select(F.least("text_id", "next").alias("a"), F.greatest("text_id", "next").alias("b")).distinct()
+
+
 def _group_links(rows: pa.Table) -> pa.Table:
-    """Links that connect the similar texts of one or two blocks, no more than there are texts."""
+    """Links that connect the similar texts of one or two blocks, no more than
+    there are texts.  Texts of the same ``part`` are connected already."""
     ids, block = rows["text_id"].to_numpy(), rows["block"].to_numpy()
     sets = list(shingle_sets(rows["text"].combine_chunks()))
-    sizes, group = np.array([len(s) for s in sets]), np.arange(len(ids))
+    sizes, group = np.array([len(s) for s in sets]), np.unique(rows["part"].to_numpy(), return_inverse=True)[1]
     # Texts are looked up by shingle among those of the last block (of the only one, if there is one).
     stored = np.flatnonzero(block == block.max())
     tokens, owner = np.concatenate([sets[i] for i in stored]), np.repeat(stored, sizes[stored])
@@ -212,6 +237,8 @@ def _group_links(rows: pa.Table) -> pa.Table:
     tokens, owner = tokens[order], owner[order]
     found: tuple[list[int], list[int]] = ([], [])
     for i in np.flatnonzero(block == block.min()):
+        if (group[stored] == group[i]).all():
+            continue
         first, last = (np.searchsorted(tokens, sets[i], side=side) for side in ("left", "right"))
         times = last - first
         places = np.repeat(first - (np.cumsum(times) - times), times) + np.arange(times.sum())
@@ -224,21 +251,51 @@ def _group_links(rows: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(found[0], pa.int64()), "b": pa.array(found[1], pa.int64())})
 
 
-def frequent_links(entries: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` that connect all similar texts meeting under ``entries``.
+def crowded_links(entries: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar texts meeting under entries with many texts.
 
-    Any number of texts may meet there.  Those that a chain of entries
-    connects form a family, which is cut into blocks; every two blocks are
-    compared in one group, without listing pairs.
+    ``entries`` has ``entry``, ``text_id``, ``n`` and ``part``, the texts that are
+    connected already.  Texts that a chain of entries joins form a family,
+    cut into blocks; every two blocks are compared in one group, without
+    listing pairs.  A large part has blocks of its own, and they aren't
+    compared with each other.
     """
     hubs = entries.groupBy("entry").agg(F.min("text_id").alias("hub"))
     families = components(entries.join(hubs, "entry").select("text_id", "hub"))
-    families = families.union(families.select("root", "root")).distinct()
-    blocks = families.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("blocks"))
-    placed = families.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    placed = placed.select("root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", F.col("node").alias("text_id"))
-    return placed.join(texts, "text_id").groupBy("root", "i", "j").applyInArrow(_group_links, "a bigint, b bigint")
+    families = families.union(families.select("root", "root")).distinct().withColumnsRenamed({"node": "text_id", "root": "family"})
+    weight = F.greatest(F.lit(1), F.col("n") / BLOCK_SHINGLES)
+    rows = written(families.join(entries.select("text_id", "part", weight.alias("weight")).distinct(), "text_id"), "families")
+    large = rows.groupBy("family", "part").agg(F.sum("weight").alias("size")).filter(F.col("size") > BLOCK_TEXTS)
+    rows = rows.join(large.select("family", "part", F.col("part").alias("own")), ["family", "part"], "left")
+    blocks = rows.groupBy("family", "own").agg(F.ceil(F.sum("weight") / BLOCK_TEXTS).alias("blocks"))
+    same = F.col("r.family").eqNullSafe(F.col("s.family")) & F.col("r.own").eqNullSafe(F.col("s.own"))
+    rows = rows.alias("r").join(blocks.alias("s"), same).select("r.*", F.xxhash64("r.own", F.pmod(F.xxhash64("text_id"), "blocks")).alias("block"))
+    listed = rows.select("family", "own", "block").distinct()
+    apart = F.coalesce(F.col("x.own") != F.col("y.own"), F.lit(True))
+    tasks = listed.alias("x").join(listed.alias("y"), (F.col("x.family") == F.col("y.family")) & (F.col("x.block") <= F.col("y.block")) & apart)
+    tasks = tasks.select(F.col("x.family").alias("family"), F.col("x.block").alias("i"), F.col("y.block").alias("j"))
+    tasks = tasks.withColumn("block", F.explode(F.array_distinct(F.array("i", "j"))))
+    placed = tasks.join(rows.select("family", "block", "text_id", "part"), ["family", "block"])
+    return placed.join(texts, "text_id").groupBy("family", "i", "j").applyInArrow(_group_links, "a bigint, b bigint")
+
+
+def frequent_links(entries: DataFrame, texts: DataFrame, known: DataFrame) -> DataFrame:
+    """All further links between texts that share an entry of frequent shingles.
+
+    ``known`` holds links found so far.  Entries whose texts are all connected
+    by them are done.  Of the others, those with few texts have the pairs
+    listed that are not connected, the rest is compared in blocks.
+    """
+    parts = components(known).withColumnsRenamed({"node": "text_id", "root": "part"})
+    placed = entries.join(parts, "text_id", "left").withColumn("part", F.coalesce("part", "text_id"))
+    open_ones = placed.groupBy("entry").agg(F.count(F.lit(1)).alias("texts"), F.min("part").alias("least"), F.max("part").alias("most")).filter("least < most")
+    placed = written(placed.join(open_ones.select("entry", "texts"), "entry"), "open")
+    few = placed.filter(F.col("texts") <= FEW)
+    met = ((F.col("x.entry") == F.col("y.entry")) & (F.col("x.text_id") < F.col("y.text_id")) & (F.col("x.part") != F.col("y.part"))
+           & (4 * F.least("x.n", "y.n") >= 3 * F.greatest("x.n", "y.n")))
+    pairs = few.alias("x").join(few.alias("y"), met).select(F.col("x.text_id").alias("a"), F.col("y.text_id").alias("b")).distinct()
+    links, crowded = _compared(pairs, texts), placed.filter(F.col("texts") > FEW)
+    return links if crowded.isEmpty() else links.union(crowded_links(crowded, texts))
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -256,18 +313,18 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     found = index(rows, *frequent_shingles(rows.select("text")))
     entries = found.filter("not is_doc").select("entry", "text_id", "n", "held").distinct()
     single = F.col("entry").bitwiseAND(F.lit(1)) == 0
-    candidates = written(rare_candidates(entries.filter(single)), "candidates")
     paired = written(entries.filter(~single).select("entry", "text_id", "n"), "paired")
+    candidates = written(rare_candidates(entries.filter(single)).union(neighbours(paired)).distinct(), "candidates")
     met = candidates.select(F.explode(F.array("a", "b")).alias("text_id")).union(paired.select("text_id")).distinct()
     texts = written(rows.select("text_id", "text").join(met, "text_id", "left_semi").dropDuplicates(["text_id"]), "texts")
-    roots = components(_compared(candidates, texts).union(frequent_links(paired, texts)))
-    placed = found.filter("is_doc").select("doc_id", "text_id", F.col("n").alias("n_shingles"))
-    placed = placed.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
-    least = placed.groupBy("root").agg(F.min("doc_id").alias("least"))
-    worded = F.col("n_shingles") > 0
-    return placed.join(least, "root").select(
-        "doc_id", "text_id", F.col("n_shingles").cast("long"), F.when(worded, F.col("root")).alias("root"),
-        F.when(worded, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
+    links = written(_compared(candidates, texts), "similar")
+    roots = components(links.union(frequent_links(paired, texts, links)))
+    rows = found.filter("is_doc").select("doc_id", "text_id", F.col("n").cast("long").alias("n_shingles"))
+    # Texts without words are all alike, and take no part in the joins.
+    placed = rows.filter("n_shingles > 0").join(roots.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
+    least = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return placed.join(least, "root").select("doc_id", "text_id", "n_shingles", "root", "component_id").union(
+        rows.filter("n_shingles = 0").select("doc_id", "text_id", "n_shingles", F.lit(None).cast("long"), "doc_id"))
 
 
 def without_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -37,6 +37,7 @@ def similar_by_hand(texts):
 def test_similar_groups_against_all_pairs(spark, monkeypatch):
     # Low bounds, so that frequent shingles, several blocks and chains all occur.
     monkeypatch.setattr(overlap, "BLOCK_TEXTS", 20)
+    monkeypatch.setattr(overlap, "FEW", 5)
     rng = random.Random(8)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))
     texts = [None, "", " ", "one", "ONE", "one two", "one two three four five six"]
