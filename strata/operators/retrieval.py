@@ -9,15 +9,16 @@ question and chunk leave a group, so the shuffle after it carries k rows per
 question and chunk, and no side is ever broadcast whole: the bank may grow
 without limit.
 
-Approximate retrieval hashes both sides with random hyperplanes (SimHash)
-into several tables; a question is scored only against the bank vectors in
-its bucket of each table, which is the way to go once the bank is very
-large.  Scores of the returned pairs are exact.
+Approximate retrieval sorts the bank into lists of similar vectors, more of
+them the larger it is; a question is scored only against the lists nearest to
+it, as many as a sample shows to be needed.  Scores of the returned pairs are
+exact.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ from strata.session import cut_lineage
 
 QUESTION_BLOCK = 4096
 BANK_CHUNK = 2048
+#: Vectors to which the lists of approximate retrieval are fitted, and the most lists there are.
+SAMPLED_BANK, SAMPLED_QUESTIONS, MOST_LISTS = 20_000, 500, 4096
 
 _PAIR_SCHEMA = "qid bigint, bid bigint, score double, rank int"
 
@@ -131,56 +134,92 @@ def top_k(questions: DataFrame, bank: DataFrame, q_id: str, q_vec: str, b_id: st
 
 # --- approximate retrieval ------------------------------------------------------
 
-def _buckets(tables: int, bits: int, dim: int, seed: int):
-    """Per vector, its bucket in each table: the sign pattern against that
-    table's ``bits`` random hyperplanes (the same planes on every executor)."""
-    planes = np.random.default_rng(seed).standard_normal((tables * bits, dim))
-    weights = 1 << np.arange(bits)
-
-    def sign_buckets(vectors: pd.Series) -> pd.Series:
-        m = _matrix(vectors, dim)
-        signs = ((m @ planes.T) >= 0).reshape(len(m), tables, bits)
-        return pd.Series(list((signs * weights).sum(axis=2).astype("int64")))
-
-    return F.pandas_udf(sign_buckets, "array<bigint>")
+@dataclass(frozen=True)
+class Lists:
+    """Directions around which bank vectors are listed, and how many lists a
+    question looks through (``probes``)."""
+
+    centres: np.ndarray
+    probes: int
+
+    def nearest(self, vectors: pd.Series, n: int) -> np.ndarray:
+        """The numbers of the ``n`` lists nearest to each vector, nearest first."""
+        near = _matrix(vectors, self.centres.shape[1]) @ self.centres.T
+        return np.argsort(-near, axis=1, kind="stable")[:, :n]
+
+
+def fit_lists(bank: np.ndarray, questions: np.ndarray, size: int, k: int, recall: float, seed: int = 17) -> Lists:
+    """Lists for a bank of ``size`` vectors, fitted to samples of bank and
+    questions (rows without direction left out).  Probes are the fewest with
+    which the sampled questions find ``recall`` of their ``k`` nearest."""
+    bank, questions = (m / np.linalg.norm(m, axis=1, keepdims=True) for m in (bank, questions))
+    rng, n = np.random.default_rng(seed), min(len(bank), MOST_LISTS, math.ceil(math.sqrt(size)))
+    centres = bank[rng.choice(len(bank), n, replace=False)]
+    for _ in range(10):
+        own = (bank @ centres.T).argmax(axis=1)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, own, bank)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(length > 0, sums / np.where(length > 0, length, 1.0), centres)
+    own = (bank @ centres.T).argmax(axis=1)
+    best = np.argsort(-(questions @ bank.T), axis=1, kind="stable")[:, :k]
+    # In which place of a question's sequence of lists each of its nearest vectors lies.
+    place = np.argsort(np.argsort(-(questions @ centres.T), axis=1, kind="stable"), axis=1)
+    needed = np.sort(np.take_along_axis(place, own[best], axis=1).ravel())
+    probes = int(needed[math.ceil(recall * len(needed)) - 1]) + 1 if len(needed) else n
+    return Lists(centres, probes)
+
+
+def bank_lists(qs: DataFrame, bs: DataFrame, k: int, recall: float) -> Lists | None:
+    """``fit_lists`` on samples of at most ``SAMPLED_BANK`` and
+    ``SAMPLED_QUESTIONS`` vectors; None if one side has no direction at all."""
+    def sampled(df: DataFrame, most: int) -> pd.Series:
+        return df.orderBy(F.xxhash64("id"), "id").limit(most).select("vec").toPandas()["vec"]
+
+    samples = [sampled(df, most) for df, most in ((bs, SAMPLED_BANK), (qs, SAMPLED_QUESTIONS))]
+    if not all(map(len, samples)):
+        return None
+    dim = max(df.agg(F.max(F.size("vec"))).first()[0] for df in (qs, bs))
+    bank, questions = (_matrix(v, dim) for v in samples)
+    return fit_lists(bank, questions, bs.count(), k, recall)
+
+
+def in_lists(df: DataFrame, lists: Lists, n: int) -> DataFrame:
+    """Each vector once for each of its ``n`` nearest lists (``bkt``)."""
+    nearest = F.pandas_udf(lambda v: pd.Series(list(lists.nearest(v, n))), "array<bigint>")
+    return df.select("id", "vec", F.explode(nearest("vec")).alias("bkt"))
 
 
 def approx_top_k(questions: DataFrame, bank: DataFrame, q_id: str, q_vec: str, b_id: str, b_vec: str, k: int = 2,
-                 tables: int = 16, bits: int = 4, seed: int = 17,
-                 out_q: str = "request_id", out_b: str = "example_id") -> DataFrame:
-    """Approximate top ``k`` by SimHash banding.
-
-    Each question is scored (exactly, in NumPy) against the bank vectors in
-    its bucket of each of ``tables`` tables; the best k candidates win.  How
-    likely a neighbour is found depends on its angle, ``tables`` and ``bits``
-    alone, so recall does not fall as the bank grows; more bits compare less
-    and find less.  Zero vectors, which score 0 against everything, and
-    questions left with fewer than k candidates are answered exactly.
+                 recall: float = 0.98, out_q: str = "request_id", out_b: str = "example_id") -> DataFrame:
+    """Approximate top ``k`` by an inverted file.
+
+    A question is scored (exactly, in NumPy) against the bank vectors in its
+    nearest lists.  There are about as many lists as the root of the bank's
+    size, up to ``MOST_LISTS``, so the share of the bank that a question meets
+    falls as the bank grows.  Zero vectors, which score 0 against everything,
+    and questions left with fewer than k candidates are answered exactly.
     """
     qs = questions.filter(F.col(q_vec).isNotNull()).select(F.col(q_id).alias("id"), F.col(q_vec).alias("vec"))
     bs = bank.filter(F.col(b_vec).isNotNull()).select(F.col(b_id).alias("id"), F.col(b_vec).alias("vec"))
-    dim = max(bs.agg(F.max(F.size("vec"))).first()[0] or 1, qs.agg(F.max(F.size("vec"))).first()[0] or 1)
-    bucket = _buckets(tables, bits, dim, seed)
-    nonzero = F.exists(F.col("vec"), lambda x: x != 0)
-
-    def keyed(df: DataFrame) -> DataFrame:
-        return df.filter(nonzero).withColumn("_b", bucket(F.col("vec"))).select(
-            "id", "vec", F.posexplode("_b").alias("tbl", "bkt"))
-
-    q_keys, b_keys = keyed(qs), keyed(bs)
-    # A crowded bucket is cut on both sides, into parts of about QUESTION_BLOCK
+    directed = [df.filter(F.exists("vec", lambda x: x != 0)) for df in (qs, bs)]
+    lists = bank_lists(*directed, k, recall)
+    if lists is None:
+        return top_k(qs, bs, "id", "vec", "id", "vec", k, out_q, out_b)
+    q_keys, b_keys = in_lists(directed[0], lists, lists.probes), in_lists(directed[1], lists, 1)
+    # A crowded list is cut on both sides, into parts of about QUESTION_BLOCK
     # questions and BANK_CHUNK bank vectors; every part of one side meets
     # every part of the other, so no cogroup grows with the data.
-    cuts = [df.groupBy("tbl", "bkt").agg(F.ceil(F.count(F.lit(1)) / F.lit(size)).alias(name))
+    cuts = [df.groupBy("bkt").agg(F.ceil(F.count(F.lit(1)) / F.lit(size)).alias(name))
             for df, size, name in ((q_keys, QUESTION_BLOCK, "_qs"), (b_keys, BANK_CHUNK, "_bs"))]
-    cuts = cuts[0].join(cuts[1], ["tbl", "bkt"])
+    cuts = cuts[0].join(cuts[1], ["bkt"])
 
     def parts(df: DataFrame, own: str, other: str, own_part: str, other_part: str) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1))
-        return df.join(cuts, ["tbl", "bkt"]).withColumn(own_part, F.pmod(F.xxhash64("id"), F.col(own))).withColumn(other_part, every).drop("_qs", "_bs")
+        return df.join(cuts, ["bkt"]).withColumn(own_part, F.pmod(F.xxhash64("id"), F.col(own))).withColumn(other_part, every).drop("_qs", "_bs")
 
     q_keys, b_keys = parts(q_keys, "_qs", "_bs", "qp", "bp"), parts(b_keys, "_bs", "_qs", "bp", "qp")
-    part = ["tbl", "bkt", "qp", "bp"]
+    part = ["bkt", "qp", "bp"]
     best = q_keys.groupBy(*part).cogroup(b_keys.groupBy(*part)).applyInPandas(_best_k(k), _PAIR_SCHEMA)
     cands = best.dropDuplicates(["qid", "bid"])
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("bid").asc())

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -188,3 +189,19 @@ def test_prompts_hold_examples_in_rank_order_and_the_question_verbatim(spark, sf
             for f in ("brand", "model", "profit"):
                 assert bank[e][f] in text
         assert text.endswith(reqs[rid]["user_message"])
+
+
+@pytest.mark.parametrize("size", [600, 12_000])
+def test_approximate_retrieval_compares_less_at_any_bank_size(spark, size):
+    # Made-up vectors: questions lie near bank vectors, which gather around some topics.
+    rng = np.random.default_rng(size)
+    topics = rng.standard_normal((40, 24))
+    bank = topics[rng.integers(0, 40, size)] + 0.5 * rng.standard_normal((size, 24))
+    asked = bank[rng.choice(size, 300)] + 0.2 * rng.standard_normal((300, 24))
+    q, b = (spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "id long, vec array<float>") for m in (asked, bank))
+    exact, approx = ({(r["request_id"], r["example_id"]) for r in f(q, b, "id", "vec", "id", "vec").collect()} for f in (retrieval.top_k, retrieval.approx_top_k))
+    assert len(approx) == len(exact) == 600 and len(exact & approx) >= 0.95 * len(exact)
+    lists = retrieval.bank_lists(q, b, 2, 0.98)
+    sizes = retrieval.in_lists(b, lists, 1).groupBy("bkt").count()
+    compared = retrieval.in_lists(q, lists, lists.probes).join(sizes, "bkt").agg({"count": "sum"}).first()[0] + 300 * len(lists.centres)
+    assert compared < 300 * size / (2 if size < 1000 else 5)
