@@ -176,7 +176,9 @@ def index(docs: DataFrame, frequent: np.ndarray, drop: int) -> DataFrame:
     # Equal texts adjoin under an entry, so a neighbour of another text tells that there are several.
     entry = Window.partitionBy("entry", "is_doc", "doc_id").orderBy("text_id")
     several = [F.coalesce(beside("text_id").over(entry) != F.col("text_id"), F.lit(False)) for beside in (F.lag, F.lead)]
-    return written(rows.withColumn("kept", F.col("is_doc") | several[0] | several[1]).filter("kept").drop("kept"), "index")
+    kept = written(rows.withColumn("kept", F.col("is_doc") | several[0] | several[1]).filter("kept").drop("kept"), "index")
+    shared.unpersist()
+    return kept
 
 
 @F.arrow_udf(BooleanType())

@@ -33,7 +33,7 @@ LONG_WORD = 2000
 #: Characters of words encoded at once.
 ROUND_CHARS = 1 << 20
 #: Bytes of texts encoded at once (about), whatever the number of texts in a batch.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _NONE = np.int32(2**31 - 1)
 _SAMPLE = "  Aa b\n\nc \t d.  1é　ﬁ ① \x00é "
