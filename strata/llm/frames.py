@@ -52,8 +52,9 @@ def numbered(df: DataFrame, group: str, order: Sequence[str], label: str = "numb
     Rows are range-partitioned and sorted over group and order together, so a
     group of any size spreads over many tasks; a row's position is its place
     in its partition plus the rows of its group in earlier partitions, and
-    only those counts (one row per group and partition) meet again.  Rows
-    equal in ``order`` take adjoining positions.  ``group`` may not be NULL.
+    only those counts (one row per group and partition) meet again.  They are
+    written, so that the planner knows their size and can broadcast them
+    instead of shuffling the rows a second time.  Rows equal in ``order`` take adjoining positions.  ``group`` may not be NULL.
     """
     keys = [group, *order]
     placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
@@ -62,4 +63,4 @@ def numbered(df: DataFrame, group: str, order: Sequence[str], label: str = "numb
     runs = placed.groupBy(group, "part").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy(group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select(group, "part", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
-    return placed.join(runs, [group, "part"]).withColumn("position", F.col("at") + F.col("shift")).drop("at", "part", "shift")
+    return placed.join(written(runs, label + "-runs"), [group, "part"]).withColumn("position", F.col("at") + F.col("shift")).drop("at", "part", "shift")

@@ -3,8 +3,10 @@
 Every document of a source expects the same number of copies, its source's
 target over its source's size.  The expected copies are summed up along the
 source, one random offset is added, and a document is taken once for each
-whole number that the sum crosses at it.  Documents are laid out by size, so
-the words taken miss the target by about one document at most.
+whole number that the sum crosses at it.  Documents are laid out from the
+largest to the smallest.  Taking or leaving a very large one can miss the
+target by much, so after each of these the expected copies of all that follow
+are set anew to make up for it.
 """
 
 from __future__ import annotations
@@ -14,11 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.frames import WORD, column, numbered, packed, text_of, unpacked
+from strata.llm.frames import WORD, column, numbered, packed, text_of, unpacked, written
 
 WEIGHTS = (5, 2, 1)
 #: Most copies that a document is taken, and so the most of its own size that a source gives.
 MOST_COPIES = 3
+#: A document with more than this share of its source's words is very large; a source has fewer than 1 / share of them.
+LARGE_SHARE = 0.01
 #: Expected copies are held in units of 2**-20, so that sums over any number of documents stay exact.
 UNIT_BITS = 20
 
@@ -55,6 +59,26 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: i
         shared["level"] * F.col("weight")).alias("target"))
 
 
+def _rate(target: Column, size: Column, most: int) -> Column:
+    """Expected copies of each document, in units, for ``size`` words to give ``target``."""
+    wanted = F.least(F.greatest(target / size, F.lit(0.0)), F.lit(float(most)))
+    return F.when(size > 0, F.round(wanted * (1 << UNIT_BITS))).otherwise(0).cast("long")
+
+
+def _decide_large(sizes: Column, target: Column, source_size: Column, offset: Column, most: int) -> Column:
+    """Go through a source's very large documents: how often each is taken
+    (``copies``), and the sum, target and size with which the rest begins."""
+    state = F.struct(F.array().cast("array<long>").alias("copies"), offset.alias("sum"), target.alias("target"), source_size.alias("size"))
+
+    def take(done: Column, size: Column) -> Column:
+        reached = done["sum"] + _rate(done["target"], done["size"], most)
+        copies = F.shiftright(reached, UNIT_BITS) - F.shiftright(done["sum"], UNIT_BITS)
+        return F.struct(F.concat(done["copies"], F.array(copies)).alias("copies"), reached.alias("sum"),
+                        (done["target"] - copies * size).alias("target"), (done["size"] - size).alias("size"))
+
+    return F.aggregate(sizes, state, take)
+
+
 def mixed(docs: DataFrame, size: Column | None = None, source: str = "source", weights: Sequence[float] = WEIGHTS,
           most: int = MOST_COPIES, seed: int = 11) -> DataFrame:
     """Decide how often each document enters the mix.
@@ -71,15 +95,22 @@ def mixed(docs: DataFrame, size: Column | None = None, source: str = "source", w
     # A key that is never NULL, and an order among equal sizes that is random but fixed.
     rows = rows.withColumn("key", F.coalesce(F.concat(F.lit("="), F.col("name")), F.lit("")))
     rows = rows.withColumn("tie", F.xxhash64(F.lit(seed), "row"))
-    placed = numbered(rows, "key", ["size", "tie"], "mix")
+    placed = numbered(rows.withColumn("less", -F.col("size")), "key", ["less", "tie"], "mix")
     sizes = placed.groupBy("key").agg(F.first("name").alias("source"), F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, most).select(
         F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("key"), "source_size", "target")
-    unit = 1 << UNIT_BITS
-    rate = F.when(F.col("source_size") > 0, F.round(F.col("target") / F.col("source_size") * unit)).otherwise(0).cast("long")
-    offset = F.pmod(F.xxhash64(F.lit(seed), F.lit("offset"), "key"), F.lit(unit))
-    crossed = [F.shiftright(F.col("position") * F.col("rate") + offset + more, UNIT_BITS) for more in (F.lit(0), F.col("rate"))]
-    decided = placed.join(targets, "key").withColumn("rate", rate).withColumn("copies", (crossed[1] - crossed[0]).cast("int"))
+    large = placed.select("key", "size").join(sizes.select("key", "source_size"), "key").filter(F.col("size") > F.col("source_size") * LARGE_SHARE)
+    large = large.groupBy("key").agg(F.sort_array(F.collect_list("size"), asc=False).alias("large"))
+    offset = F.pmod(F.xxhash64(F.lit(seed), F.lit("offset"), "key"), F.lit(1 << UNIT_BITS))
+    begun = _decide_large(F.coalesce("large", F.array().cast("array<long>")), F.col("target"), F.col("source_size"), offset, most)
+    plans = targets.join(large, "key", "left").select("key", "source_size", "target", begun.alias("begun")).select(
+        "key", "source_size", "target", F.col("begun.copies").alias("first"), F.col("begun.sum").alias("sum"),
+        _rate(F.col("begun.target"), F.col("begun.size"), most).alias("rate"))
+    before = (F.col("position") - F.size("first")) * F.col("rate") + F.col("sum")
+    crossed = F.shiftright(before + F.col("rate"), UNIT_BITS) - F.shiftright(before, UNIT_BITS)
+    copies = F.when(F.col("position") < F.size("first"), F.get("first", F.col("position").cast("int"))).otherwise(crossed)
+    # Written, a table tells the planner its size: a small one is broadcast, and the texts stay where they are.
+    decided = placed.join(written(plans, "mix-plans"), "key").withColumn("copies", copies.cast("int"))
     return unpacked(decided, docs.columns, {n: F.col(n) for n in ("size", "source_size", "target", "copies")})
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from strata.llm.frames import text_of
 
@@ -202,13 +202,14 @@ def load_coder(model: bytes) -> PieceCoder:
     return PieceCoder(model)
 
 
-def _encoded_slices(coder: PieceCoder, batches: Iterator[pa.Array]) -> Iterator[list[np.ndarray]]:
-    """The ids of all texts, in order, a few texts at a time."""
+def _encoded_slices(coder: PieceCoder, batches: Iterator[pa.Array]) -> Iterator[tuple[list[str], list[np.ndarray]]]:
+    """All texts and their ids, in order, a few texts at a time."""
     for batch in batches:
         sizes = pc.binary_length(batch).to_numpy(zero_copy_only=False).astype(np.int64)
         part = (np.cumsum(sizes) - sizes) // SLICE_BYTES
         for first, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]):
-            yield coder.encode(batch[first:end].to_pylist())
+            texts = batch[first:end].to_pylist()
+            yield texts, coder.encode(texts)
 
 
 def _listed(ids: list[np.ndarray]) -> pa.ListArray:
@@ -220,7 +221,8 @@ def encoded(model: bytes, text: str = "text") -> Column:
     """The piece ids of each text as an array; empty for NULL and empty texts."""
     @F.arrow_udf(ArrayType(IntegerType()))
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(_listed, _encoded_slices(load_coder(model), batches))
+        for _, found in _encoded_slices(load_coder(model), batches):
+            yield _listed(found)
 
     return ids(text_of(text))
 
@@ -231,12 +233,25 @@ def round_trip(model: bytes, text: str = "text") -> Column:
     @F.arrow_udf(StructType([StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())]))
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = load_coder(model)
-        for ids in _encoded_slices(coder, batches):
+        for _, ids in _encoded_slices(coder, batches):
             yield pa.StructArray.from_arrays([_listed(ids), pa.array(map(coder.decode, ids), pa.string())], ["ids", "decoded"])
 
     return both(text_of(text))
 
 
+def verified(model: bytes, text: str = "text") -> Column:
+    """A struct of the piece ids of each text (``ids``) and whether they decode
+    to just that text (``exact``); decoded texts don't leave the Python process."""
+    @F.arrow_udf(StructType([StructField("ids", ArrayType(IntegerType())), StructField("exact", BooleanType())]))
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = load_coder(model)
+        for texts, ids in _encoded_slices(coder, batches):
+            exact = [coder.decode(i) == t for i, t in zip(ids, texts, strict=True)]
+            yield pa.StructArray.from_arrays([_listed(ids), pa.array(exact, pa.bool_())], ["ids", "exact"])
+
+    return checked(text_of(text))
+
+
 def decoded(model: bytes, ids: Column) -> Column:
     """The text of each array of piece ids; empty for NULL."""
     @F.arrow_udf(StringType())

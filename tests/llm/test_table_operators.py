@@ -114,6 +114,44 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixing.mixed(documents(spark, [])).count() == 0
 
 
+def mix_by_hand(sizes, target, offset, most=3):
+    """Copies of documents of one source, from the largest to the smallest, one by one."""
+    unit = 1 << mixing.UNIT_BITS
+    whole = left = sum(sizes)
+    copies, reached, rate, anew = [], offset, 0, True
+    for size in sizes:
+        if anew:
+            rate = round(min(max(target / left, 0), most) * unit) if left else 0
+        anew = size > whole * mixing.LARGE_SHARE
+        copies.append((reached + rate) // unit - reached // unit)
+        reached += rate
+        target, left = target - copies[-1] * size, left - size
+    return copies
+
+
+def test_mix_against_one_document_after_the_other(spark):
+    rng = random.Random(8)
+    rows = [(i, "w " * rng.choice([1, 2, 5, 9, 400 * (i % 40 == 0)]), "abc"[i % 17 % 3]) for i in range(900)] + [(900, "w " * 9000, "c"), (901, None, "d")]
+    decided = mixing.mixed(documents(spark, rows)).withColumn(
+        "offset", F.expr(f"pmod(xxhash64(11, 'offset', '=' || source), {1 << mixing.UNIT_BITS})")).collect()
+    groups = defaultdict(list)
+    for r in decided:
+        groups[r["source"]].append(r)
+    for source, own in groups.items():
+        own.sort(key=lambda r: -r["size"])
+        expected = Counter(zip([r["size"] for r in own], mix_by_hand([r["size"] for r in own], own[0]["target"], own[0]["offset"]), strict=True))
+        assert Counter((r["size"], r["copies"]) for r in own) == expected, source
+
+
+def test_large_documents_are_made_up_for(spark):
+    # One document holds half of its source's words: left out or taken, the others level it out.
+    rows = [(i, "w " * 10, "a") for i in range(500)] + [(500, "w " * 5000, "a")] + [(600 + i, "w " * 10, "b") for i in range(1000)]
+    decided = mixing.mixed(documents(spark, rows)).collect()
+    for source in "ab":
+        own = [r for r in decided if r["source"] == source]
+        assert abs(sum(r["size"] * r["copies"] for r in own) - own[0]["target"]) <= 20
+
+
 @pytest.mark.parametrize("n", [0, 3, 1001])
 def test_shards_are_level_and_gapless(spark, tmp_path, n):
     docs = documents(spark, [(i % 900, f"t{i % 7}", None) for i in range(n)])
