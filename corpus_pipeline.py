@@ -41,10 +41,8 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The piece ids of each document, and whether they decode to its text."""
-    text = F.coalesce("text", F.lit(""))
-    coded = docs.select("doc_id", "lang", "source", text.alias("text"), pieces.round_trip(jobs.vocabulary(jobs.PIECE_MODEL)).alias("coded"))
-    exact = F.col("coded.decoded") == F.col("text")
-    return coded.select("doc_id", "lang", "source", F.size("coded.ids").alias("n_tokens"), "coded.ids", exact.alias("decodes"))
+    coded = docs.select("doc_id", "lang", "source", pieces.verified(jobs.vocabulary(jobs.PIECE_MODEL)).alias("coded"))
+    return coded.select("doc_id", "lang", "source", F.size("coded.ids").alias("n_tokens"), "coded.ids", F.col("coded.exact").alias("decodes"))
 
 
 STAGES = [
