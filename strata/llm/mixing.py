@@ -97,9 +97,10 @@ def mixed(docs: DataFrame, size: Column | None = None, source: str = "source", w
     rows = rows.withColumn("tie", F.xxhash64(F.lit(seed), "row"))
     placed = numbered(rows.withColumn("less", -F.col("size")), "key", ["less", "tie"], "mix")
     sizes = placed.groupBy("key").agg(F.first("name").alias("source"), F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, most).select(
-        F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("key"), "source_size", "target")
-    large = placed.select("key", "size").join(sizes.select("key", "source_size"), "key").filter(F.col("size") > F.col("source_size") * LARGE_SHARE)
+    # Written, a table tells the planner its size: a small one is broadcast, and the rows stay where they are.
+    targets = written(source_targets(sizes, weights, most).select(
+        F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("key"), "source_size", "target"), "mix-targets")
+    large = placed.select("key", "size").join(targets.select("key", "source_size"), "key").filter(F.col("size") > F.col("source_size") * LARGE_SHARE)
     large = large.groupBy("key").agg(F.sort_array(F.collect_list("size"), asc=False).alias("large"))
     offset = F.pmod(F.xxhash64(F.lit(seed), F.lit("offset"), "key"), F.lit(1 << UNIT_BITS))
     begun = _decide_large(F.coalesce("large", F.array().cast("array<long>")), F.col("target"), F.col("source_size"), offset, most)
@@ -109,7 +110,6 @@ def mixed(docs: DataFrame, size: Column | None = None, source: str = "source", w
     before = (F.col("position") - F.size("first")) * F.col("rate") + F.col("sum")
     crossed = F.shiftright(before + F.col("rate"), UNIT_BITS) - F.shiftright(before, UNIT_BITS)
     copies = F.when(F.col("position") < F.size("first"), F.get("first", F.col("position").cast("int"))).otherwise(crossed)
-    # Written, a table tells the planner its size: a small one is broadcast, and the texts stay where they are.
     decided = placed.join(written(plans, "mix-plans"), "key").withColumn("copies", copies.cast("int"))
     return unpacked(decided, docs.columns, {n: F.col(n) for n in ("size", "source_size", "target", "copies")})
 
