@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,21 +39,29 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def hashed_counts(text: Column, dim: int = HASH_DIM) -> Column:
     """Token counts in ``dim`` buckets; a token's bucket is the first 8 hex
     digits of its MD5 digest, read as an unsigned integer, modulo ``dim``."""
-    buckets = F.transform(
+    hashed = F.transform(
         tokens(text),
         lambda t: F.pmod(F.conv(F.substring(F.md5(t), 1, 8), 16, 10).cast("bigint"), F.lit(dim)),
     )
-    return F.transform(
+    return computed_once(hashed, lambda buckets: F.transform(
         F.sequence(F.lit(0), F.lit(dim - 1)),
         lambda i: F.size(F.filter(buckets, lambda b: b == i)).cast("double"),
-    )
+    ))
 
 
 def hashed_embedding(text: Column, dim: int = HASH_DIM) -> Column:
     """Unit-length hashed token-count vector; all zeros when there is no token."""
-    counts = hashed_counts(text, dim)
-    n = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda acc, x: acc + x * x))
-    return F.transform(counts, lambda x: F.when(n == 0, F.lit(0.0)).otherwise(x / n).cast("float"))
+    def unit(counts: Column) -> Column:
+        length = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda acc, x: acc + x * x))
+        return computed_once(length, lambda n: F.transform(
+            counts, lambda x: F.when(n == 0, F.lit(0.0)).otherwise(x / n).cast("float")))
+
+    return computed_once(hashed_counts(text, dim), unit)

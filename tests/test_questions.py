@@ -168,6 +168,12 @@ def test_hashed_encoder_matches_spark_expression(spark, sf):
         assert r["vector"] == pytest.approx(want, abs=1e-6)
 
 
+def test_hashed_embedding_hashes_each_word_once(spark):
+    from strata.functions.vectors import hashed_embedding
+
+    assert str(hashed_embedding(F.col("text"))).count("md5(") == 1
+
+
 def test_prompts_hold_examples_in_rank_order_and_the_question_verbatim(spark, sf):
     prompts = {r["request_id"]: r for r in jobs.build_prompts(spark, sf).collect()}
     top = {}
