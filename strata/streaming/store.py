@@ -5,9 +5,10 @@ rows that still count over all parts.  One small state file names the parts
 of all tables and the last batch taken in, so a batch counts for every table
 or for none, and a repeated batch changes nothing.
 
-Parts are merged as they come in: whenever the newest ones together reach the
-size of the one before them, they become one.  So there are never more parts
-than the logarithm of the rows, and a row is rewritten as rarely.  Parts lie in
+Parts are merged as they come in: whenever the newest ones, ``MERGED_AT_ONCE``
+or more, together reach the size of the one before them, they all become one.
+So the number of parts grows with the logarithm of the rows at most, and a row
+is rewritten as rarely.  Parts lie in
 numbered folders.  One that is no longer named is emptied and used again,
 unless a reader still works on it.
 """
@@ -26,6 +27,8 @@ from pyspark.sql.types import StructType
 
 #: State files, written in turn: one that is being written never is the latest complete one.
 STATES = 8
+#: Fewer parts than this are left as they are: merging them would rewrite rows for little.
+MERGED_AT_ONCE = 4
 #: A reader that has not ended after so many hours is taken for lost.
 READER_HOURS = 24
 
@@ -108,10 +111,11 @@ class Store:
         return self.spark.read.schema(self.tables[table].schema).parquet(*folders)
 
     def _merged(self, table: str, parts: list[list[int]], used: set[int], everything: bool) -> list[list[int]]:
-        """Merge the newest parts while they reach the size of the one before."""
-        first = len(parts) - 1
-        while first > 0 and (everything or sum(n for _, n in parts[first:]) >= parts[first - 1][1]):
-            first -= 1
+        """Merge the newest parts, as many as can be: each time, those after the first of them reach its size."""
+        def due(i: int) -> bool:
+            return len(parts) - i >= MERGED_AT_ONCE and sum(n for _, n in parts[i + 1:]) >= parts[i][1]
+
+        first = 0 if everything else next((i for i in range(len(parts)) if due(i)), len(parts))
         if len(parts) - first < 2:
             return parts
         return parts[:first] + self._add(table, self.tables[table].newest(self._rows(table, parts[first:])), used)

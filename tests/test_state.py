@@ -102,6 +102,14 @@ def test_a_store_stays_small_and_lets_readers_finish(spark):
     assert len(store._names("rows")) <= 12
 
 
+def test_a_store_merges_several_parts_at_once(spark):
+    store, parts = _store(spark, fresh_folder(spark, "merges")), []
+    for i in range(5):
+        store.take("feed", i, {"rows": _versions(spark, (i, 1, "one"), (i + 10, 1, "two"))})
+        parts.append([n for _, n in store.state()["parts"]["rows"]])
+    assert parts == [[2], [2, 2], [2, 2, 2], [8], [8, 2]]
+
+
 def test_a_stopped_batch_or_compaction_loses_nothing(spark, monkeypatch):
     store = _store(spark, fresh_folder(spark, "stopped"))
     store.take("feed", 0, {"rows": _versions(spark, (1, 1, "a"), (2, 1, "b"), (3, 1, "c"))})
