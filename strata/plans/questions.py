@@ -9,6 +9,7 @@ rows come back as label-to-text maps with a per-request status.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
 
@@ -259,6 +260,25 @@ def run_statements(spark: SparkSession, statements: DataFrame, results_path: str
     return results, spark.read.schema(FAILURE_SCHEMA).option("recursiveFileLookup", "true").parquet(failures)
 
 
+def run_new_statements(spark: SparkSession, statements: DataFrame, results_path: str, earlier: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """As ``run_statements``, but statements that were run into the folders
+    ``earlier`` are not run again: their results and failures are taken from there."""
+    if earlier:
+        known = spark.read.parquet(*[f"{path}-statements" for path in earlier])
+        fresh = cut_lineage(statements.join(known, "stmt_id", "left_anti"))
+    else:
+        fresh = statements
+    run_statements(spark, fresh, results_path)
+    fresh.select("stmt_id").write.mode("overwrite").parquet(f"{results_path}-statements")
+    stored = [*earlier, results_path]
+
+    def rows(schema: str, folders: list[str]) -> DataFrame:
+        found = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
+        return found.join(statements.select("stmt_id"), "stmt_id", "left_semi")
+
+    return rows(RESULT_SCHEMA, stored), rows(FAILURE_SCHEMA, [f"{path}-failures" for path in stored])
+
+
 def number_rows(results: DataFrame) -> DataFrame:
     """Drop rows repeating an earlier (brand, model, profit) of their statement
     and number the rest 1.. in statement order.
@@ -284,14 +304,15 @@ def number_rows(results: DataFrame) -> DataFrame:
 
 
 def answer(spark: SparkSession, requests: DataFrame, replies: DataFrame, work_path: str,
-           bank: DataFrame | None = None) -> DataFrame:
+           bank: DataFrame | None = None, earlier: Sequence[str] = ()) -> DataFrame:
     """Answer a table of requests with the model's replies.
 
     ``replies`` holds raw model output per request (reply_id, request_id,
     attempt, output_text, error_text).  When ``bank`` is given, the prompt
     for every question (with its two nearest examples) is recorded next to
     the reply in the exchange table below ``work_path``; statement results
-    are written there too.  Returns
+    are written there too.  ``earlier`` names the work folders of calls over
+    the same gold, whose statements need not run again.  Returns
     (request_id, status, reply, ordinal, row).
     """
     v = validate_requests(requests).filter(F.col("kind") != "etl")
@@ -316,7 +337,7 @@ def answer(spark: SparkSession, requests: DataFrame, replies: DataFrame, work_pa
         .withColumn("stmt_id", F.xxhash64("statement"))
     )
     stmts = cut_lineage(stmts)
-    results, failed = run_statements(spark, stmts, f"{work_path}/results")
+    results, failed = run_new_statements(spark, stmts, f"{work_path}/results", [f"{path}/results" for path in earlier])
     numbered = number_rows(results)
     # Requests without a statement to run take no part in the join on it.
     runs = F.coalesce(F.col("accepted") & (F.col("kind") == "question"), F.lit(False))

@@ -153,19 +153,21 @@ def stream_answer_questions(spark: SparkSession, landing: str, schema, replies:
     """Answer requests as they land.  Each micro-batch answers the request_ids
     not seen by earlier batches and writes them as ``batch=<id>``; a
     replayed batch rewrites its own folder, so every request is answered
-    once across batches and restarts."""
+    once across batches and restarts.  Gold must not change during the call:
+    a statement that several batches ask for runs once."""
     stream = landed(spark, landing, schema, files_per_batch)
-    seen = f"{work}/seen"
+    seen, answered = f"{work}/seen", []
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
         requests = batch
         if path_exists(spark, seen):
             done = spark.read.parquet(seen).filter(F.col("batch") < batch_id).select("request_id").distinct()
             requests = batch.join(done, "request_id", "left_anti")
-        out = qa.answer(spark, requests, replies, f"{work}/batch={batch_id}", bank)
+        out = qa.answer(spark, requests, replies, f"{work}/batch={batch_id}", bank, answered)
         out.write.mode("overwrite").parquet(f"{answers}/batch={batch_id}")
         # Every handled request counts as seen, also one that asks for no answer.
         batch.select("request_id").distinct().write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
+        answered.append(f"{work}/batch={batch_id}")
 
     run_stream(stream.writeStream.foreachBatch(answer_batch), checkpoint)
     if not path_exists(spark, answers):
