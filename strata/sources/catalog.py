@@ -13,6 +13,8 @@ def register_table(spark: SparkSession, name: str, path: str, partition_columns:
     they would read as empty.  Dropping an entry over an external path keeps
     the data.
     """
+    # A temporary view of that name would be dropped in place of the table.
+    spark.catalog.dropTempView(name)
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     spark.catalog.createTable(name, path=path, source="parquet")
     if partition_columns:

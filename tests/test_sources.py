@@ -111,3 +111,13 @@ def test_declared_schema_does_not_confuse_detection(spark):
     _write_text(spark, f"{jroot}/a", ['{"region": "EU", "total": "1"}'])
     fmt, df = files.scan_auto(spark, jroot, "region string, total string")
     assert fmt == "json" and [tuple(r) for r in df.collect()] == [("EU", "1")]
+
+
+def test_a_table_is_registered_again_behind_a_temporary_view(spark):
+    from strata.sources.catalog import register_table
+
+    for n in (2, 3):
+        path = fresh_folder(spark, "registered")
+        spark.range(n).write.parquet(path)
+        assert register_table(spark, "seen_twice", path).count() == n
+        spark.range(9).createOrReplaceTempView("seen_twice")
